@@ -81,19 +81,26 @@ def non_empty_tokens(title: Column | str, words: list[str] | None = None) -> Col
     return F.filter(clean_tokens(title, words), lambda t: t != "")
 
 
-# Unicode white space at either end (no-break and other Unicode spaces included).
-EDGE_WHITESPACE = r"(?U)^\s+|\s+\z"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space.
+UNICODE_WHITESPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(_col(c), EDGE_WHITESPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
     """True for null or for text made only of Unicode white space."""
     c = _col(c)
-    return c.isNull() | c.rlike(r"(?U)^\s*\z")
+    return c.isNull() | (strip_whitespace(c) == "")
 
 
 def normalize_label(c: Column | str) -> Column:

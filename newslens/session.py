@@ -8,6 +8,7 @@ Every job writes below one shared folder. It is taken from the session:
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -73,3 +74,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliably checkpoint a (small) result so later actions do not recompute it."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for an input folder, to keep per-input stores apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
