@@ -1,0 +1,76 @@
+"""Bounded-memory summaries: heavy hitters and distinct counts.
+
+``heavy_hitters`` is a mergeable Misra-Gries summary. Each task reduces its
+tokens to at most ``k`` counters (count, keep the ``k`` largest, subtract the
+``(k+1)``-th largest); the per-task summaries are summed per word in one small
+shuffle and reduced once more with the ``(k+1)``-th largest combined count.
+Every estimate undercounts by at most ``N / (k + 1)`` for ``N`` tokens, and
+no task or the driver ever holds more than a partition's distinct tokens.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SUMMARY_SCHEMA = T.StructType(
+    [T.StructField("word", T.StringType()), T.StructField("c", T.LongType())]
+)
+
+
+def partition_summaries(tokens: DataFrame, column: str, k: int) -> DataFrame:
+    """One Misra-Gries summary of at most ``k`` counters per input partition."""
+
+    def summarize(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        def reduce_to_k(counts):
+            # keep the k largest counters, lowered by the (k+1)-th largest
+            if len(counts) <= k:
+                return counts
+            ordered = counts.sort_values(ascending=False)
+            kept = ordered.iloc[:k] - ordered.iloc[k]
+            return kept[kept > 0]
+
+        total = None
+        for pdf in batches:
+            part = pdf[column].value_counts()
+            total = part if total is None else total.add(part, fill_value=0)
+            if len(total) > 4 * k:
+                total = reduce_to_k(total)
+        if total is not None:
+            reduced = reduce_to_k(total)
+            yield pd.DataFrame({"word": reduced.index.astype(str), "c": reduced.values.astype("int64")})
+
+    return tokens.select(column).mapInPandas(summarize, SUMMARY_SCHEMA)
+
+
+def heavy_hitters(tokens: DataFrame, column: str, k: int) -> DataFrame:
+    """Merged summary (word, est): each estimate undercounts by at most N/(k+1)."""
+    merged = partition_summaries(tokens, column, k).groupBy("word").agg(F.sum("c").alias("c"))
+    # The (k+1)-th largest combined counter (0 when there are at most k words).
+    ranked = merged.orderBy(F.desc("c")).limit(k + 1).agg(
+        F.count(F.lit(1)).alias("m"), F.min("c").alias("low")
+    ).first()
+    cut = ranked["low"] if ranked["m"] > k else 0
+    return merged.select("word", (F.col("c") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
+
+
+def frequent_words(
+    tokens: DataFrame, column: str, support: float = 0.005, error: float = 0.001
+) -> DataFrame:
+    """Words with count >= ``support * N``, with estimates off by at most ``error * N``.
+
+    With ``k = 2 / error`` counters the undercount is below half the allowed
+    error; a word is reported when its estimate reaches
+    ``(support - error / 2) * N``, which no word below half the support can do.
+    """
+    k = int(round(2.0 / error))
+    n = tokens.count()
+    est = heavy_hitters(tokens, column, k)
+    return est.where(F.col("est") >= F.lit(n * (support - error / 2.0))).select(
+        "word", F.col("est").cast("bigint").alias("est_count")
+    )

@@ -14,7 +14,7 @@ from newslens.operators import words as w
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
 from newslens.operators.feed import current_snapshot
 from newslens.session import output_path
-from newslens.sinks.files import CSV_READ_OPTIONS, write_csv, write_csv_with_manifest, write_single_file
+from newslens.sinks.files import write_csv, write_csv_with_manifest, write_single_file
 from newslens.sources.csv_manifest import read_csv_manifest
 from newslens.sources.tables import read_archive, read_feed
 
@@ -102,4 +102,19 @@ def token_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_manifest(spark, manifest, schema="source_name STRING, cleaned_title_tokens STRING")
 
 
-__all__ = ["CSV_READ_OPTIONS"]
+def _non_empty_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return token_rows(spark, data_dir).where(F.col("cleaned_title_tokens") != "")
+
+
+def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words above 0.5% of all tokens, found with mergeable Misra-Gries summaries."""
+    from newslens.operators.sketches import frequent_words
+
+    return frequent_words(_non_empty_token_rows(spark, data_dir), "cleaned_title_tokens")
+
+
+def approx_distinct_words_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate (1% relative standard deviation) of each publisher's vocabulary."""
+    return _non_empty_token_rows(spark, data_dir).groupBy("source_name").agg(
+        F.approx_count_distinct("cleaned_title_tokens", rsd=0.01).alias("distinct_words")
+    )
