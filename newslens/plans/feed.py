@@ -22,8 +22,8 @@ HOURS = 3600.0
 
 REMOVED_ARTICLES_PER_FETCH_SQL = r"""
 SELECT timezone('UTC', fetched_at) AS fetched_at, COUNT(*) AS rows,
-       count_if(title = '[Removed]') AS removed,
-       count_if(title = '[Removed]') / COUNT(*) AS removed_share
+       COUNT(*) FILTER (WHERE title = '[Removed]') AS removed,
+       COUNT(*) FILTER (WHERE title = '[Removed]') / COUNT(*) AS removed_share
 FROM feed_articles GROUP BY fetched_at
 """
 
