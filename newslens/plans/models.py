@@ -94,3 +94,24 @@ def near_duplicate_headlines(spark: SparkSession, data_dir: str, threshold: floa
     tokens = archive.select("link", F.explode(non_empty_tokens("headline")).alias("t"))
     per_link = tokens.groupBy("link").agg(F.collect_set("t").alias("tokens"))
     return near_duplicate_groups(per_link, threshold)
+
+
+def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Average topic weights of each publisher's headlines (archive under its publisher)."""
+    from newslens.operators.agencies import ARCHIVE_PUBLISHER
+
+    archive = read_archive(spark, data_dir).select(
+        F.lit(ARCHIVE_PUBLISHER).alias("source_name"), F.col("headline").alias("title")
+    )
+    feed = latest_articles(read_feed(spark, data_dir)).select("source_name", "title")
+    docs = archive.unionByName(feed).withColumn("tokens", non_empty_tokens("title")).where(
+        F.size("tokens") > 0
+    )
+    cv_model, lda_model = m.topic_model(docs, k=k)
+    weights = vector_to_array("topicDistribution")
+    mixed = lda_model.transform(cv_model.transform(docs)).select(
+        "source_name", F.posexplode(weights).alias("topic", "weight")
+    )
+    return mixed.groupBy("source_name", (F.col("topic") + 1).alias("topic")).agg(
+        F.count(F.lit(1)).alias("articles"), F.avg("weight").alias("mean_weight")
+    )
