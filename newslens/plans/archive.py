@@ -28,6 +28,16 @@ SELECT byline, COUNT(*) AS articles, min(y) AS first_year, max(y) AS last_year
 FROM a WHERE byline IS NOT NULL AND byline <> '' GROUP BY byline
 """
 
+HEADLINE_LENGTH_BY_CATEGORY_SQL = r"""
+WITH a AS (
+  SELECT category, headline,
+         CAST(year(try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER) AS publication_year
+  FROM news_archive)
+SELECT category, publication_year, COUNT(*) AS articles, avg(length(headline)) AS avg_chars,
+       avg(len(regexp_extract_all(headline, '[^ \t\n\x0B\f\r]+'))) AS avg_words
+FROM a WHERE headline IS NOT NULL AND publication_year IS NOT NULL GROUP BY ALL
+"""
+
 
 def _checked(rows: DataFrame, checks: list[tuple[str, F.Column]], keep: list[str]) -> DataFrame:
     """One row per (input row, failed check) with ``keep`` columns and the check as reason."""

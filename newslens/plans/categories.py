@@ -38,6 +38,47 @@ SELECT * FROM (
 """
 
 
+_COUNTS_CTE = r"""
+WITH c AS (
+  SELECT CAST(year(try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER) AS publication_year,
+         category, COUNT(*) AS article_count
+  FROM news_archive WHERE publication_year IS NOT NULL GROUP BY ALL)
+"""
+
+TOP_CATEGORIES_WITH_TIES_SQL = _COUNTS_CTE + r"""
+SELECT * FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY publication_year ORDER BY article_count DESC) AS INTEGER) AS rank
+  FROM c) WHERE rank <= 5
+"""
+
+TOP_CATEGORIES_TREND_SQL = _COUNTS_CTE + r"""
+, top AS (SELECT category FROM c GROUP BY category
+          ORDER BY sum(article_count) DESC, category ASC NULLS LAST LIMIT 5)
+SELECT c.* FROM c WHERE EXISTS (SELECT 1 FROM top WHERE top.category IS NOT DISTINCT FROM c.category)
+"""
+
+CATEGORY_SHARE_SQL = _COUNTS_CTE + r"""
+SELECT publication_year, category, article_count,
+       article_count / sum(article_count) OVER (PARTITION BY publication_year) AS share
+FROM c
+"""
+
+CATEGORY_YOY_SQL = _COUNTS_CTE + r"""
+SELECT c.category, c.publication_year, c.article_count, p.article_count AS prev_count,
+       (c.article_count - p.article_count) / p.article_count AS growth
+FROM c LEFT JOIN c AS p
+  ON p.publication_year = c.publication_year - 1 AND p.category IS NOT DISTINCT FROM c.category
+"""
+
+CATEGORY_RANK_CHANGES_SQL = _COUNTS_CTE + r"""
+, r AS (SELECT *, CAST(rank() OVER (PARTITION BY publication_year ORDER BY article_count DESC) AS INTEGER) AS rank FROM c)
+SELECT r.publication_year, r.category, r.article_count, r.rank, p.rank AS prev_rank,
+       CAST(p.rank - r.rank AS INTEGER) AS rank_change
+FROM r LEFT JOIN r AS p
+  ON p.publication_year = r.publication_year - 1 AND p.category IS NOT DISTINCT FROM r.category
+"""
+
+
 def archive_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.category_counts(read_archive(spark, data_dir))
 

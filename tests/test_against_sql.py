@@ -10,6 +10,12 @@ from tests.conftest import bag, duck
 CASES = [
     (categories.category_report, categories.YEARLY_CATEGORY_COUNTS_SQL),
     (categories.top_categories_per_year, categories.TOP_CATEGORIES_PER_YEAR_SQL),
+    (categories.top_categories_per_year_with_ties, categories.TOP_CATEGORIES_WITH_TIES_SQL),
+    (categories.top_categories_trend, categories.TOP_CATEGORIES_TREND_SQL),
+    (categories.category_share_by_year, categories.CATEGORY_SHARE_SQL),
+    (categories.category_yoy_growth, categories.CATEGORY_YOY_SQL),
+    (categories.category_rank_changes, categories.CATEGORY_RANK_CHANGES_SQL),
+    (archive.headline_length_by_category, archive.HEADLINE_LENGTH_BY_CATEGORY_SQL),
     (agencies.agency_report, agencies.AGENCY_COUNTS_SQL),
     (agencies.agency_report_rollup, agencies.AGENCY_ROLLUP_SQL),
     (ingest.source_listing, ingest.SOURCE_LISTING_SQL),
