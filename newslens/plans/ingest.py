@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators import ingest as ing
-from newslens.session import output_path
+from newslens.session import materialize, output_path
 from newslens.sinks.snapshot import publish_snapshot, read_snapshot
 from newslens.sources.newsapi import replay_responses
 from newslens.sources.schemas import FEED_FIELDS
@@ -119,3 +119,87 @@ def fetch_article_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     responses = read_responses(spark, data_dir)
     return replay_responses(article_requests(responses), responses)
+
+
+def _as_responses(fetched: DataFrame, endpoint: str, run_id: int, max_pages: int) -> DataFrame:
+    """Fetched rows in the recorded-response shape with deterministic response ids."""
+    base = F.lit(run_id).cast("bigint") * 1_000_000
+    if endpoint == "sources":
+        return fetched.select(
+            base.alias("response_id"),
+            F.col("run_id").cast("bigint"),
+            "requested_at",
+            F.lit("sources").alias("endpoint"),
+            F.lit(None).cast("int").alias("batch_id"),
+            F.lit(None).cast("int").alias("page"),
+            "status",
+            "body",
+            "error",
+        )
+    rid = base + 1 + F.col("batch_id").cast("bigint") * max_pages + (F.col("page") - 1)
+    return fetched.select(
+        rid.alias("response_id"),
+        F.col("run_id").cast("bigint"),
+        "requested_at",
+        F.lit("everything").alias("endpoint"),
+        "batch_id",
+        "page",
+        "status",
+        "body",
+        "error",
+    )
+
+
+def run_ingest(
+    spark: SparkSession,
+    run_id: int,
+    listing_transport,
+    article_transport,
+    record_dir: str | None = None,
+    store: str | None = None,
+    country: str = "us",
+    max_pages: int = 1,
+    page_size: int = ing.PAGE_SIZE,
+    concurrency: int = 4,
+) -> DataFrame:
+    """One live ingest run: list publishers, fetch article pages, record, report, publish.
+
+    Every response is appended to the record once; each later step reads the
+    record, never the network, so rerunning a recorded run repeats no request.
+    Page one is fetched for every batch of twenty ids; with ``max_pages`` above
+    one, the further pages that page one's total asks for follow. A run whose
+    status is 200 or 201 replaces the feed snapshot (staged, then switched); a
+    500 run leaves it as it was. Returns the run's status row.
+    """
+    from newslens.sources.newsapi import fetch_listing, fetch_pages
+    from newslens.sources.schemas import RESPONSE_SCHEMA
+
+    record_dir = record_dir or output_path(spark, "api_responses")
+    store = store or output_path(spark, "feed_snapshot")
+
+    def recorded() -> DataFrame:
+        try:
+            rows = spark.read.schema(RESPONSE_SCHEMA).parquet(record_dir)
+        except Exception:  # nothing recorded yet
+            return spark.createDataFrame([], RESPONSE_SCHEMA)
+        return rows.where(F.col("run_id") == run_id)
+
+    def append(responses: DataFrame) -> None:
+        responses.write.mode("append").parquet(record_dir)
+
+    if recorded().where(F.col("endpoint") == "sources").limit(1).count() == 0:
+        append(_as_responses(fetch_listing(spark, run_id, listing_transport, country), "sources", run_id, max_pages))
+    batches = ing.source_batches(ing.source_listing(recorded()))
+    if recorded().where(F.col("endpoint") == "everything").limit(1).count() == 0:
+        first = batches.select("run_id", "batch_id", "sources", F.lit(1).alias("page"))
+        append(_as_responses(fetch_pages(first, article_transport, concurrency), "everything", run_id, max_pages))
+        if max_pages > 1:
+            more = ing.further_pages(recorded(), page_size, max_pages).join(batches, ["run_id", "batch_id"])
+            requests = more.select("run_id", "batch_id", "sources", "page")
+            append(_as_responses(fetch_pages(requests, article_transport, concurrency), "everything", run_id, max_pages))
+    responses = recorded()
+    status = materialize(ing.ingest_status(responses))
+    code = status.first()["status_code"]
+    if code in (200, 201):
+        publish_snapshot(ing.flatten_articles(responses).select(*FEED_FIELDS), store, version=f"run-{run_id}")
+    return status

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 EVERYTHING_URL = "https://newsapi.org/v2/everything"
+SOURCES_URL = "https://newsapi.org/v2/top-headlines/sources"
 
 Transport = Callable[[str, int], tuple[int | None, str | None, str | None]]
 
@@ -44,6 +45,32 @@ FETCHED_SCHEMA = T.StructType(
 )
 
 
+def _http_get(url: str, params: dict, api_key_env: str, timeout_s: float):
+    request = urllib.request.Request(
+        f"{url}?{urllib.parse.urlencode(params)}",
+        headers={"X-Api-Key": os.environ.get(api_key_env, "")},
+    )
+    try:
+        with urllib.request.urlopen(request, timeout=timeout_s) as resp:
+            return resp.status, resp.read().decode("utf-8"), None
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", errors="replace"), None
+    except Exception as err:  # transport failure: no response at all
+        return None, None, str(err) or type(err).__name__
+
+
+class HttpListingTransport:
+    """Publisher listing of one country over HTTPS; ``(country) -> (status, body, error)``."""
+
+    def __init__(self, url: str = SOURCES_URL, api_key_env: str = "NEWS_API_KEY", timeout_s: float = 30.0):
+        self.url = url
+        self.api_key_env = api_key_env
+        self.timeout_s = timeout_s
+
+    def __call__(self, country: str) -> tuple[int | None, str | None, str | None]:
+        return _http_get(self.url, {"country": country}, self.api_key_env, self.timeout_s)
+
+
 class HttpTransport:
     """Article search over HTTPS with the key taken from an environment variable."""
 
@@ -62,19 +89,8 @@ class HttpTransport:
         self.timeout_s = timeout_s
 
     def __call__(self, sources: str, page: int) -> tuple[int | None, str | None, str | None]:
-        query = urllib.parse.urlencode(
-            {"sources": sources, "language": self.language, "pageSize": self.page_size, "page": page}
-        )
-        request = urllib.request.Request(
-            f"{self.url}?{query}", headers={"X-Api-Key": os.environ.get(self.api_key_env, "")}
-        )
-        try:
-            with urllib.request.urlopen(request, timeout=self.timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8"), None
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", errors="replace"), None
-        except Exception as err:  # transport failure: no response at all
-            return None, None, str(err) or type(err).__name__
+        params = {"sources": sources, "language": self.language, "pageSize": self.page_size, "page": page}
+        return _http_get(self.url, params, self.api_key_env, self.timeout_s)
 
 
 def fetch_pages(requests: DataFrame, transport: Transport, concurrency: int | None = None) -> DataFrame:
@@ -114,6 +130,40 @@ def fetch_pages(requests: DataFrame, transport: Transport, concurrency: int | No
     )
 
 
+LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+        T.StructField("error", T.StringType()),
+    ]
+)
+
+
+def fetch_listing(spark, run_id: int, transport, country: str = "us") -> DataFrame:
+    """Request the publisher listing once, from a Spark task, for ingest run ``run_id``."""
+
+    def fetch(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        for pdf in batches:
+            for run in pdf["run_id"]:
+                at = datetime.now(timezone.utc)
+                status, body, error = transport(country)
+                yield pd.DataFrame(
+                    {
+                        "run_id": [int(run)],
+                        "requested_at": pd.to_datetime([at], utc=True),
+                        "status": pd.array([status], dtype="Int32"),
+                        "body": [body],
+                        "error": [error],
+                    }
+                )
+
+    return spark.createDataFrame([(run_id,)], "run_id long").mapInPandas(fetch, LISTING_SCHEMA)
+
+
 def replay_responses(requests: DataFrame, recorded: DataFrame) -> DataFrame:
     """Answer requests from recorded article responses instead of the network.
 

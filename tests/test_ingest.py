@@ -109,3 +109,56 @@ def test_fetch_with_injected_transport(spark):
     )
     got = {r.sources: (r.status, r.error) for r in fetch_pages(requests, transport, concurrency=2).collect()}
     assert got == {"a,b": (200, None), "bad": (None, "ETIMEDOUT"), "c": (200, None)}
+
+
+def test_live_ingest_with_injected_transports(spark, tmp_path):
+    from newslens.plans.ingest import run_ingest
+    from newslens.sinks.snapshot import read_snapshot
+
+    ids = [f"pub-{i:02d}" for i in range(45)]  # made-up publisher ids: three batches
+
+    def listing(country):
+        return 200, json.dumps({"status": "ok", "sources": [{"id": i, "name": i.upper()} for i in ids]}), None
+
+    def articles(sources, page):
+        if sources.startswith("pub-20"):
+            return 429, '{"status": "error", "code": "rateLimited"}', None
+        first = sources.split(",")[0]
+        docs = [
+            {"source": {"id": first, "name": None}, "title": f"{first} p{page} n{n}", "url": f"u/{first}/{page}/{n}"}
+            for n in range(2)
+        ]
+        return 200, json.dumps({"status": "ok", "totalResults": 150, "articles": docs}), None
+
+    record = str(tmp_path / "record")
+    store = str(tmp_path / "snapshot")
+    status = run_ingest(spark, 7, listing, articles, record, store, max_pages=5).first()
+    assert (status.status_code, status.ok_batches, status.failed_batches) == (201, 2, 1)
+    assert status.failed_sources == [",".join(ids[20:40])]
+    snap = read_snapshot(spark, store)
+    # batches 0 and 2 succeed on page 1 and page 2 (150 results, 100 per page): 2 pages x 2 articles each
+    assert snap.count() == 8
+    assert {r.publishedAt for r in snap.collect()} == {None}
+    # a rerun of the recorded run repeats no request
+    def refuse(*_):
+        raise AssertionError("request repeated")
+
+    again = run_ingest(spark, 7, refuse, refuse, record, store, max_pages=5).first()
+    assert again.status_code == 201
+
+
+def test_failed_listing_keeps_snapshot(spark, tmp_path):
+    from newslens.plans.ingest import run_ingest
+    from newslens.sinks.snapshot import read_snapshot
+
+    def ok_listing(country):
+        return 200, json.dumps({"status": "ok", "sources": [{"id": "a"}]}), None
+
+    def articles(sources, page):
+        return 200, json.dumps({"status": "ok", "totalResults": 1, "articles": [{"source": {"id": "a"}, "title": "t", "url": "u"}]}), None
+
+    record, store = str(tmp_path / "record"), str(tmp_path / "snapshot")
+    run_ingest(spark, 1, ok_listing, articles, record, store)
+    failed = run_ingest(spark, 2, lambda c: (None, None, "ECONNRESET"), articles, record, store).first()
+    assert failed.status_code == 500
+    assert [r.url for r in read_snapshot(spark, store).collect()] == ["u"]
