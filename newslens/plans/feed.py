@@ -71,6 +71,13 @@ def latest_feed_articles_all_at_once(spark: SparkSession, data_dir: str) -> Data
     return latest_articles(read_feed(spark, data_dir))
 
 
+def agency_report_history_rows(spark: SparkSession, data_dir: str) -> list:
+    """Collected agency history rows, for checks."""
+    from newslens.plans.agencies import agency_report_history
+
+    return agency_report_history(spark, data_dir).collect()
+
+
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch: articles, new, kept and dropped against the previous fetch."""
     snaps = read_feed(spark, data_dir).where(F.col("url").isNotNull()).select(

@@ -105,3 +105,91 @@ def test_rolling_average_fills_gaps(spark, sf001):
         F.count(F.lit(1)).alias("n"), F.datediff(F.max("pub_date"), F.min("pub_date")).alias("d")
     )
     assert spans.where("n != d + 1").count() == 0
+
+
+def _sources(folder):
+    return pd.read_parquet(f"{folder}/news_sources.parquet")
+
+
+def _ts(v):
+    return v.tz_convert("UTC").tz_localize(None).to_pydatetime()
+
+
+def _odd_and_small():
+    import os
+
+    return [os.path.join(os.environ["TEST_DATA_DIR"], s) for s in ("sf0.01", "odd")]
+
+
+def test_publisher_day_and_hour(spark):
+    for folder in _odd_and_small():
+        days, hours = {}, {}
+        for row in _feed(folder).itertuples(index=False):
+            ts = _instant(row.publishedAt)
+            if row.url is None or ts is None:
+                continue
+            days.setdefault((row.source_id, ts.date()), set()).add(row.url)
+            hours.setdefault((row.source_id, ts.hour), set()).add(row.url)
+        want_day = [(k[0], k[1], len(v)) for k, v in days.items()]
+        want_hour = [(k[0], k[1], len(v)) for k, v in hours.items()]
+        assert bag(feed.articles_per_publisher_day(spark, folder).collect()) == bag(want_day)
+        assert bag(feed.publisher_hour_of_day(spark, folder).collect()) == bag(want_hour)
+
+
+def test_feed_validation(spark):
+    from newslens.plans import archive
+
+    for folder in _odd_and_small():
+        f = _feed(folder)
+        known = set(_sources(folder).id)
+        want = []
+        for row in f.itertuples(index=False):
+            ts = _instant(row.publishedAt)
+            checks = [
+                ("null_url", row.url is None),
+                ("removed", row.title == "[Removed]"),
+                ("bad_published_at", ts is None),
+                ("future_published_at", ts is not None and ts > row.fetched_at),
+                ("unknown_source", row.source_id is not None and row.source_id not in known),
+            ]
+            want += [(row.url, _ts(row.fetched_at), row.source_id, name) for name, bad in checks if bad]
+        assert bag(archive.feed_validation(spark, folder).collect()) == bag(want)
+
+
+def test_history_country_and_names(spark):
+    from tests.conftest import duck
+
+    for folder in _odd_and_small():
+        con = duck(folder)
+        latest = """
+          WITH ranked AS (
+            SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC,
+                title DESC NULLS LAST, content DESC NULLS LAST, description DESC NULLS LAST,
+                author DESC NULLS LAST, source_name DESC NULLS LAST, source_id DESC NULLS LAST,
+                publishedAt DESC NULLS LAST, urlToImage DESC NULLS LAST) AS rn
+            FROM feed_articles WHERE url IS NOT NULL)
+          SELECT * FROM ranked WHERE rn = 1"""
+        year = "CAST(year(try_strptime(nullif(regexp_extract({c}, '^(\\d{{4}}-\\d{{2}}-\\d{{2}})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER)"
+        history = f"""
+          WITH l AS ({latest}),
+          a AS (SELECT max(date) AS date FROM news_archive WHERE link IS NOT NULL GROUP BY link
+                UNION ALL SELECT date FROM news_archive WHERE link IS NULL),
+          u AS (SELECT source_name, {year.format(c='publishedAt')} AS y FROM l
+                UNION ALL SELECT 'HuffPost', {year.format(c='date')} FROM a)
+          SELECT source_name, y, COUNT(*) FROM u GROUP BY ALL"""
+        assert bag(feed.agency_report_history_rows(spark, folder)) == bag(con.execute(history).fetchall())
+        country = f"""
+          WITH l AS ({latest})
+          SELECT s.country, s.category, COUNT(*) FROM l LEFT JOIN news_sources s ON l.source_id = s.id
+          GROUP BY ALL"""
+        assert bag(feed.articles_by_source_country(spark, folder).collect()) == bag(con.execute(country).fetchall())
+        names = """
+          WITH p AS (SELECT source_id, source_name, COUNT(*) AS rows FROM feed_articles
+                     WHERE source_id IS NOT NULL GROUP BY ALL),
+          d AS (SELECT p.*, s.name AS directory_name FROM p LEFT JOIN news_sources s ON p.source_id = s.id),
+          f AS (SELECT source_id, COUNT(*) AS n,
+                       bool_or(directory_name IS NULL OR source_name IS DISTINCT FROM directory_name) AS differs
+                FROM d GROUP BY source_id)
+          SELECT d.source_id, d.source_name, d.directory_name, d.rows FROM d JOIN f USING (source_id)
+          WHERE f.n >= 2 OR f.differs"""
+        assert bag(feed.source_name_variants(spark, folder).collect()) == bag(con.execute(names).fetchall())

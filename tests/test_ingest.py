@@ -162,3 +162,41 @@ def test_failed_listing_keeps_snapshot(spark, tmp_path):
     failed = run_ingest(spark, 2, lambda c: (None, None, "ECONNRESET"), articles, record, store).first()
     assert failed.status_code == 500
     assert [r.url for r in read_snapshot(spark, store).collect()] == ["u"]
+
+
+def _batches(r: pd.DataFrame):
+    out = {}
+    for run, g in r[r.endpoint == "sources"].groupby("run_id"):
+        for _, row in g.iterrows():
+            ids = _listing(row.body) if row.status == 200 else None
+            if ids is not None:
+                out[int(run)] = (row.requested_at, ids)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_batches_failures_and_directory_changes(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    r = _responses(folder)
+    listings = _batches(r)
+    batches, failed = [], []
+    for run, (_, ids) in listings.items():
+        for b in range(0, len(ids), 20):
+            joined = ",".join("" if x is None else x for x in ids[b : b + 20])
+            batches.append((run, b // 20, joined))
+            ev = r[(r.run_id == run) & (r.endpoint == "everything") & (r.batch_id == b // 20)]
+            bad = ev[ev.status.isna() | (ev.status != 200)]
+            if len(ev) == 0:
+                failed.append((run, b // 20, joined, None, None))
+            elif len(bad):
+                first = bad.sort_values(["page", "status"], na_position="first").iloc[0]
+                status = None if pd.isna(first.status) else int(first.status)
+                failed.append((run, b // 20, joined, int(first.page), status))
+    assert bag(ingest.source_batches(spark, folder).collect()) == bag(batches)
+    assert bag(ingest.failed_batches(spark, folder).collect()) == bag(failed)
+    ordered = sorted(listings.items(), key=lambda kv: (kv[1][0], kv[0]))
+    changes = []
+    for (_, (_, prev)), (run, (_, cur)) in zip(ordered, ordered[1:]):
+        p, c = {x for x in prev if x is not None}, {x for x in cur if x is not None}
+        changes += [(run, x, "added") for x in c - p] + [(run, x, "removed") for x in p - c]
+    assert bag(ingest.source_directory_changes(spark, folder).collect()) == bag(changes)
