@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.dates import parse_instant, year_as_written
 from newslens.functions.text import is_blank, normalize_label, strip_whitespace
-from newslens.session import dataset_key, output_path
+from newslens.session import broadcast_if_small, dataset_key, output_path
 from newslens.sources.tables import read_archive, read_feed, read_sources
 
 # Runs of characters other than space, tab, line feed, vertical tab, form feed, carriage return.
@@ -92,8 +92,7 @@ def feed_checks(known: F.Column) -> list[tuple[str, F.Column]]:
 def feed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every failed check per feed row; quarantine failures and pass the rest on."""
     feed = read_feed(spark, data_dir)
-    # The directory has one row per publisher and does not grow with the feed.
-    ids = F.broadcast(read_sources(spark, data_dir).select(F.col("id").alias("_known_id")))
+    ids = broadcast_if_small(read_sources(spark, data_dir).select(F.col("id").alias("_known_id")))
     tagged = feed.join(ids, feed["source_id"] == ids["_known_id"], "left")
     checks = feed_checks(F.col("_known_id").isNotNull())
     any_failed = F.lit(False)

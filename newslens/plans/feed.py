@@ -4,7 +4,7 @@ The feed holds one row per article per daily fetch. Per-article questions are
 answered with one hash aggregate on ``url`` (map-side combined, so re-fetched
 or placeholder urls never pile up in one task); per-publisher questions then
 aggregate those article rows. The publisher directory is small and fixed
-(one row per publisher), so it is broadcast.
+(one row per publisher); it is broadcast after a check of its size.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.dates import month_as_written, parse_instant, utc_date, utc_hour, year_as_written
 from newslens.operators.feed import first_fetches, latest_articles
-from newslens.session import dataset_key, output_path
+from newslens.session import broadcast_if_small, dataset_key, materialize, output_path
 from newslens.sinks.article_table import merge_feed_into
 from newslens.sources.tables import read_feed, read_sources
 
@@ -52,8 +52,7 @@ WHERE f.source_id IN (SELECT id FROM news_sources WHERE language = 'en' AND coun
 
 
 def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The directory has one row per publisher and does not grow with the feed.
-    return F.broadcast(read_sources(spark, data_dir))
+    return broadcast_if_small(read_sources(spark, data_dir))
 
 
 def latest_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,11 +82,15 @@ def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = read_feed(spark, data_dir).where(F.col("url").isNotNull()).select(
         "fetched_at", "url"
     ).distinct()
-    # One row per fetch run (daily), ordered to find each run's predecessor.
+    # One row per fetch run (daily), ordered to find each run's predecessor; the
+    # chain is small, so joining it to the (possibly huge) snapshots needs no shuffle.
     runs = read_feed(spark, data_dir).select("fetched_at").distinct()
-    chain = runs.select(
-        "fetched_at", F.lag("fetched_at").over(Window.orderBy("fetched_at")).alias("prev_fetch")
+    chain = materialize(
+        runs.select(
+            "fetched_at", F.lag("fetched_at").over(Window.orderBy("fetched_at")).alias("prev_fetch")
+        )
     )
+    chain = broadcast_if_small(chain)
     sizes = snaps.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("articles"))
     prev_side = snaps.select(F.col("fetched_at").alias("prev_fetch"), "url")
     kept = (

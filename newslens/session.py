@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_ROOT_CONF = "spark.newslens.outputRoot"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -79,3 +80,16 @@ def materialize(df: DataFrame) -> DataFrame:
 def dataset_key(data_dir: str) -> str:
     """A short stable name for an input folder, to keep per-input stores apart."""
     return hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
+    returned as is and the join shuffles both sides instead.
+    """
+    rows = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if rows <= max_rows else df

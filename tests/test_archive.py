@@ -15,8 +15,7 @@ from newslens.plans import archive, categories, headlines
 from tests.conftest import bag
 
 DATE = re.compile(r"^(\d{4})-(\d{2})-(\d{2})(?:[T ]|$)")
-# Unicode White_Space characters, as str.strip would miss none of them but the
-# library strips exactly this set.
+# The Unicode White_Space characters: the set the library strips from labels and bylines.
 WS = (
     "\t\n\x0b\x0c\r \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
