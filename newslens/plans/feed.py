@@ -130,31 +130,84 @@ def late_articles(spark: SparkSession, data_dir: str, min_hours: float = 48.0) -
     ).where(F.col("delay_hours") > min_hours)
 
 
-def publish_to_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per publisher: articles, nearest-rank p50 and p90 delay, and the maximum.
-
-    Exact percentiles without gathering a publisher's articles in one place:
-    delays are first counted per (publisher, delay) with map-side combine, and
-    the running count runs over that histogram.
+def nearest_rank_percentiles(
+    values: DataFrame, key: str, value: str, probs: dict[str, float], bucket: int = 3600
+) -> DataFrame:
+    """Exact nearest-rank percentiles of an integer column per string ``key`` (null a group).
+
+    The value at rank ceil(p * n) is found in two passes over histograms, so
+    no window ever spans a group's raw rows: first coarse buckets of width
+    ``bucket`` locate the bucket holding each wanted rank, then only the rows
+    of those buckets are counted per exact value. Both histograms are
+    map-side combined, so a key holding a large share of the rows is
+    pre-aggregated on every task.
     """
-    first = first_fetches(read_feed(spark, data_dir)).where(F.col("published_at").isNotNull())
-    hist = first.groupBy("source_id", _delay_seconds().alias("d")).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("source_id").orderBy("d")
-    cum = hist.select(
-        "source_id",
-        "d",
+    # A null key is its own group: join on (is null, value or '') instead.
+    keys = ["_kn", "_kv"]
+    v = values.select(
+        F.col(key).isNull().alias("_kn"),
+        F.coalesce(F.col(key), F.lit("")).alias("_kv"),
+        F.col(value).alias("v"),
+    ).withColumn("b", F.floor(F.col("v") / bucket))
+    coarse = v.groupBy(*keys, "b").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy(*keys).orderBy("b")
+    cum = coarse.select(
+        *keys,
+        "b",
+        "c",
         F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
-        F.sum("c").over(Window.partitionBy("source_id")).alias("n"),
+        F.sum("c").over(Window.partitionBy(*keys)).alias("n"),
+    )
+    targets = None
+    for name, p in probs.items():
+        k = F.ceil(F.col("n") * p)
+        hit = cum.where((F.col("cum") - F.col("c") < k) & (F.col("cum") >= k)).select(
+            *keys, F.lit(name).alias("q"), "b", (k - (F.col("cum") - F.col("c"))).alias("r")
+        )
+        targets = hit if targets is None else targets.unionByName(hit)
+    targets = materialize(targets)
+    wanted = broadcast_if_small(targets.select(*keys, "b").distinct())
+    fine = v.join(wanted, [*keys, "b"], "left_semi")
+    fine_hist = fine.groupBy(*keys, "b", "v").agg(F.count(F.lit(1)).alias("c"))
+    fw = Window.partitionBy(*keys, "b").orderBy("v")
+    fine_cum = fine_hist.withColumn(
+        "cum", F.sum("c").over(fw.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    picked = (
+        fine_cum.join(targets, [*keys, "b"])
+        .where(F.col("cum") >= F.col("r"))
+        .groupBy(*keys, "q")
+        .agg(F.min("v").alias("v"))
     )
+    wide = picked.groupBy(*keys).pivot("q", list(probs)).agg(F.first("v"))
+    return wide.select(
+        F.when(F.col("_kn"), F.lit(None).cast("string")).otherwise(F.col("_kv")).alias(key),
+        *list(probs),
+    )
+
 
-    def nearest_rank(p: float) -> F.Column:
-        return F.min(F.when(F.col("cum") >= F.ceil(F.col("n") * p), F.col("d")))
+def publish_to_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher: articles, nearest-rank p50 and p90 delay, and the maximum.
 
-    return cum.groupBy("source_id").agg(
-        F.max("n").cast("bigint").alias("articles"),
-        nearest_rank(0.5).alias("p50_delay_s"),
-        nearest_rank(0.9).alias("p90_delay_s"),
-        F.max("d").alias("max_delay_s"),
+    Percentiles are exact (see :func:`nearest_rank_percentiles`); counts and the
+    maximum are plain map-side combined aggregates.
+    """
+    first = materialize(
+        first_fetches(read_feed(spark, data_dir))
+        .where(F.col("published_at").isNotNull())
+        .select("source_id", _delay_seconds().alias("d"))
+    )
+    stats = first.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("articles"), F.max("d").alias("max_delay_s")
+    )
+    pct = nearest_rank_percentiles(first, "source_id", "d", {"p50_delay_s": 0.5, "p90_delay_s": 0.9})
+    joined = stats.join(pct, stats["source_id"].eqNullSafe(pct["source_id"]), "left").drop(pct["source_id"])
+    return joined.select(
+        "source_id",
+        "articles",
+        F.col("p50_delay_s").cast("bigint"),
+        F.col("p90_delay_s").cast("bigint"),
+        "max_delay_s",
     )
 
 

@@ -74,7 +74,12 @@ def test_snapshot_diff(spark, sf001):
     assert bag(feed.feed_snapshot_diff(spark, sf001).collect()) == bag(want)
 
 
-def test_late_articles_and_latency(spark, sf001):
+def test_late_articles_and_latency(spark):
+    for folder in _odd_and_small():
+        _check_late_and_latency(spark, folder)
+
+
+def _check_late_and_latency(spark, sf001):
     f = _feed(sf001)
     f = f[f.url.notna()]
     firsts = {}
