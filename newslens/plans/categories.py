@@ -126,3 +126,19 @@ def category_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.spelling_variants(read_archive(spark, data_dir))
+
+
+def category_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated archive articles per category (as written), year and month: seasonality of sections."""
+    from pyspark.sql import functions as F
+
+    from newslens.functions.dates import month_as_written, year_as_written
+
+    archive = read_archive(spark, data_dir).select(
+        "category",
+        year_as_written("date").alias("publication_year"),
+        month_as_written("date").alias("publication_month"),
+    ).where(F.col("publication_year").isNotNull())
+    return archive.groupBy("category", "publication_year", "publication_month").agg(
+        F.count(F.lit(1)).alias("article_count")
+    )

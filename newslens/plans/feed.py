@@ -308,3 +308,26 @@ def english_feed_articles(
 
 
 __all__ = ["parse_instant"]
+
+
+def feed_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches at which an article's title differs from its previous fetch.
+
+    Rows are first reduced to one title per (url, fetch) with a map-side
+    combined aggregate, so the per-url window spans at most one row per fetch
+    run, even for a url (such as a placeholder) repeated across many rows.
+    """
+    per_fetch = (
+        read_feed(spark, data_dir)
+        .where(F.col("url").isNotNull())
+        .groupBy("url", "fetched_at")
+        .agg(F.max("title").alias("title"))
+    )
+    w = Window.partitionBy("url").orderBy("fetched_at")
+    staged = per_fetch.select(
+        "url", "fetched_at", "title", F.lag("title").over(w).alias("previous_title"),
+        F.lag("fetched_at").over(w).alias("previous_fetch"),
+    )
+    return staged.where(
+        F.col("previous_fetch").isNotNull() & ~F.col("title").eqNullSafe(F.col("previous_title"))
+    ).select("url", "fetched_at", "previous_title", "title")

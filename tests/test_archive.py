@@ -145,3 +145,14 @@ def test_category_words_and_keywords(spark, sf001):
     assert {(r.category, r.rank, r.word) for r in got} == {
         (c, i + 1, w) for c, s in scored.items() for i, (w, _) in enumerate(s)
     }
+
+
+def test_category_month_counts(spark, sf001):
+    a = _archive(sf001)
+    want = Counter()
+    for r in a.itertuples(index=False):
+        y = _year(r.date)
+        if y is not None:
+            want[(r.category, y, int(r.date[5:7]))] += 1
+    got = categories.category_month_counts(spark, sf001).collect()
+    assert bag(got) == bag([(*k, v) for k, v in want.items()])

@@ -198,3 +198,23 @@ def test_history_country_and_names(spark):
           SELECT d.source_id, d.source_name, d.directory_name, d.rows FROM d JOIN f USING (source_id)
           WHERE f.n >= 2 OR f.differs"""
         assert bag(feed.source_name_variants(spark, folder).collect()) == bag(con.execute(names).fetchall())
+
+
+def test_title_edits(spark):
+    for folder in _odd_and_small():
+        f = _feed(folder)
+        f = f[f.url.notna()]
+        want = []
+        for url, g in f.groupby("url"):
+            titles = {}
+            for ts, t in zip(g.fetched_at, g.title):
+                if t is not None and not (isinstance(t, float)):
+                    titles[ts] = max(titles.get(ts) or t, t)
+                else:
+                    titles.setdefault(ts, None)
+            prev = None
+            for i, ts in enumerate(sorted(titles)):
+                if i and titles[ts] != prev:
+                    want.append((url, _ts(ts), prev, titles[ts]))
+                prev = titles[ts]
+        assert bag(feed.feed_title_edits(spark, folder).collect()) == bag(want)
