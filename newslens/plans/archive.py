@@ -38,6 +38,12 @@ SELECT category, publication_year, COUNT(*) AS articles, avg(length(headline)) A
 FROM a WHERE headline IS NOT NULL AND publication_year IS NOT NULL GROUP BY ALL
 """
 
+ARCHIVE_BY_YEAR_SQL = r"""
+SELECT CAST(year(try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER) AS publication_year,
+       COUNT(*) AS rows
+FROM news_archive GROUP BY ALL
+"""
+
 
 def _checked(rows: DataFrame, checks: list[tuple[str, F.Column]], keep: list[str]) -> DataFrame:
     """One row per (input row, failed check) with ``keep`` columns and the check as reason."""

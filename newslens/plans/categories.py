@@ -78,6 +78,15 @@ FROM r LEFT JOIN r AS p
   ON p.publication_year = r.publication_year - 1 AND p.category IS NOT DISTINCT FROM r.category
 """
 
+CATEGORY_MONTH_COUNTS_SQL = r"""
+WITH d AS (SELECT category,
+  try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d') AS dt
+  FROM news_archive)
+SELECT category, CAST(year(dt) AS INTEGER) AS publication_year, CAST(month(dt) AS INTEGER) AS publication_month,
+       COUNT(*) AS article_count
+FROM d WHERE dt IS NOT NULL GROUP BY ALL
+"""
+
 
 def archive_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.category_counts(read_archive(spark, data_dir))

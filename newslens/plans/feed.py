@@ -50,6 +50,66 @@ FROM feed_articles f
 WHERE f.source_id IN (SELECT id FROM news_sources WHERE language = 'en' AND country = 'us')
 """
 
+# Newest version per url, ties broken by the version fields in order, nulls lowest.
+_LATEST_CTE = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC,
+      title DESC NULLS LAST, content DESC NULLS LAST, description DESC NULLS LAST,
+      author DESC NULLS LAST, source_name DESC NULLS LAST, source_id DESC NULLS LAST,
+      publishedAt DESC NULLS LAST, urlToImage DESC NULLS LAST) AS rn
+  FROM feed_articles WHERE url IS NOT NULL),
+latest AS (SELECT * FROM ranked WHERE rn = 1)
+"""
+
+ARTICLES_BY_SOURCE_COUNTRY_SQL = _LATEST_CTE + r"""
+SELECT s.country, s.category, COUNT(*) AS articles
+FROM latest l LEFT JOIN news_sources s ON l.source_id = s.id
+GROUP BY ALL
+"""
+
+AGENCY_REPORT_HISTORY_SQL = _LATEST_CTE + r"""
+, a AS (SELECT max(date) AS date FROM news_archive WHERE link IS NOT NULL GROUP BY link
+        UNION ALL SELECT date FROM news_archive WHERE link IS NULL),
+u AS (
+  SELECT source_name,
+         CAST(year(try_strptime(nullif(regexp_extract(publishedAt, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER) AS publication_year
+  FROM latest
+  UNION ALL
+  SELECT 'HuffPost',
+         CAST(year(try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER)
+  FROM a)
+SELECT source_name, publication_year, COUNT(*) AS article_count FROM u GROUP BY ALL
+ORDER BY publication_year DESC NULLS LAST, source_name ASC NULLS LAST
+"""
+
+SOURCE_NAME_VARIANTS_SQL = r"""
+WITH p AS (SELECT source_id, source_name, COUNT(*) AS rows FROM feed_articles
+           WHERE source_id IS NOT NULL GROUP BY ALL),
+d AS (SELECT p.*, s.name AS directory_name FROM p LEFT JOIN news_sources s ON p.source_id = s.id),
+f AS (SELECT source_id, COUNT(*) AS n,
+             bool_or(directory_name IS NULL OR source_name IS DISTINCT FROM directory_name) AS differs
+      FROM d GROUP BY source_id)
+SELECT d.source_id, d.source_name, d.directory_name, d.rows FROM d JOIN f USING (source_id)
+WHERE f.n >= 2 OR f.differs
+"""
+
+FEED_SNAPSHOT_DIFF_SQL = r"""
+WITH s AS (SELECT DISTINCT fetched_at, url FROM feed_articles WHERE url IS NOT NULL),
+r AS (SELECT fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at) AS prev
+      FROM (SELECT DISTINCT fetched_at FROM feed_articles)),
+n AS (SELECT fetched_at, COUNT(*) AS c FROM s GROUP BY fetched_at),
+k AS (SELECT r.fetched_at, COUNT(*) AS c FROM r JOIN s a ON a.fetched_at = r.fetched_at
+      JOIN s b ON b.fetched_at = r.prev AND b.url = a.url GROUP BY r.fetched_at)
+SELECT timezone('UTC', r.fetched_at) AS fetched_at,
+       coalesce(n.c, 0) AS articles,
+       coalesce(n.c, 0) - coalesce(k.c, 0) AS new_articles,
+       coalesce(k.c, 0) AS kept_articles,
+       coalesce(pn.c, 0) - coalesce(k.c, 0) AS dropped_articles
+FROM r LEFT JOIN n ON n.fetched_at = r.fetched_at
+LEFT JOIN k ON k.fetched_at = r.fetched_at
+LEFT JOIN n AS pn ON pn.fetched_at = r.prev
+"""
+
 
 def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return broadcast_if_small(read_sources(spark, data_dir))

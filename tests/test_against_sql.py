@@ -28,6 +28,12 @@ CASES = [
     (feed.english_feed_articles, feed.ENGLISH_FEED_ARTICLES_SQL),
     (archive.archive_duplicate_links, archive.ARCHIVE_DUPLICATE_LINKS_SQL),
     (archive.author_article_counts, archive.AUTHOR_ARTICLE_COUNTS_SQL),
+    (archive.archive_to_partitioned_table, archive.ARCHIVE_BY_YEAR_SQL),
+    (categories.category_month_counts, categories.CATEGORY_MONTH_COUNTS_SQL),
+    (agencies.agency_report_history, feed.AGENCY_REPORT_HISTORY_SQL),
+    (feed.articles_by_source_country, feed.ARTICLES_BY_SOURCE_COUNTRY_SQL),
+    (feed.source_name_variants, feed.SOURCE_NAME_VARIANTS_SQL),
+    (feed.feed_snapshot_diff, feed.FEED_SNAPSHOT_DIFF_SQL),
 ]
 
 
