@@ -4,8 +4,9 @@ Candidate pairs come from prefix filtering, which is exact for a Jaccard
 threshold ``t``: order every token set by (document frequency, token), keep
 the first ``|s| - ceil(t * |s|) + 1`` tokens; any two sets with Jaccard at
 least ``t`` share a token in those prefixes. Prefixes hold each set's rarest
-tokens, so the self-join on prefix tokens stays small, and every candidate is
-verified exactly. Links whose token sets are identical are collapsed to one
+tokens, so the self-join on prefix tokens stays small; a length filter in the
+join drops pairs whose sizes alone rule the threshold out, and every candidate
+is verified exactly. Links whose token sets are identical are collapsed to one
 node first (they are trivially joined), so copies never produce pairs.
 
 Components are found by iterative minimum-label propagation over the verified
@@ -46,14 +47,22 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     )
     prefixes = ordered.select(
         "node",
+        F.size("o").alias("n"),
         F.explode(
             F.slice(F.col("o"), 1, prefix_length(F.size("o"), threshold).cast("int"))
         ).alias("p"),
-    ).select("node", F.col("p.token").alias("token"))
+    ).select("node", "n", F.col("p.token").alias("token"))
+    num, den = _ratio(threshold)
     left = prefixes.alias("l")
     right = prefixes.alias("r")
+    # Length filter: Jaccard(a, b) <= min(|a|, |b|) / max(|a|, |b|), so sets
+    # of very different sizes sharing a prefix token are never paired.
+    sizes_fit = F.least("l.n", "r.n") * den >= F.greatest("l.n", "r.n") * num
     candidates = (
-        left.join(right, (F.col("l.token") == F.col("r.token")) & (F.col("l.node") < F.col("r.node")))
+        left.join(
+            right,
+            (F.col("l.token") == F.col("r.token")) & (F.col("l.node") < F.col("r.node")) & sizes_fit,
+        )
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .distinct()
     )
@@ -62,7 +71,6 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     verified = candidates.join(sa, "a").join(sb, "b")
     inter = F.size(F.array_intersect("ta", "tb"))
     union = F.size("ta") + F.size("tb") - inter
-    num, den = _ratio(threshold)
     return verified.where(inter * den >= union * num).select("a", "b")
 
 

@@ -178,14 +178,17 @@ def stratified_headline_sample(
 ) -> DataFrame:
     """Up to ``k`` distinct archive rows per category, uniformly at random.
 
-    Each distinct row draws a random key; the ``row_number() <= k`` filter is
-    planned as a partial per-task limit before the shuffle, so a large
-    category contributes at most ``k`` rows per task to the final ranking.
+    Each distinct row draws a pseudo-random key, a seeded 64-bit hash of the
+    whole row: unlike ``rand()`` it does not depend on which task sees the row
+    or in what order, so a stage retried after a lost executor picks the same
+    rows. The ``row_number() <= k`` filter is planned as a partial per-task
+    limit before the shuffle, so a large category contributes at most ``k``
+    rows per task to the final ranking.
     """
     units = read_archive(spark, data_dir).distinct()
-    w = Window.partitionBy("category").orderBy("_r")
+    w = Window.partitionBy("category").orderBy("_r", "link", "headline")
     return (
-        units.withColumn("_r", F.rand(seed))
+        units.withColumn("_r", F.xxhash64(F.lit(seed), *[F.col(c) for c in units.columns]))
         .withColumn("_n", F.row_number().over(w))
         .where(F.col("_n") <= k)
         .select("category", "link", "headline")

@@ -122,7 +122,7 @@ def latest_feed_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     and last fetch and its fetch count. Snapshots already applied are skipped,
     so a rerun changes nothing and an interrupted merge resumes cleanly.
     """
-    store = output_path(spark, "article_table", dataset_key(data_dir))
+    store = output_path(spark, "articles_by_period", dataset_key(data_dir))
     return merge_feed_into(read_feed(spark, data_dir), store)
 
 

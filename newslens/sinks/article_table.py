@@ -1,11 +1,18 @@
 """The article table: feed snapshots upserted into one row per url.
 
-The table is stored as immutable Parquet versions plus a small state file that
-names the live version and the newest fetch already applied (the watermark).
+Rows are laid out by period: the 30-day span holding the article's first
+fetch, which never changes once the article is stored. Each period lives in
+its own immutable Parquet folder, and a small state file maps every period to
+its live folder and records the newest fetch already applied (the watermark).
+
 A merge reads only feed rows newer than the watermark (a literal predicate the
-Parquet scan can use to skip row groups), aggregates them per url, full-outer
-joins them with the live version and writes a new version; only after that
-write commits is the state file switched. So:
+Parquet scan can use to skip row groups) and aggregates them per url. One scan
+of the live table's ``url`` and ``first_fetched_at`` columns finds the period
+each incoming url already lives in; only those periods, plus the periods of
+new urls, are read in full, full-outer joined with the incoming rows and
+written as new folders. Re-fetches are days old, so a daily merge rewrites the
+newest periods, not the whole history. Only after the write commits is the
+state file switched. So:
 
 * applying snapshots one at a time or all at once gives the same table,
 * rerunning an applied snapshot changes nothing (it is at or below the watermark),
@@ -21,9 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newslens.operators.feed import ARTICLE_FIELDS, latest_articles
+from newslens.session import materialize
 from newslens.sinks.files import read_text_file, write_text_file
 
 STATE = "_STATE"
+PERIOD_DAYS = 30
+_PERIOD_MICROS = PERIOD_DAYS * 86_400 * 1_000_000
 
 TABLE_SCHEMA = (
     "url STRING, source_id STRING, source_name STRING, author STRING, title STRING, "
@@ -58,11 +68,21 @@ def _switch_state(spark: SparkSession, store: str, state: dict) -> None:
     fc.rename(src, dst, opts)
 
 
+def period_of(first_fetched_at: F.Column) -> F.Column:
+    """The storage period of an article: whole 30-day spans since the epoch, in UTC."""
+    return F.floor(F.unix_micros(first_fetched_at) / F.lit(_PERIOD_MICROS)).cast("bigint")
+
+
+def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(*folders)
+
+
 def read_article_table(spark: SparkSession, store: str) -> DataFrame:
     state = read_state(spark, store)
-    if state is None:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(state["folder"])
+    folders = [] if state is None else sorted(state["periods"].values())
+    return _read_folders(spark, folders)
 
 
 def merge_articles(table: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -99,8 +119,29 @@ def merge_feed_into(feed: DataFrame, store: str, upto_micros: int | None = None)
     newest = pending.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
     if newest is None:
         return read_article_table(spark, store)
-    merged = merge_articles(read_article_table(spark, store), latest_articles(pending))
-    folder = f"{store.rstrip('/')}/version={newest}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").parquet(folder)
-    _switch_state(spark, store, {"folder": folder, "watermark": newest})
-    return spark.read.schema(TABLE_SCHEMA).parquet(folder)
+    periods: dict[str, str] = {} if state is None else dict(state["periods"])
+    live = _read_folders(spark, sorted(periods.values()))
+    # Where each incoming url is stored now (one narrow scan); new urls go to
+    # the period of their first fetch. Checkpointed: it is read twice below.
+    located = materialize(
+        latest_articles(pending)
+        .join(
+            live.select("url", period_of(F.col("first_fetched_at")).alias("_stored")),
+            "url",
+            "left",
+        )
+        .withColumn("_period", F.coalesce("_stored", period_of(F.col("first_fetched_at"))))
+        .drop("_stored")
+    )
+    # One value per 30-day span the update reaches: bounded by the calendar.
+    touched = sorted(r[0] for r in located.select("_period").distinct().collect())
+    old = _read_folders(spark, [periods[str(p)] for p in touched if str(p) in periods])
+    merged = merge_articles(old, located.drop("_period")).withColumn(
+        "period", period_of(F.col("first_fetched_at"))
+    )
+    version = f"{store.rstrip('/')}/version={newest}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("overwrite").partitionBy("period").parquet(version)
+    for p in touched:
+        periods[str(p)] = f"{version}/period={p}"
+    _switch_state(spark, store, {"periods": periods, "watermark": newest})
+    return read_article_table(spark, store)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newslens.operators.feed import latest_articles
 from newslens.plans import feed
-from newslens.sinks.article_table import merge_feed_into
+from newslens.sinks.article_table import merge_feed_into, read_state
 from newslens.sources.tables import read_feed
 from tests.conftest import bag
 
@@ -46,6 +46,10 @@ def test_incremental_merge_equals_all_at_once(spark, sf001, tmp_path):
     again = merge_feed_into(rows, store)  # rerun: nothing new to apply
     want = latest_articles(rows)
     assert bag(again.collect()) == bag(want.collect())
+    # Later merges rewrite only the periods they touch: older periods keep the
+    # folders written by the first merge.
+    versions = {folder.split("/period=")[0] for folder in read_state(spark, store)["periods"].values()}
+    assert len(versions) >= 2
 
 
 def test_latest_versions_and_counts(spark, sf001):

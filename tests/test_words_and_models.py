@@ -6,6 +6,8 @@ import itertools
 import os
 from collections import Counter
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from newslens.functions.text import non_empty_tokens
@@ -51,8 +53,9 @@ def _components(nodes, edges):
     return {n: find(n) for n in nodes}
 
 
-def test_near_duplicates_brute_force(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_near_duplicates_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     sets = {}
     for link, t in _archive_tokens(spark, folder):
         if link is not None and t is not None:
