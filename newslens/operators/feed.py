@@ -79,7 +79,8 @@ def latest_articles(feed: DataFrame) -> DataFrame:
 
 
 def first_fetches(feed: DataFrame) -> DataFrame:
-    """Per url, the row with the least fetched_at (ties: greatest publishedAt).
+    """Per url, the row with the least fetched_at (ties: greatest publishedAt,
+    then greatest source_id, so the choice never depends on row order).
 
     Returns url, source_id, publishedAt, published_at (parsed instant) and
     first_fetched_at. ``max_by`` over a struct key is a map-side combinable
@@ -90,6 +91,7 @@ def first_fetches(feed: DataFrame) -> DataFrame:
     key = F.struct(
         (-F.unix_micros(F.col("fetched_at"))).alias("earliest"),
         F.col("publishedAt"),
+        F.col("source_id"),
     )
     first = rows.groupBy("url").agg(
         F.min("fetched_at").alias("first_fetched_at"),

@@ -61,6 +61,16 @@ WITH ranked AS (
 latest AS (SELECT * FROM ranked WHERE rn = 1)
 """
 
+LATEST_FEED_ARTICLES_SQL = _LATEST_CTE + r"""
+, spans AS (SELECT url, min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+                   COUNT(DISTINCT fetched_at) AS fetch_count
+            FROM feed_articles WHERE url IS NOT NULL GROUP BY url)
+SELECT l.url, source_id, source_name, author, title, description, urlToImage, publishedAt, content,
+       timezone('UTC', s.first_fetched_at) AS first_fetched_at,
+       timezone('UTC', s.last_fetched_at) AS last_fetched_at, s.fetch_count
+FROM latest l JOIN spans s USING (url)
+"""
+
 ARTICLES_BY_SOURCE_COUNTRY_SQL = _LATEST_CTE + r"""
 SELECT s.country, s.category, COUNT(*) AS articles
 FROM latest l LEFT JOIN news_sources s ON l.source_id = s.id
@@ -111,6 +121,88 @@ LEFT JOIN n AS pn ON pn.fetched_at = r.prev
 """
 
 
+# The instant a feed publishedAt denotes, as a UTC timestamp without zone, or
+# null: the exact ISO-8601 shape, fraction truncated to microseconds, offset
+# subtracted; impossible dates and times give null.
+_INSTANT_CTE = r"""
+WITH timed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(publishedAt,
+        '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$') THEN
+      try_strptime(substr(publishedAt, 1, 19), '%Y-%m-%dT%H:%M:%S')
+      + to_microseconds(CAST(rpad(substr(regexp_extract(publishedAt, '\.(\d+)', 1), 1, 6), 6, '0') AS BIGINT))
+      - to_minutes(CASE WHEN right(publishedAt, 1) = 'Z' THEN 0
+                        ELSE (CASE WHEN substr(publishedAt, -6, 1) = '-' THEN -1 ELSE 1 END)
+                             * (CAST(substr(publishedAt, -5, 2) AS INTEGER) * 60
+                                + CAST(substr(publishedAt, -2, 2) AS INTEGER)) END)
+    END AS published_at,
+    timezone('UTC', fetched_at) AS fetched_utc
+  FROM feed_articles)
+"""
+
+# Each url's first fetch: least fetched_at, ties by greatest publishedAt, then
+# greatest source_id (nulls lowest).
+_FIRST_FETCH_CTE = _INSTANT_CTE + r"""
+, first AS (
+  SELECT url, source_id, published_at, fetched_utc AS first_fetched_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY url
+        ORDER BY fetched_at, publishedAt DESC NULLS LAST, source_id DESC NULLS LAST) AS rn
+    FROM timed WHERE url IS NOT NULL) WHERE rn = 1)
+"""
+
+LATE_ARTICLES_SQL = _FIRST_FETCH_CTE + r"""
+SELECT url, source_id, published_at, first_fetched_at,
+       (epoch_us(first_fetched_at) - epoch_us(published_at)) / 3600000000.0 AS delay_hours
+FROM first
+WHERE published_at IS NOT NULL
+  AND epoch_us(first_fetched_at) - epoch_us(published_at) > 48 * 3600000000
+"""
+
+PUBLISH_TO_FETCH_LATENCY_SQL = _FIRST_FETCH_CTE + r"""
+, d AS (
+  SELECT source_id,
+         CAST(floor((epoch_us(first_fetched_at) - epoch_us(published_at)) / 1000000.0) AS BIGINT) AS d
+  FROM first WHERE published_at IS NOT NULL),
+r AS (
+  SELECT source_id, d, row_number() OVER (PARTITION BY source_id ORDER BY d) AS k,
+         COUNT(*) OVER (PARTITION BY source_id) AS n
+  FROM d)
+SELECT source_id, any_value(n) AS articles,
+       max(CASE WHEN k = CAST(ceil(0.5 * n) AS BIGINT) THEN d END) AS p50_delay_s,
+       max(CASE WHEN k = CAST(ceil(0.9 * n) AS BIGINT) THEN d END) AS p90_delay_s,
+       max(d) AS max_delay_s
+FROM r GROUP BY source_id
+"""
+
+ARTICLES_PER_PUBLISHER_DAY_SQL = _INSTANT_CTE + r"""
+SELECT source_id, CAST(published_at AS DATE) AS pub_date, COUNT(DISTINCT url) AS articles
+FROM timed WHERE url IS NOT NULL AND published_at IS NOT NULL
+GROUP BY ALL
+"""
+
+PUBLISHER_HOUR_OF_DAY_SQL = _INSTANT_CTE + r"""
+SELECT source_id, CAST(hour(published_at) AS INTEGER) AS hour, COUNT(DISTINCT url) AS articles
+FROM timed WHERE url IS NOT NULL AND published_at IS NOT NULL
+GROUP BY ALL
+"""
+
+PUBLISHER_ROLLING_7DAY_SQL = _INSTANT_CTE + r"""
+, daily AS (
+  SELECT source_id, CAST(published_at AS DATE) AS pub_date, COUNT(DISTINCT url) AS articles
+  FROM timed WHERE url IS NOT NULL AND published_at IS NOT NULL AND source_id IS NOT NULL
+  GROUP BY ALL),
+spans AS (SELECT source_id, min(pub_date) AS lo, max(pub_date) AS hi FROM daily GROUP BY source_id),
+cal AS (SELECT source_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS pub_date
+        FROM spans),
+filled AS (SELECT c.source_id, c.pub_date, coalesce(d.articles, 0) AS articles
+           FROM cal c LEFT JOIN daily d USING (source_id, pub_date))
+SELECT source_id, pub_date, articles,
+       SUM(articles) OVER (PARTITION BY source_id ORDER BY pub_date
+                           ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS avg_7d
+FROM filled
+"""
+
+
 def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return broadcast_if_small(read_sources(spark, data_dir))
 

@@ -34,6 +34,12 @@ CASES = [
     (feed.articles_by_source_country, feed.ARTICLES_BY_SOURCE_COUNTRY_SQL),
     (feed.source_name_variants, feed.SOURCE_NAME_VARIANTS_SQL),
     (feed.feed_snapshot_diff, feed.FEED_SNAPSHOT_DIFF_SQL),
+    (feed.late_articles, feed.LATE_ARTICLES_SQL),
+    (feed.publish_to_fetch_latency, feed.PUBLISH_TO_FETCH_LATENCY_SQL),
+    (feed.articles_per_publisher_day, feed.ARTICLES_PER_PUBLISHER_DAY_SQL),
+    (feed.publisher_hour_of_day, feed.PUBLISHER_HOUR_OF_DAY_SQL),
+    (feed.publisher_rolling_7day, feed.PUBLISHER_ROLLING_7DAY_SQL),
+    (feed.latest_feed_articles, feed.LATEST_FEED_ARTICLES_SQL),
 ]
 
 

@@ -89,8 +89,8 @@ def _check_late_and_latency(spark, sf001):
     firsts = {}
     for url, g in f.groupby("url"):
         first = g[g.fetched_at == g.fetched_at.min()]
-        pub = first.publishedAt.dropna()
-        row = first.loc[pub.sort_values().index[-1]] if len(pub) else first.iloc[0]
+        # Ties: greatest publishedAt, then greatest source_id, nulls lowest.
+        row = first.sort_values(["publishedAt", "source_id"], na_position="first").iloc[-1]
         firsts[url] = (row.source_id, _instant(row.publishedAt), g.fetched_at.min())
     late = {u for u, (_, p, ff) in firsts.items() if p is not None and (ff - p).total_seconds() > 48 * 3600}
     assert {r.url for r in feed.late_articles(spark, sf001).collect()} == late
