@@ -38,6 +38,130 @@ FROM api_responses GROUP BY ALL
 SOURCES_BY_COUNTRY_SQL = "SELECT id, name, category, language FROM news_sources WHERE country = 'us'"
 
 
+# Batches of twenty listed ids per run; a null id joins as an empty string.
+_BATCHES_CTE = r"""
+WITH listing AS (""" + SOURCE_LISTING_SQL + r"""),
+batches AS (
+  SELECT run_id, CAST(pos // 20 AS INTEGER) AS batch_id,
+         string_agg(coalesce(source_id, ''), ',' ORDER BY pos) AS sources
+  FROM listing GROUP BY ALL),
+fails AS (
+  SELECT run_id, batch_id, page, status,
+         row_number() OVER (PARTITION BY run_id, batch_id
+                            ORDER BY page NULLS FIRST, status NULLS FIRST) AS rn
+  FROM api_responses
+  WHERE endpoint = 'everything' AND (status IS NULL OR status <> 200)),
+answered AS (SELECT DISTINCT run_id, batch_id FROM api_responses WHERE endpoint = 'everything'),
+outcomes AS (
+  SELECT b.run_id, b.batch_id, b.sources, f.page AS first_failed_page, f.status,
+         (f.run_id IS NOT NULL OR a.run_id IS NULL) AS failed
+  FROM batches b
+  LEFT JOIN fails f ON f.run_id = b.run_id AND f.batch_id = b.batch_id AND f.rn = 1
+  LEFT JOIN answered a ON a.run_id = b.run_id AND a.batch_id = b.batch_id)
+"""
+
+SOURCE_BATCHES_SQL = _BATCHES_CTE + "SELECT run_id, batch_id, sources FROM batches"
+
+FAILED_BATCHES_SQL = _BATCHES_CTE + r"""
+SELECT run_id, batch_id, sources, CAST(first_failed_page AS INTEGER) AS first_failed_page,
+       CAST(status AS INTEGER) AS status
+FROM outcomes WHERE failed
+"""
+
+INGEST_STATUS_SQL = _BATCHES_CTE + r"""
+, per_run AS (
+  SELECT run_id, COUNT(*) FILTER (WHERE NOT failed) AS ok, COUNT(*) FILTER (WHERE failed) AS bad,
+         list(sources ORDER BY batch_id) FILTER (WHERE failed) AS failed_list
+  FROM outcomes GROUP BY run_id),
+listed AS (SELECT DISTINCT run_id FROM listing),
+listed_runs AS (
+  SELECT DISTINCT run_id FROM api_responses
+  WHERE endpoint = 'sources' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.sources')) = 'ARRAY'),
+coded AS (
+  SELECT r.run_id, coalesce(p.ok, 0) AS ok_batches, coalesce(p.bad, 0) AS failed_batches,
+         CASE WHEN l.run_id IS NULL OR coalesce(p.ok, 0) = 0 THEN 500
+              WHEN coalesce(p.bad, 0) > 0 THEN 201 ELSE 200 END AS status_code,
+         p.failed_list
+  FROM (SELECT DISTINCT run_id FROM api_responses) r
+  LEFT JOIN listed_runs l ON l.run_id = r.run_id
+  LEFT JOIN per_run p ON p.run_id = r.run_id)
+SELECT run_id, CAST(status_code AS INTEGER) AS status_code, ok_batches, failed_batches,
+       CASE WHEN status_code = 201 THEN failed_list ELSE CAST([] AS VARCHAR[]) END AS failed_sources
+FROM coded
+"""
+
+PAGES_TO_FETCH_SQL = r"""
+WITH firsts AS (
+  SELECT run_id, batch_id,
+         CASE WHEN json_type(json_extract(body, '$.totalResults')) IN ('BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(body, '$.totalResults') AS BIGINT) END AS total
+  FROM api_responses
+  WHERE endpoint = 'everything' AND page = 1 AND status = 200 AND json_valid(body)),
+lasts AS (SELECT run_id, batch_id, least(CAST(ceil(total / 100.0) AS BIGINT), 5) AS last_page
+          FROM firsts WHERE total IS NOT NULL)
+SELECT run_id, batch_id, CAST(unnest(range(2, last_page + 1)) AS INTEGER) AS page
+FROM lasts WHERE last_page >= 2
+"""
+
+PAGINATION_GAP_SQL = r"""
+WITH ev AS (
+  SELECT run_id, batch_id, page, status = 200 AS ok,
+         CASE WHEN status = 200 AND json_valid(body) THEN json_extract(body, '$.totalResults') END AS t,
+         CASE WHEN status = 200 AND json_valid(body)
+                   AND json_type(json_extract(body, '$.articles')) = 'ARRAY'
+              THEN json_array_length(json_extract(body, '$.articles')) END AS n
+  FROM api_responses WHERE endpoint = 'everything'),
+per_batch AS (
+  SELECT run_id, batch_id,
+         max(CASE WHEN ok AND page = 1 AND json_type(t) IN ('BIGINT', 'UBIGINT')
+                  THEN CAST(t AS BIGINT) END) AS total_results,
+         COUNT(*) FILTER (WHERE ok) AS pages_ok,
+         CAST(coalesce(sum(n), 0) AS BIGINT) AS articles_received
+  FROM ev GROUP BY ALL)
+SELECT run_id, CAST(batch_id AS INTEGER) AS batch_id, total_results, pages_ok, articles_received,
+       total_results - articles_received AS missing
+FROM per_batch
+"""
+
+SOURCE_DIRECTORY_CHANGES_SQL = r"""
+WITH listing AS (""" + SOURCE_LISTING_SQL + r"""),
+runs AS (
+  SELECT run_id, requested_at FROM api_responses
+  WHERE endpoint = 'sources' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.sources')) = 'ARRAY'),
+chain AS (SELECT run_id, lag(run_id) OVER (ORDER BY requested_at, run_id) AS prev FROM runs),
+ids AS (SELECT DISTINCT run_id, source_id FROM listing WHERE source_id IS NOT NULL)
+SELECT c.run_id, i.source_id, 'added' AS change
+FROM chain c JOIN ids i ON i.run_id = c.run_id
+WHERE c.prev IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ids p WHERE p.run_id = c.prev AND p.source_id = i.source_id)
+UNION ALL
+SELECT c.run_id, p.source_id, 'removed' AS change
+FROM chain c JOIN ids p ON p.run_id = c.prev
+WHERE NOT EXISTS (SELECT 1 FROM ids i WHERE i.run_id = c.run_id AND i.source_id = p.source_id)
+"""
+
+FLATTEN_RESPONSES_SQL = r"""
+SELECT response_id, run_id, CAST(pos - 1 AS INTEGER) AS position,
+       json_extract_string(a, '$.source.id') AS source_id,
+       json_extract_string(a, '$.source.name') AS source_name,
+       json_extract_string(a, '$.author') AS author,
+       json_extract_string(a, '$.title') AS title,
+       json_extract_string(a, '$.description') AS description,
+       json_extract_string(a, '$.url') AS url,
+       json_extract_string(a, '$.urlToImage') AS urlToImage,
+       json_extract_string(a, '$.publishedAt') AS publishedAt,
+       json_extract_string(a, '$.content') AS content
+FROM (
+  SELECT response_id, run_id, unnest(CAST(json_extract(body, '$.articles') AS JSON[])) AS a,
+         generate_subscripts(CAST(json_extract(body, '$.articles') AS JSON[]), 1) AS pos
+  FROM api_responses
+  WHERE endpoint = 'everything' AND status = 200 AND json_valid(body)
+    AND json_type(json_extract(body, '$.articles')) = 'ARRAY')
+"""
+
+
 def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.source_listing(read_responses(spark, data_dir))
 

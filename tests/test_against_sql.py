@@ -40,6 +40,13 @@ CASES = [
     (feed.publisher_hour_of_day, feed.PUBLISHER_HOUR_OF_DAY_SQL),
     (feed.publisher_rolling_7day, feed.PUBLISHER_ROLLING_7DAY_SQL),
     (feed.latest_feed_articles, feed.LATEST_FEED_ARTICLES_SQL),
+    (ingest.source_batches, ingest.SOURCE_BATCHES_SQL),
+    (ingest.failed_batches, ingest.FAILED_BATCHES_SQL),
+    (ingest.ingest_status, ingest.INGEST_STATUS_SQL),
+    (ingest.pages_to_fetch, ingest.PAGES_TO_FETCH_SQL),
+    (ingest.pagination_gap, ingest.PAGINATION_GAP_SQL),
+    (ingest.source_directory_changes, ingest.SOURCE_DIRECTORY_CHANGES_SQL),
+    (ingest.flatten_responses, ingest.FLATTEN_RESPONSES_SQL),
 ]
 
 
