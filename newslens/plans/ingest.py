@@ -311,16 +311,21 @@ def run_ingest(
     def append(responses: DataFrame) -> None:
         responses.write.mode("append").parquet(record_dir)
 
+    def fetch_missing(requests: DataFrame) -> None:
+        # Only requests with no recorded response go out, so a run stopped
+        # part-way resumes where it stopped and never repeats a request.
+        done = recorded().where(F.col("endpoint") == "everything").select("batch_id", "page")
+        todo = materialize(requests.join(done, ["batch_id", "page"], "left_anti"))
+        if todo.limit(1).count() > 0:
+            append(_as_responses(fetch_pages(todo, article_transport, concurrency), "everything", run_id, max_pages))
+
     if recorded().where(F.col("endpoint") == "sources").limit(1).count() == 0:
         append(_as_responses(fetch_listing(spark, run_id, listing_transport, country), "sources", run_id, max_pages))
     batches = ing.source_batches(ing.source_listing(recorded()))
-    if recorded().where(F.col("endpoint") == "everything").limit(1).count() == 0:
-        first = batches.select("run_id", "batch_id", "sources", F.lit(1).alias("page"))
-        append(_as_responses(fetch_pages(first, article_transport, concurrency), "everything", run_id, max_pages))
-        if max_pages > 1:
-            more = ing.further_pages(recorded(), page_size, max_pages).join(batches, ["run_id", "batch_id"])
-            requests = more.select("run_id", "batch_id", "sources", "page")
-            append(_as_responses(fetch_pages(requests, article_transport, concurrency), "everything", run_id, max_pages))
+    fetch_missing(batches.select("run_id", "batch_id", "sources", F.lit(1).alias("page")))
+    if max_pages > 1:
+        more = ing.further_pages(recorded(), page_size, max_pages).join(batches, ["run_id", "batch_id"])
+        fetch_missing(more.select("run_id", "batch_id", "sources", "page"))
     responses = recorded()
     status = materialize(ing.ingest_status(responses))
     code = status.first()["status_code"]

@@ -147,6 +147,39 @@ def test_live_ingest_with_injected_transports(spark, tmp_path):
     assert again.status_code == 201
 
 
+def test_live_ingest_resumes_after_a_stop(spark, tmp_path):
+    import pytest
+
+    from newslens.plans.ingest import run_ingest
+    from newslens.sinks.snapshot import read_snapshot
+
+    ids = [f"pub-{i:02d}" for i in range(25)]  # made-up publisher ids: two batches
+
+    def listing(country):
+        return 200, json.dumps({"status": "ok", "sources": [{"id": i} for i in ids]}), None
+
+    def articles(sources, page):
+        docs = [{"source": {"id": sources[:6]}, "title": f"p{page}", "url": f"u/{sources[:6]}/{page}"}]
+        return 200, json.dumps({"status": "ok", "totalResults": 250, "articles": docs}), None
+
+    def stop_after_first_pages(sources, page):
+        if page > 1:
+            raise RuntimeError("stopped")  # the process dies after recording page one
+        return articles(sources, page)
+
+    def later_pages_only(sources, page):
+        assert page > 1, "page one requested twice"
+        return articles(sources, page)
+
+    record, store = str(tmp_path / "record"), str(tmp_path / "snapshot")
+    with pytest.raises(Exception):
+        run_ingest(spark, 3, listing, stop_after_first_pages, record, store, max_pages=5)
+    status = run_ingest(spark, 3, listing, later_pages_only, record, store, max_pages=5).first()
+    assert (status.status_code, status.ok_batches, status.failed_batches) == (200, 2, 0)
+    # 250 results at 100 per page: pages 1 to 3 for each of the two batches
+    assert read_snapshot(spark, store).count() == 6
+
+
 def test_failed_listing_keeps_snapshot(spark, tmp_path):
     from newslens.plans.ingest import run_ingest
     from newslens.sinks.snapshot import read_snapshot
