@@ -222,13 +222,6 @@ def latest_feed_articles_all_at_once(spark: SparkSession, data_dir: str) -> Data
     return latest_articles(read_feed(spark, data_dir))
 
 
-def agency_report_history_rows(spark: SparkSession, data_dir: str) -> list:
-    """Collected agency history rows, for checks."""
-    from newslens.plans.agencies import agency_report_history
-
-    return agency_report_history(spark, data_dir).collect()
-
-
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch: articles, new, kept and dropped against the previous fetch."""
     snaps = read_feed(spark, data_dir).where(F.col("url").isNotNull()).select(
@@ -459,9 +452,6 @@ def english_feed_articles(
     return feed.join(wanted, feed["source_id"] == wanted["id"], "left_semi")
 
 
-__all__ = ["parse_instant"]
-
-
 def feed_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches at which an article's title differs from its previous fetch.
 
@@ -483,3 +473,77 @@ def feed_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged.where(
         F.col("previous_fetch").isNotNull() & ~F.col("title").eqNullSafe(F.col("previous_title"))
     ).select("url", "fetched_at", "previous_title", "title")
+
+
+PUBLISHER_ACTIVITY_GAPS_SQL = r"""
+WITH days AS (
+  SELECT d, row_number() OVER (ORDER BY d) AS i
+  FROM (SELECT DISTINCT CAST(timezone('UTC', fetched_at) AS DATE) AS d FROM feed_articles)),
+delivered AS (
+  SELECT DISTINCT f.source_id, days.i
+  FROM feed_articles f
+  JOIN days ON days.d = CAST(timezone('UTC', f.fetched_at) AS DATE)
+  WHERE f.source_id IN (SELECT id FROM news_sources)),
+steps AS (
+  SELECT source_id, i,
+         lead(i) OVER (PARTITION BY source_id ORDER BY i) AS next_i
+  FROM delivered),
+gaps AS (
+  SELECT source_id, i + 1 AS lo, coalesce(next_i, (SELECT max(i) FROM days) + 1) - 1 AS hi,
+         next_i IS NULL AS open
+  FROM steps
+  WHERE coalesce(next_i, (SELECT max(i) FROM days) + 1) - i > 1)
+SELECT g.source_id, a.d AS gap_start, b.d AS gap_end, g.hi - g.lo + 1 AS missed_fetch_days, g.open
+FROM gaps g JOIN days a ON a.i = g.lo JOIN days b ON b.i = g.hi
+"""
+
+
+def publisher_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of fetch days on which a listed publisher delivered no articles.
+
+    The calendar is the set of UTC days with a fetch run; from a publisher's
+    first delivery on, every maximal run of calendar days without a row from
+    it is one gap (``open`` when it reaches the newest fetch day, i.e. the feed
+    is still silent). Days without any fetch run are not gaps.
+
+    Only the calendar (one row per fetch day) is ordered as a whole; it is
+    checkpointed and broadcast after a size check. Per-publisher windows span
+    one row per delivery day, however many articles a publisher sends.
+    """
+    feed = read_feed(spark, data_dir)
+    day = utc_date("fetched_at")
+    calendar = materialize(
+        feed.select(day.alias("d")).distinct().select(
+            "d", F.row_number().over(Window.orderBy("d")).alias("i")
+        )
+    )
+    last_i = calendar.agg(F.max("i")).first()[0]
+    if last_i is None:
+        return spark.createDataFrame(
+            [], "source_id string, gap_start date, gap_end date, missed_fetch_days bigint, open boolean"
+        )
+    days = broadcast_if_small(calendar)
+    listed = _directory(spark, data_dir).select(F.col("id").alias("source_id"))
+    delivered = (
+        feed.select("source_id", day.alias("d"))
+        .distinct()
+        .join(listed, "source_id", "left_semi")
+        .join(days, "d")
+        .select("source_id", "i")
+    )
+    nxt = F.lead("i").over(Window.partitionBy("source_id").orderBy("i"))
+    steps = delivered.select(
+        "source_id", "i", F.coalesce(nxt, F.lit(last_i + 1)).alias("next_i"), nxt.isNull().alias("open")
+    )
+    gaps = steps.where(F.col("next_i") - F.col("i") > 1).select(
+        "source_id", (F.col("i") + 1).alias("lo"), (F.col("next_i") - 1).alias("hi"), "open"
+    )
+    start = days.select(F.col("i").alias("lo"), F.col("d").alias("gap_start"))
+    end = days.select(F.col("i").alias("hi"), F.col("d").alias("gap_end"))
+    return gaps.join(start, "lo").join(end, "hi").select(
+        "source_id",
+        "gap_start",
+        "gap_end",
+        (F.col("hi") - F.col("lo") + 1).cast("bigint").alias("missed_fetch_days"),
+        "open",
+    )

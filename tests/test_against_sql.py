@@ -47,6 +47,7 @@ CASES = [
     (ingest.pagination_gap, ingest.PAGINATION_GAP_SQL),
     (ingest.source_directory_changes, ingest.SOURCE_DIRECTORY_CHANGES_SQL),
     (ingest.flatten_responses, ingest.FLATTEN_RESPONSES_SQL),
+    (feed.publisher_activity_gaps, feed.PUBLISHER_ACTIVITY_GAPS_SQL),
 ]
 
 

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from newslens.operators.feed import latest_articles
-from newslens.plans import feed
+from newslens.plans import agencies, feed
 from newslens.sinks.article_table import merge_feed_into, read_state
 from newslens.sources.tables import read_feed
 from tests.conftest import bag
@@ -186,7 +186,7 @@ def test_history_country_and_names(spark):
           u AS (SELECT source_name, {year.format(c='publishedAt')} AS y FROM l
                 UNION ALL SELECT 'HuffPost', {year.format(c='date')} FROM a)
           SELECT source_name, y, COUNT(*) FROM u GROUP BY ALL"""
-        assert bag(feed.agency_report_history_rows(spark, folder)) == bag(con.execute(history).fetchall())
+        assert bag(agencies.agency_report_history(spark, folder).collect()) == bag(con.execute(history).fetchall())
         country = f"""
           WITH l AS ({latest})
           SELECT s.country, s.category, COUNT(*) FROM l LEFT JOIN news_sources s ON l.source_id = s.id
