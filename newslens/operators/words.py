@@ -119,38 +119,48 @@ def cooccurring_pairs(archive: DataFrame, min_count: int = 20) -> DataFrame:
 
     Exact, with Apriori pruning: a pair can only reach ``min_count`` headlines if
     each of its words does, so tokens below the threshold are dropped before any
-    pair is formed. Pairs are then generated per headline from its surviving
-    distinct tokens only, which keeps the pair stream proportional to frequent
-    words rather than to the square of headline length.
+    pair is formed. Headlines are first reduced to their distinct token sets,
+    each with the number of headlines that have it (repeats and copies collapse
+    into one weighted set, pre-summed on every map task), so the set itself is
+    the key everything is grouped by. Pairs are generated per set from its
+    surviving tokens only and summed with the set's weight.
     """
-    headlines = archive.select(
-        F.monotonically_increasing_id().alias("hid"),
-        F.array_distinct(non_empty_tokens("headline")).alias("t"),
+    sets = (
+        archive.select(F.array_sort(F.array_distinct(non_empty_tokens("headline"))).alias("t"))
+        .where(F.size("t") >= 2)
+        .groupBy("t")
+        .agg(F.count(F.lit(1)).alias("weight"))
     )
-    token_rows = headlines.select("hid", F.explode("t").alias("word"))
+    token_rows = sets.select("t", "weight", F.explode("t").alias("word"))
     frequent = (
-        token_rows.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+        token_rows.groupBy("word")
+        .agg(F.sum("weight").alias("n"))
+        .where(F.col("n") >= min_count)
+        .select("word")
     )
-    kept = token_rows.join(frequent.select("word"), "word", "left_semi")
-    per_headline = kept.groupBy("hid").agg(F.array_sort(F.collect_list("word")).alias("t")).where(
-        F.size("t") >= 2
+    kept = token_rows.join(frequent, "word", "left_semi")
+    per_set = (
+        kept.groupBy("t", "weight")
+        .agg(F.array_sort(F.collect_list("word")).alias("k"))
+        .where(F.size("k") >= 2)
     )
-    pairs = per_headline.select(
+    pairs = per_set.select(
+        "weight",
         F.explode(
             F.flatten(
                 F.transform(
-                    F.sequence(F.lit(1), F.size("t") - 1),
+                    F.sequence(F.lit(1), F.size("k") - 1),
                     lambda i: F.transform(
-                        F.slice(F.col("t"), i + 1, F.size("t")),
-                        lambda b: F.struct(F.element_at(F.col("t"), i).alias("a"), b.alias("b")),
+                        F.slice(F.col("k"), i + 1, F.size("k")),
+                        lambda b: F.struct(F.element_at(F.col("k"), i).alias("a"), b.alias("b")),
                     ),
                 )
             )
-        ).alias("p")
+        ).alias("p"),
     )
     return (
         pairs.groupBy(F.col("p.a").alias("word_a"), F.col("p.b").alias("word_b"))
-        .agg(F.count(F.lit(1)).alias("headlines"))
+        .agg(F.sum("weight").cast("bigint").alias("headlines"))
         .where(F.col("headlines") >= min_count)
     )
 

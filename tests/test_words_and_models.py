@@ -29,11 +29,21 @@ def test_bigrams_and_cooccurrence(spark, sf0001):
     want = Counter(p for t in toks for p in zip(t, t[1:]))
     got = {(r.first_word, r.second_word): r.pair_count for r in bigram_counts(titled).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale,min_count", [("sf0.001", 3), ("sf0.01", 5), ("odd", 2)])
+def test_cooccurrence_brute_force(spark, scale, min_count):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    titled = read_archive(spark, folder).select(F.col("headline").alias("title"))
+    toks = [r[0] for r in titled.select(non_empty_tokens("title")).collect() if r[0] is not None]
     pairs = Counter(
         p for t in toks for p in itertools.combinations(sorted(set(t)), 2)
     )
-    want = {p: c for p, c in pairs.items() if c >= 3}
-    got = {(r.word_a, r.word_b): r.headlines for r in cooccurring_pairs(read_archive(spark, sf0001), 3).collect()}
+    want = {p: c for p, c in pairs.items() if c >= min_count}
+    got = {
+        (r.word_a, r.word_b): r.headlines
+        for r in cooccurring_pairs(read_archive(spark, folder), min_count).collect()
+    }
     assert got == want
 
 
