@@ -78,8 +78,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     """(node, component) where component is the smallest node id reachable.
 
     Each round every node takes the smallest label among itself and its
-    neighbours; it stops when no label changes. Rounds are bounded by the
-    longest shortest path in a component.
+    neighbours, then jumps: it takes its label's own label when that is
+    smaller. Labels always name a node of the same component, so the result
+    is exact; the jump roughly halves the distance a small label still has
+    to travel, so long chains settle in about log2(length) rounds instead
+    of one round per link. Every round is checkpointed to cut the lineage,
+    and it stops when no label changes.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = materialize(both)
@@ -89,14 +93,19 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             F.col("a").alias("node"), F.col("label").alias("offer")
         )
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
+        stepped = labels.join(best, "node", "left").select(
             "node",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label"))
-            .alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("changed"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
+            F.col("label").alias("before"),
+        )
+        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        updated = materialize(
+            stepped.join(hop, "label", "left").select(
+                "node",
+                F.least("label", F.coalesce("hop", "label")).alias("label"),
+                (F.least("label", F.coalesce("hop", "label")) < F.col("before")).alias("changed"),
+            )
         )
-        updated = materialize(updated)
         if updated.where("changed").limit(1).count() == 0:
             return updated.select("node", F.col("label").alias("component"))
         labels = updated.select("node", "label")

@@ -99,6 +99,17 @@ def test_near_duplicate_chains(spark):
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 2), "e": ("d", 2)}
 
 
+def test_long_chain_settles_to_smallest_node(spark):
+    from newslens.operators.similarity import connected_components
+
+    # A made-up path graph 0-1-2-...-199 with labels arriving from both ends.
+    n = 200
+    edges = spark.createDataFrame([(i, i + 1) for i in range(n - 1)], "a long, b long")
+    nodes = spark.range(n).withColumnRenamed("id", "node")
+    got = connected_components(edges, nodes, max_rounds=20).collect()
+    assert len(got) == n and {r.component for r in got} == {0}
+
+
 def test_approx_top_words_bounds(spark, sf001):
     tokens = headlines.token_rows(spark, sf001).where("cleaned_title_tokens != ''")
     n = tokens.count()
