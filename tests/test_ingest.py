@@ -153,7 +153,8 @@ def test_live_ingest_resumes_after_a_stop(spark, tmp_path):
     from newslens.plans.ingest import run_ingest
     from newslens.sinks.snapshot import read_snapshot
 
-    ids = [f"pub-{i:02d}" for i in range(25)]  # made-up publisher ids: two batches
+    # Made-up publisher ids and API answers for the test: two batches.
+    ids = [f"pub-{i:02d}" for i in range(25)]
 
     def listing(country):
         return 200, json.dumps({"status": "ok", "sources": [{"id": i} for i in ids]}), None
@@ -184,6 +185,7 @@ def test_failed_listing_keeps_snapshot(spark, tmp_path):
     from newslens.plans.ingest import run_ingest
     from newslens.sinks.snapshot import read_snapshot
 
+    # Made-up API answers for the test: one publisher, one article.
     def ok_listing(country):
         return 200, json.dumps({"status": "ok", "sources": [{"id": "a"}]}), None
 
