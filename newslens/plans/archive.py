@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.dates import parse_instant, year_as_written
-from newslens.functions.text import is_blank, normalize_label, strip_whitespace
+from newslens.functions.text import UNICODE_WHITESPACE, is_blank, normalize_label, strip_whitespace
+from newslens.plans.feed import PUBLISHED_INSTANT_CTE
 from newslens.session import broadcast_if_small, dataset_key, output_path
 from newslens.sources.tables import read_archive, read_feed, read_sources
 
@@ -45,6 +46,38 @@ FROM news_archive GROUP BY ALL
 """
 
 
+# DuckDB form of the Unicode white space set trimmed from headlines and labels.
+WHITESPACE_SQL = " || ".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE)
+
+ARCHIVE_VALIDATION_SQL = r"""
+WITH a AS (
+  SELECT link, headline, date, category,
+         try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d') AS d
+  FROM news_archive)
+SELECT link, headline, date, category, 'null_link' AS reason FROM a WHERE link IS NULL
+UNION ALL
+SELECT link, headline, date, category, 'blank_headline' FROM a
+WHERE headline IS NULL OR trim(headline, """ + WHITESPACE_SQL + r""") = ''
+UNION ALL
+SELECT link, headline, date, category, 'bad_date' FROM a WHERE d IS NULL
+UNION ALL
+SELECT link, headline, date, category, 'bad_category' FROM a
+WHERE category IS NULL OR category <> upper(trim(category, """ + WHITESPACE_SQL + r"""))
+"""
+
+FEED_VALIDATION_SQL = PUBLISHED_INSTANT_CTE + r"""
+SELECT url, fetched_utc AS fetched_at, source_id, 'null_url' AS reason FROM timed WHERE url IS NULL
+UNION ALL
+SELECT url, fetched_utc, source_id, 'removed' FROM timed WHERE title = '[Removed]'
+UNION ALL
+SELECT url, fetched_utc, source_id, 'bad_published_at' FROM timed WHERE published_at IS NULL
+UNION ALL
+SELECT url, fetched_utc, source_id, 'future_published_at' FROM timed WHERE published_at > fetched_utc
+UNION ALL
+SELECT url, fetched_utc, source_id, 'unknown_source' FROM timed
+WHERE source_id IS NOT NULL AND source_id NOT IN (SELECT id FROM news_sources)
+"""
+
 def _checked(rows: DataFrame, checks: list[tuple[str, F.Column]], keep: list[str]) -> DataFrame:
     """One row per (input row, failed check) with ``keep`` columns and the check as reason."""
     reasons = F.filter(

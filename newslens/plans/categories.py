@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newslens.operators import categories as cat
+from newslens.plans.archive import WHITESPACE_SQL
 from newslens.session import materialize, output_path
 from newslens.sinks.files import write_csv
 from newslens.sources.catalog import read_catalog_table, register_inputs, table_name_for
@@ -88,6 +89,14 @@ FROM d WHERE dt IS NOT NULL GROUP BY ALL
 """
 
 
+CATEGORY_SPELLING_VARIANTS_SQL = r"""
+WITH raw AS (
+  SELECT category, upper(trim(category, """ + WHITESPACE_SQL + r""")) AS normalized, COUNT(*) AS rows
+  FROM news_archive WHERE category IS NOT NULL GROUP BY category)
+SELECT category, normalized, rows FROM raw
+WHERE normalized IN (SELECT normalized FROM raw GROUP BY normalized HAVING COUNT(*) >= 2)
+"""
+
 def archive_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.category_counts(read_archive(spark, data_dir))
 

@@ -124,7 +124,7 @@ LEFT JOIN n AS pn ON pn.fetched_at = r.prev
 # The instant a feed publishedAt denotes, as a UTC timestamp without zone, or
 # null: the exact ISO-8601 shape, fraction truncated to microseconds, offset
 # subtracted; impossible dates and times give null.
-_INSTANT_CTE = r"""
+PUBLISHED_INSTANT_CTE = r"""
 WITH timed AS (
   SELECT *,
     CASE WHEN regexp_matches(publishedAt,
@@ -142,7 +142,7 @@ WITH timed AS (
 
 # Each url's first fetch: least fetched_at, ties by greatest publishedAt, then
 # greatest source_id (nulls lowest).
-_FIRST_FETCH_CTE = _INSTANT_CTE + r"""
+_FIRST_FETCH_CTE = PUBLISHED_INSTANT_CTE + r"""
 , first AS (
   SELECT url, source_id, published_at, fetched_utc AS first_fetched_at FROM (
     SELECT *, row_number() OVER (PARTITION BY url
@@ -174,19 +174,19 @@ SELECT source_id, any_value(n) AS articles,
 FROM r GROUP BY source_id
 """
 
-ARTICLES_PER_PUBLISHER_DAY_SQL = _INSTANT_CTE + r"""
+ARTICLES_PER_PUBLISHER_DAY_SQL = PUBLISHED_INSTANT_CTE + r"""
 SELECT source_id, CAST(published_at AS DATE) AS pub_date, COUNT(DISTINCT url) AS articles
 FROM timed WHERE url IS NOT NULL AND published_at IS NOT NULL
 GROUP BY ALL
 """
 
-PUBLISHER_HOUR_OF_DAY_SQL = _INSTANT_CTE + r"""
+PUBLISHER_HOUR_OF_DAY_SQL = PUBLISHED_INSTANT_CTE + r"""
 SELECT source_id, CAST(hour(published_at) AS INTEGER) AS hour, COUNT(DISTINCT url) AS articles
 FROM timed WHERE url IS NOT NULL AND published_at IS NOT NULL
 GROUP BY ALL
 """
 
-PUBLISHER_ROLLING_7DAY_SQL = _INSTANT_CTE + r"""
+PUBLISHER_ROLLING_7DAY_SQL = PUBLISHED_INSTANT_CTE + r"""
 , daily AS (
   SELECT source_id, CAST(published_at AS DATE) AS pub_date, COUNT(DISTINCT url) AS articles
   FROM timed WHERE url IS NOT NULL AND published_at IS NOT NULL AND source_id IS NOT NULL
@@ -452,6 +452,17 @@ def english_feed_articles(
     return feed.join(wanted, feed["source_id"] == wanted["id"], "left_semi")
 
 
+FEED_TITLE_EDITS_SQL = r"""
+WITH p AS (SELECT url, fetched_at, max(title) AS title FROM feed_articles
+           WHERE url IS NOT NULL GROUP BY ALL),
+s AS (SELECT url, fetched_at, title,
+             lag(title) OVER (PARTITION BY url ORDER BY fetched_at) AS previous_title,
+             lag(fetched_at) OVER (PARTITION BY url ORDER BY fetched_at) AS previous_fetch
+      FROM p)
+SELECT url, timezone('UTC', fetched_at) AS fetched_at, previous_title, title
+FROM s WHERE previous_fetch IS NOT NULL AND title IS DISTINCT FROM previous_title
+"""
+
 def feed_title_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches at which an article's title differs from its previous fetch.
 
