@@ -68,12 +68,13 @@ SELECT run_id, batch_id, sources, CAST(first_failed_page AS INTEGER) AS first_fa
 FROM outcomes WHERE failed
 """
 
-INGEST_STATUS_SQL = _BATCHES_CTE + r"""
+# Outcome per run: 500 without a usable listing or without a good batch, 201
+# with some failed batches, else 200.
+_RUN_STATUS_CTE = _BATCHES_CTE + r"""
 , per_run AS (
   SELECT run_id, COUNT(*) FILTER (WHERE NOT failed) AS ok, COUNT(*) FILTER (WHERE failed) AS bad,
          list(sources ORDER BY batch_id) FILTER (WHERE failed) AS failed_list
   FROM outcomes GROUP BY run_id),
-listed AS (SELECT DISTINCT run_id FROM listing),
 listed_runs AS (
   SELECT DISTINCT run_id FROM api_responses
   WHERE endpoint = 'sources' AND status = 200 AND json_valid(body)
@@ -86,6 +87,9 @@ coded AS (
   FROM (SELECT DISTINCT run_id FROM api_responses) r
   LEFT JOIN listed_runs l ON l.run_id = r.run_id
   LEFT JOIN per_run p ON p.run_id = r.run_id)
+"""
+
+INGEST_STATUS_SQL = _RUN_STATUS_CTE + r"""
 SELECT run_id, CAST(status_code AS INTEGER) AS status_code, ok_batches, failed_batches,
        CASE WHEN status_code = 201 THEN failed_list ELSE CAST([] AS VARCHAR[]) END AS failed_sources
 FROM coded
@@ -162,6 +166,20 @@ FROM (
 """
 
 
+FEED_SNAPSHOT_FROM_RESPONSES_SQL = _RUN_STATUS_CTE + r"""
+, chosen AS (
+  SELECT c.run_id
+  FROM coded c
+  JOIN (SELECT run_id, max(requested_at) AS listed_at FROM api_responses
+        WHERE endpoint = 'sources' GROUP BY run_id) l USING (run_id)
+  WHERE c.status_code IN (200, 201)
+  ORDER BY l.listed_at DESC, c.run_id DESC
+  LIMIT 1)
+SELECT source_id, source_name, author, title, description, url, urlToImage, publishedAt, content
+FROM (""" + FLATTEN_RESPONSES_SQL + r""") a
+WHERE a.run_id IN (SELECT run_id FROM chosen)
+"""
+
 def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.source_listing(read_responses(spark, data_dir))
 

@@ -52,6 +52,7 @@ CASES = [
     (archive.archive_validation, archive.ARCHIVE_VALIDATION_SQL),
     (archive.feed_validation, archive.FEED_VALIDATION_SQL),
     (categories.category_spelling_variants, categories.CATEGORY_SPELLING_VARIANTS_SQL),
+    (ingest.feed_snapshot_from_responses, ingest.FEED_SNAPSHOT_FROM_RESPONSES_SQL),
 ]
 
 
