@@ -48,6 +48,30 @@ def tokenize(c: Column | str) -> Column:
     )
 
 
+# Spark ML's default English stop words (StopWordsRemover.loadDefaultStopWords("english")),
+# in the order Spark lists them: 181 lower-case words, 50 of them with an apostrophe.
+ENGLISH_STOP_WORDS = (
+    'i', 'me', 'my', 'myself', 'we', 'our', 'ours', 'ourselves', 'you', 'your', 'yours',
+    'yourself', 'yourselves', 'he', 'him', 'his', 'himself', 'she', 'her', 'hers', 'herself',
+    'it', 'its', 'itself', 'they', 'them', 'their', 'theirs', 'themselves', 'what', 'which',
+    'who', 'whom', 'this', 'that', 'these', 'those', 'am', 'is', 'are', 'was', 'were', 'be',
+    'been', 'being', 'have', 'has', 'had', 'having', 'do', 'does', 'did', 'doing', 'a', 'an',
+    'the', 'and', 'but', 'if', 'or', 'because', 'as', 'until', 'while', 'of', 'at', 'by',
+    'for', 'with', 'about', 'against', 'between', 'into', 'through', 'during', 'before',
+    'after', 'above', 'below', 'to', 'from', 'up', 'down', 'in', 'out', 'on', 'off', 'over',
+    'under', 'again', 'further', 'then', 'once', 'here', 'there', 'when', 'where', 'why',
+    'how', 'all', 'any', 'both', 'each', 'few', 'more', 'most', 'other', 'some', 'such', 'no',
+    'nor', 'not', 'only', 'own', 'same', 'so', 'than', 'too', 'very', 's', 't', 'can', 'will',
+    'just', 'don', 'should', 'now', "i'll", "you'll", "he'll", "she'll", "we'll", "they'll",
+    "i'd", "you'd", "he'd", "she'd", "we'd", "they'd", "i'm", "you're", "he's", "she's",
+    "it's", "we're", "they're", "i've", "we've", "you've", "they've", "isn't", "aren't",
+    "wasn't", "weren't", "haven't", "hasn't", "hadn't", "don't", "doesn't", "didn't", "won't",
+    "wouldn't", "shan't", "shouldn't", "mustn't", "can't", "couldn't", 'cannot', 'could',
+    "here's", "how's", "let's", 'ought', "that's", "there's", "what's", "when's", "where's",
+    "who's", "why's", 'would',
+)
+
+
 @lru_cache(maxsize=4)
 def _stop_words(language: str) -> tuple[str, ...]:
     from pyspark.ml.feature import StopWordsRemover
@@ -57,6 +81,8 @@ def _stop_words(language: str) -> tuple[str, ...]:
 
 def stop_words(language: str = "english") -> list[str]:
     """Spark ML's default stop-word list for ``language`` (181 words for English)."""
+    if language == "english":
+        return list(ENGLISH_STOP_WORDS)
     return list(_stop_words(language))
 
 

@@ -94,12 +94,15 @@ def bigram_counts(titled: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("pair_count"))
 
 
-def tfidf_keywords(cat_words: DataFrame, n: int = 10) -> DataFrame:
+def tfidf_keywords(cat_words: DataFrame, n: int = 10, categories: int | None = None) -> DataFrame:
     """Per category the ``n`` words with the highest tf * ln(C / df), score > 0.
 
-    ``cat_words`` holds (category, word, word_count) for non-null categories.
+    ``cat_words`` holds (category, word, word_count) for non-null categories;
+    ``categories`` is C, the number of categories (by default those in
+    ``cat_words``; pass the full count when some categories have no words).
     """
-    categories = cat_words.select("category").distinct().count()
+    if categories is None:
+        categories = cat_words.select("category").distinct().count()
     df_ = cat_words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     scored = cat_words.join(df_, "word").select(
         "category",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.text import ENGLISH_STOP_WORDS, STRIPPED_CHARACTERS
 from newslens.operators import words as w
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
 from newslens.operators.feed import current_snapshot
@@ -19,6 +20,122 @@ from newslens.sources.csv_manifest import read_csv_manifest
 from newslens.sources.tables import read_archive, read_feed
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+# Java's \s as an RE2 class: space, tab, line feed, vertical tab, form feed, carriage return.
+_WS_CLASS = r"[ \t\n\x0B\f\r]"
+_STOP_LIST = "[" + ", ".join(_sql_text(word) for word in ENGLISH_STOP_WORDS) + "]"
+
+
+def _tokens_cte(titles: str) -> str:
+    """DuckDB steps from (source_name, title, k) rows of ``titles`` to cleaned tokens.
+
+    Gives ``tokens(source_name, k, pos, tok)``: every piece after stripping,
+    lower-casing and splitting, stop words removed, empty pieces kept.
+    """
+    strip = _sql_text(STRIPPED_CHARACTERS)
+    return f"""
+WITH titled AS ({titles}),
+cleaned AS (
+  SELECT translate(source_name, {strip}, '') AS source_name, k,
+         lower(translate(title, {strip}, '')) AS t
+  FROM titled),
+trimmed AS (SELECT *, regexp_replace(t, '{_WS_CLASS}+$', '') AS r FROM cleaned),
+pieces AS (
+  SELECT source_name, k,
+         CASE WHEN t IS NULL THEN CAST([] AS VARCHAR[])
+              WHEN t = '' THEN ['']
+              WHEN r = '' THEN CAST([] AS VARCHAR[])
+              ELSE regexp_split_to_array(r, '{_WS_CLASS}') END AS toks
+  FROM trimmed),
+tokens AS (
+  SELECT source_name, k, pos, tok FROM (
+    SELECT source_name, k, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos FROM pieces)
+  WHERE NOT list_contains({_STOP_LIST}, tok))
+"""
+
+
+# Archive headlines under the archive's publisher plus the current feed snapshot.
+_TITLES = """
+SELECT source_name, title, NULL AS k FROM feed_articles
+WHERE fetched_at = (SELECT max(fetched_at) FROM feed_articles)
+UNION ALL
+SELECT 'HuffPost', headline, NULL FROM news_archive"""
+
+HEADLINE_TOKENS_SQL = _tokens_cte(_TITLES) + """
+SELECT source_name, tok AS cleaned_title_tokens FROM tokens
+"""
+
+WORD_FREQUENCY_SQL = _tokens_cte(_TITLES) + """
+SELECT tok AS word, COUNT(*) AS word_count FROM tokens WHERE tok <> '' GROUP BY tok
+"""
+
+WORD_FREQUENCY_BY_SOURCE_SQL = _tokens_cte(_TITLES) + """
+SELECT source_name, tok AS word, COUNT(*) AS word_count FROM tokens WHERE tok <> '' GROUP BY ALL
+"""
+
+TOP_WORDS_SQL = _tokens_cte(_TITLES) + """
+, counts AS (SELECT tok AS word, COUNT(*) AS word_count FROM tokens WHERE tok <> '' GROUP BY tok)
+SELECT CAST(row_number() OVER (ORDER BY word_count DESC, word) AS INTEGER) AS rank, word, word_count
+FROM counts ORDER BY word_count DESC, word LIMIT 20
+"""
+
+TOP_WORDS_PER_SOURCE_SQL = _tokens_cte(_TITLES) + """
+, counts AS (SELECT source_name, tok AS word, COUNT(*) AS word_count FROM tokens
+             WHERE tok <> '' GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY word_count DESC, word) AS rank
+           FROM counts)
+SELECT source_name, CAST(rank AS INTEGER) AS rank, word, word_count FROM ranked WHERE rank <= 10
+"""
+
+# Archive headlines with the row's year (as written) in ``k``.
+_YEAR_TITLES = r"""
+SELECT NULL AS source_name, headline AS title,
+       CAST(year(try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER) AS k
+FROM news_archive"""
+
+WORD_FREQUENCY_BY_YEAR_SQL = _tokens_cte(_YEAR_TITLES) + """
+SELECT k AS publication_year, tok AS word, COUNT(*) AS word_count FROM tokens
+WHERE tok <> '' AND k IS NOT NULL GROUP BY ALL
+"""
+
+# Archive headlines with the row's category as written in ``k``.
+_CATEGORY_TITLES = """
+SELECT NULL AS source_name, headline AS title, category AS k FROM news_archive"""
+
+TOP_WORDS_PER_CATEGORY_SQL = _tokens_cte(_CATEGORY_TITLES) + """
+, counts AS (SELECT k AS category, tok AS word, COUNT(*) AS word_count FROM tokens
+             WHERE tok <> '' GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY word_count DESC, word) AS rank
+           FROM counts)
+SELECT category, CAST(rank AS INTEGER) AS rank, word, word_count FROM ranked WHERE rank <= 10
+"""
+
+TFIDF_KEYWORDS_PER_CATEGORY_SQL = _tokens_cte(_CATEGORY_TITLES) + """
+, tf AS (SELECT k AS category, tok AS word, COUNT(*) AS tf FROM tokens
+         WHERE tok <> '' AND k IS NOT NULL GROUP BY ALL),
+df AS (SELECT word, COUNT(*) AS df FROM tf GROUP BY word),
+c AS (SELECT COUNT(DISTINCT category) AS c FROM news_archive WHERE category IS NOT NULL),
+scored AS (SELECT tf.category, tf.word, tf.tf * ln(c.c / df.df) AS score
+           FROM tf JOIN df USING (word) CROSS JOIN c),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY score DESC, word) AS rank
+           FROM scored WHERE score > 0)
+SELECT category, CAST(rank AS INTEGER) AS rank, word, score FROM ranked WHERE rank <= 10
+"""
+
+# Per title (numbered in ``k``) its ordered non-empty tokens, paired with the next one.
+_NUMBERED_TITLES = """
+SELECT source_name, title, row_number() OVER () AS k FROM (""" + _TITLES + """)"""
+
+HEADLINE_BIGRAMS_SQL = _tokens_cte(_NUMBERED_TITLES) + """
+, kept AS (SELECT k, pos, tok FROM tokens WHERE tok <> ''),
+ordered AS (SELECT k, tok, lead(tok) OVER (PARTITION BY k ORDER BY pos) AS next_tok FROM kept)
+SELECT tok AS first_word, next_tok AS second_word, COUNT(*) AS pair_count
+FROM ordered WHERE next_tok IS NOT NULL GROUP BY ALL
+"""
+
 def titled(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_archive(spark, data_dir)
     snapshot = current_snapshot(read_feed(spark, data_dir))
@@ -83,8 +200,12 @@ def top_words_per_category(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 
 def tfidf_keywords_per_category(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Top tf-idf words per category; C counts every non-null category, even one without words."""
     counts = archive_category_word_counts(spark, data_dir).where(F.col("category").isNotNull())
-    return w.tfidf_keywords(counts, n)
+    categories = (
+        read_archive(spark, data_dir).where(F.col("category").isNotNull()).select("category").distinct().count()
+    )
+    return w.tfidf_keywords(counts, n, categories)
 
 
 def headline_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from newslens.plans import agencies, archive, categories, feed, ingest
+from newslens.plans import agencies, archive, categories, feed, headlines, ingest
 from tests.conftest import bag, duck
 
 CASES = [
@@ -53,6 +53,15 @@ CASES = [
     (archive.feed_validation, archive.FEED_VALIDATION_SQL),
     (categories.category_spelling_variants, categories.CATEGORY_SPELLING_VARIANTS_SQL),
     (ingest.feed_snapshot_from_responses, ingest.FEED_SNAPSHOT_FROM_RESPONSES_SQL),
+    (headlines.headline_tokens, headlines.HEADLINE_TOKENS_SQL),
+    (headlines.word_frequency, headlines.WORD_FREQUENCY_SQL),
+    (headlines.word_frequency_by_source, headlines.WORD_FREQUENCY_BY_SOURCE_SQL),
+    (headlines.top_words, headlines.TOP_WORDS_SQL),
+    (headlines.top_words_per_source, headlines.TOP_WORDS_PER_SOURCE_SQL),
+    (headlines.word_frequency_by_year, headlines.WORD_FREQUENCY_BY_YEAR_SQL),
+    (headlines.top_words_per_category, headlines.TOP_WORDS_PER_CATEGORY_SQL),
+    (headlines.tfidf_keywords_per_category, headlines.TFIDF_KEYWORDS_PER_CATEGORY_SQL),
+    (headlines.headline_bigrams, headlines.HEADLINE_BIGRAMS_SQL),
 ]
 
 

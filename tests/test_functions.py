@@ -117,3 +117,11 @@ def test_normalize_label(spark):
         "POLITICS",
         "FOOD & DRINK",
     ]
+
+
+def test_stop_words_are_spark_defaults(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from newslens.functions.text import ENGLISH_STOP_WORDS
+
+    assert list(ENGLISH_STOP_WORDS) == StopWordsRemover.loadDefaultStopWords("english")
