@@ -15,6 +15,7 @@ from newslens.operators import agencies as ag
 from newslens.operators.categories import category_counts, order_category_report
 from newslens.operators.feed import current_snapshot, latest_articles
 from newslens.operators.words import headline_token_rows, titled_rows
+from newslens.plans.headlines import HEADLINE_TOKENS_SQL
 from newslens.session import materialize, output_path
 from newslens.sinks.files import write_csv, write_json, write_single_file
 from newslens.sources.catalog import (
@@ -43,6 +44,24 @@ ORDER BY publication_year DESC NULLS LAST, source_name ASC NULLS LAST
 """.replace("{fy}", _YEAR.format(c="publishedAt")).replace("{ay}", _YEAR.format(c="date"))
 )
 
+# The refresh's report: rows of the agency counts and of the headline token rows.
+REFRESH_ROW_COUNTS_SQL = (
+    "SELECT 'agency_counts' AS output, (SELECT COUNT(*) FROM ("
+    + AGENCY_COUNTS_SQL
+    + ")) AS row_count UNION ALL SELECT 'headline_tokens', (SELECT COUNT(*) FROM ("
+    + HEADLINE_TOKENS_SQL
+    + "))"
+)
+
+# Columns of the four registered news tables as the catalog describes them.
+REGISTERED_COLUMNS_SQL = r"""
+SELECT table_name || '_parquet' AS table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint'
+                      WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('news_archive', 'feed_articles', 'api_responses', 'news_sources')
+"""
+
 AGENCY_ROLLUP_SQL = (
     r"""
 WITH snap AS (SELECT * FROM feed_articles WHERE fetched_at = (SELECT max(fetched_at) FROM feed_articles)),

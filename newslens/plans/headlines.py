@@ -29,7 +29,7 @@ _WS_CLASS = r"[ \t\n\x0B\f\r]"
 _STOP_LIST = "[" + ", ".join(_sql_text(word) for word in ENGLISH_STOP_WORDS) + "]"
 
 
-def _tokens_cte(titles: str) -> str:
+def headline_tokens_cte(titles: str) -> str:
     """DuckDB steps from (source_name, title, k) rows of ``titles`` to cleaned tokens.
 
     Gives ``tokens(source_name, k, pos, tok)``: every piece after stripping,
@@ -64,25 +64,25 @@ WHERE fetched_at = (SELECT max(fetched_at) FROM feed_articles)
 UNION ALL
 SELECT 'HuffPost', headline, NULL FROM news_archive"""
 
-HEADLINE_TOKENS_SQL = _tokens_cte(_TITLES) + """
+HEADLINE_TOKENS_SQL = headline_tokens_cte(_TITLES) + """
 SELECT source_name, tok AS cleaned_title_tokens FROM tokens
 """
 
-WORD_FREQUENCY_SQL = _tokens_cte(_TITLES) + """
+WORD_FREQUENCY_SQL = headline_tokens_cte(_TITLES) + """
 SELECT tok AS word, COUNT(*) AS word_count FROM tokens WHERE tok <> '' GROUP BY tok
 """
 
-WORD_FREQUENCY_BY_SOURCE_SQL = _tokens_cte(_TITLES) + """
+WORD_FREQUENCY_BY_SOURCE_SQL = headline_tokens_cte(_TITLES) + """
 SELECT source_name, tok AS word, COUNT(*) AS word_count FROM tokens WHERE tok <> '' GROUP BY ALL
 """
 
-TOP_WORDS_SQL = _tokens_cte(_TITLES) + """
+TOP_WORDS_SQL = headline_tokens_cte(_TITLES) + """
 , counts AS (SELECT tok AS word, COUNT(*) AS word_count FROM tokens WHERE tok <> '' GROUP BY tok)
 SELECT CAST(row_number() OVER (ORDER BY word_count DESC, word) AS INTEGER) AS rank, word, word_count
 FROM counts ORDER BY word_count DESC, word LIMIT 20
 """
 
-TOP_WORDS_PER_SOURCE_SQL = _tokens_cte(_TITLES) + """
+TOP_WORDS_PER_SOURCE_SQL = headline_tokens_cte(_TITLES) + """
 , counts AS (SELECT source_name, tok AS word, COUNT(*) AS word_count FROM tokens
              WHERE tok <> '' GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY source_name ORDER BY word_count DESC, word) AS rank
@@ -96,7 +96,7 @@ SELECT NULL AS source_name, headline AS title,
        CAST(year(try_strptime(nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER) AS k
 FROM news_archive"""
 
-WORD_FREQUENCY_BY_YEAR_SQL = _tokens_cte(_YEAR_TITLES) + """
+WORD_FREQUENCY_BY_YEAR_SQL = headline_tokens_cte(_YEAR_TITLES) + """
 SELECT k AS publication_year, tok AS word, COUNT(*) AS word_count FROM tokens
 WHERE tok <> '' AND k IS NOT NULL GROUP BY ALL
 """
@@ -105,7 +105,7 @@ WHERE tok <> '' AND k IS NOT NULL GROUP BY ALL
 _CATEGORY_TITLES = """
 SELECT NULL AS source_name, headline AS title, category AS k FROM news_archive"""
 
-TOP_WORDS_PER_CATEGORY_SQL = _tokens_cte(_CATEGORY_TITLES) + """
+TOP_WORDS_PER_CATEGORY_SQL = headline_tokens_cte(_CATEGORY_TITLES) + """
 , counts AS (SELECT k AS category, tok AS word, COUNT(*) AS word_count FROM tokens
              WHERE tok <> '' GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY word_count DESC, word) AS rank
@@ -113,7 +113,7 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY category ORDER BY word_coun
 SELECT category, CAST(rank AS INTEGER) AS rank, word, word_count FROM ranked WHERE rank <= 10
 """
 
-TFIDF_KEYWORDS_PER_CATEGORY_SQL = _tokens_cte(_CATEGORY_TITLES) + """
+TFIDF_KEYWORDS_PER_CATEGORY_SQL = headline_tokens_cte(_CATEGORY_TITLES) + """
 , tf AS (SELECT k AS category, tok AS word, COUNT(*) AS tf FROM tokens
          WHERE tok <> '' AND k IS NOT NULL GROUP BY ALL),
 df AS (SELECT word, COUNT(*) AS df FROM tf GROUP BY word),
@@ -129,7 +129,7 @@ SELECT category, CAST(rank AS INTEGER) AS rank, word, score FROM ranked WHERE ra
 _NUMBERED_TITLES = """
 SELECT source_name, title, row_number() OVER () AS k FROM (""" + _TITLES + """)"""
 
-HEADLINE_BIGRAMS_SQL = _tokens_cte(_NUMBERED_TITLES) + """
+HEADLINE_BIGRAMS_SQL = headline_tokens_cte(_NUMBERED_TITLES) + """
 , kept AS (SELECT k, pos, tok FROM tokens WHERE tok <> ''),
 ordered AS (SELECT k, tok, lead(tok) OVER (PARTITION BY k ORDER BY pos) AS next_tok FROM kept)
 SELECT tok AS first_word, next_tok AS second_word, COUNT(*) AS pair_count
@@ -239,3 +239,13 @@ def approx_distinct_words_by_source(spark: SparkSession, data_dir: str) -> DataF
     return _non_empty_token_rows(spark, data_dir).groupBy("source_name").agg(
         F.approx_count_distinct("cleaned_title_tokens", rsd=0.01).alias("distinct_words")
     )
+
+
+WORD_PAIR_COOCCURRENCE_SQL = headline_tokens_cte(_NUMBERED_TITLES.replace(_TITLES, """
+SELECT NULL AS source_name, headline AS title, NULL AS k FROM news_archive""")) + """
+, sets AS (SELECT k, list_sort(list_distinct(list(tok))) AS s FROM tokens WHERE tok <> '' GROUP BY k),
+firsts AS (SELECT s, unnest(s) AS a FROM sets)
+SELECT word_a, word_b, COUNT(*) AS headlines FROM (
+  SELECT a AS word_a, unnest(list_filter(s, lambda x: x > a)) AS word_b FROM firsts)
+GROUP BY ALL HAVING COUNT(*) >= 20
+"""

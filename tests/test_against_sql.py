@@ -62,6 +62,11 @@ CASES = [
     (headlines.top_words_per_category, headlines.TOP_WORDS_PER_CATEGORY_SQL),
     (headlines.tfidf_keywords_per_category, headlines.TFIDF_KEYWORDS_PER_CATEGORY_SQL),
     (headlines.headline_bigrams, headlines.HEADLINE_BIGRAMS_SQL),
+    (headlines.word_pair_cooccurrence, headlines.WORD_PAIR_COOCCURRENCE_SQL),
+    (headlines.token_csv_round_trip, headlines.HEADLINE_TOKENS_SQL),
+    (agencies.agency_counts_table, agencies.AGENCY_COUNTS_SQL),
+    (agencies.refresh_outputs, agencies.REFRESH_ROW_COUNTS_SQL),
+    (agencies.register_news_inputs, agencies.REGISTERED_COLUMNS_SQL),
 ]
 
 
