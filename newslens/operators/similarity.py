@@ -4,13 +4,15 @@ Candidate pairs come from prefix filtering, which is exact for a Jaccard
 threshold ``t``: order every token set by (document frequency, token), keep
 the first ``|s| - ceil(t * |s|) + 1`` tokens; any two sets with Jaccard at
 least ``t`` share a token in those prefixes. Prefixes hold each set's rarest
-tokens, so the self-join on prefix tokens stays small; a length filter in the
-join drops pairs whose sizes alone rule the threshold out, and every candidate
-is verified exactly. Links whose token sets are identical are collapsed to one
+tokens, so the self-join on prefix tokens stays small. A token found in very
+many prefixes is joined only together with a second prefix token (see
+:func:`similar_set_pairs`), which keeps the join exact without pairing its
+whole posting list. A length filter in the join drops pairs whose sizes alone
+rule the threshold out, and every candidate is verified exactly. Links whose token sets are identical are collapsed to one
 node first (they are trivially joined), so copies never produce pairs.
 
-Components are found by iterative minimum-label propagation over the verified
-edges, checkpointing each round to cut the lineage.
+Components are found by iterative minimum-label propagation with label
+jumping over the verified edges, checkpointing each round to cut the lineage.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.session import materialize
+from newslens.session import broadcast_if_small, materialize
 
 
 def _ratio(threshold: float) -> tuple[int, int]:
@@ -34,10 +36,19 @@ def prefix_length(size: F.Column, threshold: float) -> F.Column:
     return size - F.floor((size * num + (den - 1)) / den) + 1
 
 
-def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+def similar_set_pairs(sets: DataFrame, threshold: float, hot_postings: int = 5000) -> DataFrame:
     """Pairs (a, b), a < b, of node ids whose token sets have Jaccard >= ``threshold``.
 
     ``sets`` holds (node, tokens) with distinct tokens per node.
+
+    Candidates share a key. A prefix token held by at most ``hot_postings``
+    prefixes is a key on its own. A hotter token would pair every set in its
+    posting list, so it is only used together with a later token of the set's
+    prefix extended by one: two similar sets whose first common token is hot
+    also share their second common token within those extended prefixes (the
+    overlap bound that puts the first common token in both prefixes puts the
+    first two in prefixes one token longer), so joining on the token pair
+    loses no pair while its posting lists stay short.
     """
     exploded = sets.select("node", F.explode("tokens").alias("token"))
     freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
@@ -45,23 +56,47 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     ordered = ranked.groupBy("node").agg(
         F.array_sort(F.collect_list(F.struct("df", "token"))).alias("o")
     )
-    prefixes = ordered.select(
+    size = F.size("o")
+    first = prefix_length(size, threshold)
+    entries = ordered.select(
+        "node",
+        size.alias("n"),
+        first.cast("int").alias("p1"),
+        F.posexplode(F.slice(F.col("o"), 1, F.least(first + 1, size).cast("int"))).alias("i", "e"),
+    ).select(
         "node",
-        F.size("o").alias("n"),
-        F.explode(
-            F.slice(F.col("o"), 1, prefix_length(F.size("o"), threshold).cast("int"))
-        ).alias("p"),
-    ).select("node", "n", F.col("p.token").alias("token"))
+        "n",
+        (F.col("i") + 1).alias("pos"),
+        F.col("e.token").alias("token"),
+        (F.col("i") + 1 <= F.col("p1")).alias("in_prefix"),
+    )
+    postings = entries.where("in_prefix").groupBy("token").agg(F.count(F.lit(1)).alias("c"))
+    hot = broadcast_if_small(
+        postings.where(F.col("c") > hot_postings).select("token", F.lit(True).alias("hot"))
+    )
+    flagged = entries.join(hot, "token", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
+    single = flagged.where(F.col("in_prefix") & ~F.col("hot")).select(
+        "node", "n", F.col("token").alias("k1"), F.lit("").alias("k2")
+    )
+    firsts = flagged.where(F.col("in_prefix") & F.col("hot")).select(
+        "node", "n", F.col("pos").alias("pu"), F.col("token").alias("k1")
+    )
+    seconds = flagged.select("node", F.col("pos").alias("pv"), F.col("token").alias("k2"))
+    paired = firsts.join(seconds, "node").where(F.col("pv") > F.col("pu")).select("node", "n", "k1", "k2")
+    keys = single.unionByName(paired)
     num, den = _ratio(threshold)
-    left = prefixes.alias("l")
-    right = prefixes.alias("r")
+    left = keys.alias("l")
+    right = keys.alias("r")
     # Length filter: Jaccard(a, b) <= min(|a|, |b|) / max(|a|, |b|), so sets
-    # of very different sizes sharing a prefix token are never paired.
+    # of very different sizes sharing a key are never paired.
     sizes_fit = F.least("l.n", "r.n") * den >= F.greatest("l.n", "r.n") * num
     candidates = (
         left.join(
             right,
-            (F.col("l.token") == F.col("r.token")) & (F.col("l.node") < F.col("r.node")) & sizes_fit,
+            (F.col("l.k1") == F.col("r.k1"))
+            & (F.col("l.k2") == F.col("r.k2"))
+            & (F.col("l.node") < F.col("r.node"))
+            & sizes_fit,
         )
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .distinct()
@@ -113,7 +148,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
 
 
 def near_duplicate_groups(
-    link_tokens: DataFrame, threshold: float = 0.8, min_tokens: int = 3
+    link_tokens: DataFrame, threshold: float = 0.8, min_tokens: int = 3, hot_postings: int = 5000
 ) -> DataFrame:
     """(link, group_id, group_size) for links in groups of two or more.
 
@@ -127,7 +162,7 @@ def near_duplicate_groups(
         kept.groupBy("tokens").agg(F.min("link").alias("node"), F.count(F.lit(1)).alias("members"))
     )
     member_of = kept.join(nodes.select("tokens", "node"), "tokens").select("link", "node")
-    edges = similar_set_pairs(nodes.select("node", "tokens"), threshold)
+    edges = similar_set_pairs(nodes.select("node", "tokens"), threshold, hot_postings)
     comps = connected_components(edges, nodes.select("node"))
     labelled = member_of.join(comps, "node")
     sizes = labelled.groupBy("component").agg(

@@ -63,9 +63,7 @@ def _components(nodes, edges):
     return {n: find(n) for n in nodes}
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_near_duplicates_brute_force(spark, scale):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def _near_duplicates_by_brute_force(spark, folder):
     sets = {}
     for link, t in _archive_tokens(spark, folder):
         if link is not None and t is not None:
@@ -79,9 +77,27 @@ def test_near_duplicates_brute_force(spark, scale):
     ]
     comp = _components(links, edges)
     members = Counter(comp.values())
-    want = [(l, min(x for x in links if comp[x] == comp[l]), members[comp[l]]) for l in links if members[comp[l]] >= 2]
+    return [(l, min(x for x in links if comp[x] == comp[l]), members[comp[l]]) for l in links if members[comp[l]] >= 2]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("hot_postings", [0, 2])
+def test_near_duplicates_through_hot_tokens(spark, scale, hot_postings):
+    # With a low bound every (or nearly every) prefix token is hot, so pairs
+    # are found only through the two-token keys; the groups must not change.
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    archive = read_archive(spark, folder).where(F.col("link").isNotNull())
+    tokens = archive.select("link", F.explode(non_empty_tokens("headline")).alias("t"))
+    per_link = tokens.groupBy("link").agg(F.collect_set("t").alias("tokens"))
+    got = near_duplicate_groups(per_link, hot_postings=hot_postings).collect()
+    assert bag(got) == bag(_near_duplicates_by_brute_force(spark, folder))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_near_duplicates_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     got = models.near_duplicate_headlines(spark, folder).collect()
-    assert bag(got) == bag(want)
+    assert bag(got) == bag(_near_duplicates_by_brute_force(spark, folder))
 
 
 def test_near_duplicate_chains(spark):
