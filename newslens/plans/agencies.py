@@ -131,30 +131,40 @@ def agency_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ag.order_agency_counts(ag.count_by_source_year(rows))
 
 
+def _stored_agency_counts(spark: SparkSession) -> DataFrame:
+    """Every stored agency count, in report order."""
+    return spark.sql(f"SELECT * FROM `{DATABASE}`.`{AGENCY_TABLE}`").orderBy(
+        F.desc_nulls_last("publication_year"), F.asc_nulls_last("source_name")
+    )
+
+
+def _yearly_category_counts(spark: SparkSession) -> DataFrame:
+    """Yearly category counts over the registered archive table, in report order."""
+    archive = read_catalog_table(spark, table_name_for(f"{ARCHIVE}.parquet"))
+    return order_category_report(category_counts(archive))
+
+
+# The named queries users run against the catalog.
 SAVED_QUERIES = {
-    # Every stored agency count.
-    "agency_counts": f"SELECT * FROM `{DATABASE}`.`{AGENCY_TABLE}`",
-    # Yearly category counts over the registered archive table.
-    "yearly_category_counts": None,
+    "agency_counts": _stored_agency_counts,
+    "yearly_category_counts": _yearly_category_counts,
 }
 
 
 def run_saved_query(
     spark: SparkSession, name: str, data_dir: str | None = None
 ) -> DataFrame:
-    """Run a named query against the catalog and store its result as CSV."""
+    """Run a named query against the catalog and store its result as CSV.
+
+    With ``data_dir`` the input tables are registered first. The result is a
+    small aggregate: it is checkpointed once, written as one CSV file under
+    ``query_results/<name>`` and returned.
+    """
     if name not in SAVED_QUERIES:
         raise KeyError(f"unknown saved query {name!r}; known: {sorted(SAVED_QUERIES)}")
     if data_dir is not None:
         register_inputs(spark, data_dir, names=DATASETS)
-    if name == "yearly_category_counts":
-        archive = read_catalog_table(spark, table_name_for(f"{ARCHIVE}.parquet"))
-        result = order_category_report(category_counts(archive))
-    else:
-        result = spark.sql(SAVED_QUERIES[name]).orderBy(
-            F.desc_nulls_last("publication_year"), F.asc_nulls_last("source_name")
-        )
-    result = materialize(result)
+    result = materialize(SAVED_QUERIES[name](spark))
     write_csv(result.coalesce(1), output_path(spark, "query_results", name))
     return result
 

@@ -65,6 +65,7 @@ CASES = [
     (headlines.word_pair_cooccurrence, headlines.WORD_PAIR_COOCCURRENCE_SQL),
     (headlines.token_csv_round_trip, headlines.HEADLINE_TOKENS_SQL),
     (agencies.agency_counts_table, agencies.AGENCY_COUNTS_SQL),
+    (agencies.saved_agency_counts, agencies.AGENCY_COUNTS_SQL),
     (agencies.refresh_outputs, agencies.REFRESH_ROW_COUNTS_SQL),
     (agencies.register_news_inputs, agencies.REGISTERED_COLUMNS_SQL),
 ]

@@ -192,3 +192,15 @@ def test_classifier_quality(spark, sf001):
     assert rows and all(r.link.endswith("0") for r in rows)
     hits = sum(r.category == r.predicted_category for r in rows)
     assert hits / len(rows) >= 0.6
+
+
+def test_saved_queries_by_name(spark, sf001):
+    agencies.saved_agency_counts(spark, sf001)
+    counts = agencies.run_saved_query(spark, "agency_counts").collect()
+    assert counts == agencies.agency_report(spark, sf001).collect()
+    yearly = agencies.run_saved_query(spark, "yearly_category_counts", sf001).collect()
+    from newslens.plans import categories
+
+    assert yearly == categories.category_report(spark, sf001).collect()
+    with pytest.raises(KeyError):
+        agencies.run_saved_query(spark, "no_such_query")
