@@ -558,3 +558,40 @@ def publisher_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("hi") - F.col("lo") + 1).cast("bigint").alias("missed_fetch_days"),
         "open",
     )
+
+
+ARTICLE_FETCH_LIFETIME_SQL = (
+    r"""
+SELECT source_id, COUNT(*) AS articles, avg(fetch_count) AS mean_fetches,
+       max(fetch_count) AS max_fetches,
+       COUNT(*) FILTER (WHERE fetch_count = 1) / COUNT(*) AS fetched_once_share,
+       avg((epoch_us(last_fetched_at) - epoch_us(first_fetched_at)) / 86400000000.0) AS mean_span_days
+FROM ("""
+    + LATEST_FEED_ARTICLES_SQL
+    + """)
+GROUP BY source_id
+"""
+)
+
+
+def article_fetch_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each publisher's articles stay in the daily feed.
+
+    Per publisher (the source_id of each url's latest version, null a group):
+    articles, mean and greatest number of fetches that returned an article,
+    the share returned by one fetch only, and the mean days from its first to
+    its last fetch. Long lifetimes mean a daily fetch misses little; short
+    ones ask for more frequent fetches. One map-side combined aggregate per
+    url, then one per publisher.
+    """
+    articles = latest_articles(read_feed(spark, data_dir))
+    span_days = (
+        F.unix_micros("last_fetched_at") - F.unix_micros("first_fetched_at")
+    ) / F.lit(86_400 * 1_000_000.0)
+    return articles.groupBy("source_id").agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.avg("fetch_count").alias("mean_fetches"),
+        F.max("fetch_count").alias("max_fetches"),
+        (F.count_if(F.col("fetch_count") == 1) / F.count(F.lit(1))).alias("fetched_once_share"),
+        F.avg(span_days).alias("mean_span_days"),
+    )
