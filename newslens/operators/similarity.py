@@ -4,10 +4,10 @@ Candidate pairs come from prefix filtering, which is exact for a Jaccard
 threshold ``t``: order every token set by (document frequency, token), keep
 the first ``|s| - ceil(t * |s|) + 1`` tokens; any two sets with Jaccard at
 least ``t`` share a token in those prefixes. Prefixes hold each set's rarest
-tokens, so the self-join on prefix tokens stays small. A token found in very
-many prefixes is joined only together with a second prefix token (see
-:func:`similar_set_pairs`), which keeps the join exact without pairing its
-whole posting list. A length filter in the join drops pairs whose sizes alone
+tokens, so the self-join on prefix tokens stays small. A token (or token
+pair) found in very many prefixes is joined only together with a further
+prefix token (see :func:`similar_set_pairs`), which keeps the join exact
+without pairing its whole posting list. A length filter in the join drops pairs whose sizes alone
 rule the threshold out, and every candidate is verified exactly. Links whose token sets are identical are collapsed to one
 node first (they are trivially joined), so copies never produce pairs.
 
@@ -36,19 +36,23 @@ def prefix_length(size: F.Column, threshold: float) -> F.Column:
     return size - F.floor((size * num + (den - 1)) / den) + 1
 
 
-def similar_set_pairs(sets: DataFrame, threshold: float, hot_postings: int = 5000) -> DataFrame:
+def similar_set_pairs(
+    sets: DataFrame, threshold: float, hot_postings: int = 5000, max_key_tokens: int = 3
+) -> DataFrame:
     """Pairs (a, b), a < b, of node ids whose token sets have Jaccard >= ``threshold``.
 
-    ``sets`` holds (node, tokens) with distinct tokens per node.
-
-    Candidates share a key. A prefix token held by at most ``hot_postings``
-    prefixes is a key on its own. A hotter token would pair every set in its
-    posting list, so it is only used together with a later token of the set's
-    prefix extended by one: two similar sets whose first common token is hot
-    also share their second common token within those extended prefixes (the
-    overlap bound that puts the first common token in both prefixes puts the
-    first two in prefixes one token longer), so joining on the token pair
-    loses no pair while its posting lists stay short.
+    ``sets`` holds (node, tokens) with distinct tokens per node. The result is
+    exact when any two similar sets share at least ``max_key_tokens`` tokens;
+    :func:`near_duplicate_groups` derives that bound from its smallest set size.
+
+    Candidates share a key: a short list of tokens taken in the global order.
+    A prefix token held by at most ``hot_postings`` prefixes is a key on its
+    own. A hotter key would pair every set in its posting list, so it is
+    extended by one later token of the set's prefix made one token longer,
+    and so on up to ``max_key_tokens`` tokens. This stays exact: if two sets
+    share at least k tokens, their first k common tokens all lie in both
+    prefixes extended by k - 1 tokens, so two similar sets always meet on the
+    key made of their first common tokens, however hot its shorter forms are.
     """
     exploded = sets.select("node", F.explode("tokens").alias("token"))
     freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
@@ -57,33 +61,45 @@ def similar_set_pairs(sets: DataFrame, threshold: float, hot_postings: int = 500
         F.array_sort(F.collect_list(F.struct("df", "token"))).alias("o")
     )
     size = F.size("o")
-    first = prefix_length(size, threshold)
     entries = ordered.select(
         "node",
         size.alias("n"),
-        first.cast("int").alias("p1"),
-        F.posexplode(F.slice(F.col("o"), 1, F.least(first + 1, size).cast("int"))).alias("i", "e"),
-    ).select(
-        "node",
-        "n",
-        (F.col("i") + 1).alias("pos"),
-        F.col("e.token").alias("token"),
-        (F.col("i") + 1 <= F.col("p1")).alias("in_prefix"),
-    )
-    postings = entries.where("in_prefix").groupBy("token").agg(F.count(F.lit(1)).alias("c"))
-    hot = broadcast_if_small(
-        postings.where(F.col("c") > hot_postings).select("token", F.lit(True).alias("hot"))
+        prefix_length(size, threshold).cast("int").alias("p1"),
+        F.posexplode(
+            F.slice(F.col("o"), 1, F.least(prefix_length(size, threshold) + max_key_tokens - 1, size).cast("int"))
+        ).alias("i", "e"),
+    ).select("node", "n", "p1", (F.col("i") + 1).alias("pos"), F.col("e.token").alias("token"))
+
+    level = entries.where(F.col("pos") <= F.col("p1")).select(
+        "node", "n", "p1", F.array("token").alias("key"), F.col("pos").alias("last")
     )
-    flagged = entries.join(hot, "token", "left").withColumn("hot", F.coalesce("hot", F.lit(False)))
-    single = flagged.where(F.col("in_prefix") & ~F.col("hot")).select(
-        "node", "n", F.col("token").alias("k1"), F.lit("").alias("k2")
-    )
-    firsts = flagged.where(F.col("in_prefix") & F.col("hot")).select(
-        "node", "n", F.col("pos").alias("pu"), F.col("token").alias("k1")
-    )
-    seconds = flagged.select("node", F.col("pos").alias("pv"), F.col("token").alias("k2"))
-    paired = firsts.join(seconds, "node").where(F.col("pv") > F.col("pu")).select("node", "n", "k1", "k2")
-    keys = single.unionByName(paired)
+    final = []
+    for extra in range(max_key_tokens):
+        if extra == max_key_tokens - 1:
+            final.append(level)
+            break
+        postings = level.groupBy("key").agg(F.count(F.lit(1)).alias("c"))
+        hot = broadcast_if_small(
+            postings.where(F.col("c") > hot_postings).select("key", F.lit(True).alias("hot"))
+        )
+        tagged = level.join(hot, "key", "left")
+        final.append(tagged.where(F.col("hot").isNull()).drop("hot"))
+        later = entries.select("node", F.col("pos").alias("next_pos"), F.col("token").alias("next"))
+        level = (
+            tagged.where(F.col("hot"))
+            .join(later, "node")
+            .where(
+                (F.col("next_pos") > F.col("last"))
+                & (F.col("next_pos") <= F.least(F.col("p1") + extra + 1, F.col("n")))
+            )
+            .select(
+                "node", "n", "p1", F.concat("key", F.array("next")).alias("key"), F.col("next_pos").alias("last")
+            )
+        )
+    keys = final[0].select("node", "n", "key")
+    for more in final[1:]:
+        keys = keys.unionByName(more.select("node", "n", "key"))
+
     num, den = _ratio(threshold)
     left = keys.alias("l")
     right = keys.alias("r")
@@ -93,10 +109,7 @@ def similar_set_pairs(sets: DataFrame, threshold: float, hot_postings: int = 500
     candidates = (
         left.join(
             right,
-            (F.col("l.k1") == F.col("r.k1"))
-            & (F.col("l.k2") == F.col("r.k2"))
-            & (F.col("l.node") < F.col("r.node"))
-            & sizes_fit,
+            (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node")) & sizes_fit,
         )
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .distinct()
@@ -162,7 +175,12 @@ def near_duplicate_groups(
         kept.groupBy("tokens").agg(F.min("link").alias("node"), F.count(F.lit(1)).alias("members"))
     )
     member_of = kept.join(nodes.select("tokens", "node"), "tokens").select("link", "node")
-    edges = similar_set_pairs(nodes.select("node", "tokens"), threshold, hot_postings)
+    # Similar sets of at least min_tokens tokens share at least ceil(t * min_tokens).
+    num, den = _ratio(threshold)
+    overlap = -((-min_tokens * num) // den)
+    edges = similar_set_pairs(
+        nodes.select("node", "tokens"), threshold, hot_postings, max(1, min(3, overlap))
+    )
     comps = connected_components(edges, nodes.select("node"))
     labelled = member_of.join(comps, "node")
     sizes = labelled.groupBy("component").agg(
