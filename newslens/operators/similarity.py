@@ -69,6 +69,8 @@ def similar_set_pairs(
             F.slice(F.col("o"), 1, F.least(prefix_length(size, threshold) + max_key_tokens - 1, size).cast("int"))
         ).alias("i", "e"),
     ).select("node", "n", "p1", (F.col("i") + 1).alias("pos"), F.col("e.token").alias("token"))
+    # Every key level reads the prefix entries again: cut the lineage once.
+    entries = materialize(entries)
 
     level = entries.where(F.col("pos") <= F.col("p1")).select(
         "node", "n", "p1", F.array("token").alias("key"), F.col("pos").alias("last")
@@ -79,10 +81,12 @@ def similar_set_pairs(
             final.append(level)
             break
         postings = level.groupBy("key").agg(F.count(F.lit(1)).alias("c"))
-        hot = broadcast_if_small(
-            postings.where(F.col("c") > hot_postings).select("key", F.lit(True).alias("hot"))
-        )
-        tagged = level.join(hot, "key", "left")
+        hot_keys = materialize(postings.where(F.col("c") > hot_postings).select("key"))
+        if hot_keys.limit(1).count() == 0:
+            final.append(level)
+            break
+        hot = broadcast_if_small(hot_keys.withColumn("hot", F.lit(True)))
+        tagged = materialize(level.join(hot, "key", "left"))
         final.append(tagged.where(F.col("hot").isNull()).drop("hot"))
         later = entries.select("node", F.col("pos").alias("next_pos"), F.col("token").alias("next"))
         level = (
