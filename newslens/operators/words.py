@@ -19,12 +19,18 @@ from newslens.functions.text import (
     strip_characters,
     tokenize,
 )
+from newslens.session import spread_thin_input
 
 
 def titled_rows(archive: DataFrame, snapshot: DataFrame, publisher: str) -> DataFrame:
-    """(source_name, title) over the archive (under ``publisher``) and a feed snapshot."""
-    return snapshot.select("source_name", "title").unionByName(
-        archive.select(F.lit(publisher).alias("source_name"), F.col("headline").alias("title"))
+    """(source_name, title) over the archive (under ``publisher``) and a feed snapshot.
+
+    A thin input is spread over all cores first, so the text work stays parallel.
+    """
+    return spread_thin_input(
+        snapshot.select("source_name", "title").unionByName(
+            archive.select(F.lit(publisher).alias("source_name"), F.col("headline").alias("title"))
+        )
     )
 
 
@@ -72,7 +78,7 @@ def top_n_words_per(freq: DataFrame, group: str, n: int = 10) -> DataFrame:
 def archive_word_rows(archive: DataFrame, *keep: str) -> DataFrame:
     """(``keep`` columns..., word) for every non-empty cleaned archive headline token."""
     words = stop_words()
-    exploded = archive.select(
+    exploded = spread_thin_input(archive.select(*keep, "headline")).select(
         *keep, F.explode(tokenize(strip_characters("headline"))).alias("word")
     )
     return exploded.where((F.col("word") != "") & ~F.col("word").isin(words))
