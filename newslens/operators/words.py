@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import (
     clean_tokens,
+    is_stop_word,
     non_empty_tokens,
-    stop_words,
     strip_characters,
     tokenize,
 )
@@ -41,12 +41,11 @@ def headline_token_rows(titled: DataFrame) -> DataFrame:
     tokens are kept. The stop-word test runs after the explode as a hashed
     ``IN`` set, which keeps it inside whole-stage codegen.
     """
-    words = stop_words()
     exploded = titled.select(
         strip_characters("source_name").alias("source_name"),
         F.explode(tokenize(strip_characters("title"))).alias("cleaned_title_tokens"),
     )
-    return exploded.where(~F.col("cleaned_title_tokens").isin(words))
+    return exploded.where(~is_stop_word("cleaned_title_tokens"))
 
 
 def word_counts(tokens: DataFrame, by: tuple[str, ...] = (), token_col: str = "cleaned_title_tokens") -> DataFrame:
@@ -77,11 +76,10 @@ def top_n_words_per(freq: DataFrame, group: str, n: int = 10) -> DataFrame:
 
 def archive_word_rows(archive: DataFrame, *keep: str) -> DataFrame:
     """(``keep`` columns..., word) for every non-empty cleaned archive headline token."""
-    words = stop_words()
     exploded = spread_thin_input(archive.select(*keep, "headline")).select(
         *keep, F.explode(tokenize(strip_characters("headline"))).alias("word")
     )
-    return exploded.where((F.col("word") != "") & ~F.col("word").isin(words))
+    return exploded.where((F.col("word") != "") & ~is_stop_word("word"))
 
 
 def bigram_counts(titled: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ pushdown as path reads.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newslens.session import output_path
@@ -103,7 +102,3 @@ def declare_agency_table(
 def insert_into(df: DataFrame, qualified_table: str, overwrite: bool = True) -> None:
     """Insert by position through the catalog; overwrite unless append is asked for."""
     df.write.insertInto(qualified_table, overwrite=overwrite)
-
-
-def column_listing_from(df: DataFrame) -> DataFrame:
-    return df.select(F.col("*"))
