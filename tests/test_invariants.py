@@ -76,3 +76,22 @@ def test_thin_inputs_are_spread_and_wide_ones_left_alone(spark):
     wide = spark.range(100).repartition(cores * 2)
     assert spread_thin_input(wide).rdd.getNumPartitions() == cores * 2
     assert sorted(r.id for r in spread_thin_input(thin).collect()) == list(range(100))
+
+
+def test_single_file_is_one_file_in_report_order(spark, sf001):
+    import json
+    from urllib.parse import urlparse
+
+    from newslens.session import output_path
+    from newslens.sinks.files import data_files
+
+    agencies.agency_report(spark, sf001, single_file=True)
+    files = data_files(spark, output_path(spark, "agency_counts_single"), ".json")
+    assert len(files) == 1
+    with open(urlparse(files[0]).path, encoding="utf-8") as handle:
+        rows = [json.loads(line) for line in handle if line.strip()]
+    keys = [(r["publication_year"] is None, -(r["publication_year"] or 0), r["source_name"] or "") for r in rows]
+    assert keys == sorted(keys)
+    assert sum(r["article_count"] for r in rows) == agencies.agency_report(spark, sf001).agg(
+        F.sum("article_count")
+    ).first()[0]
