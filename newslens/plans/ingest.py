@@ -180,6 +180,18 @@ FROM (""" + FLATTEN_RESPONSES_SQL + r""") a
 WHERE a.run_id IN (SELECT run_id FROM chosen)
 """
 
+PUBLISHER_FAILED_REQUESTS_SQL = r"""
+WITH listing AS (""" + SOURCE_LISTING_SQL + r"""),
+failed AS (
+  SELECT run_id, batch_id, coalesce(CAST(status AS VARCHAR), 'transport_error') AS outcome
+  FROM api_responses
+  WHERE endpoint = 'everything' AND (status IS NULL OR status <> 200))
+SELECT l.source_id, f.outcome, COUNT(*) AS requests, COUNT(DISTINCT f.run_id) AS runs
+FROM listing l JOIN failed f ON f.run_id = l.run_id AND f.batch_id = l.pos // 20
+WHERE l.source_id IS NOT NULL
+GROUP BY ALL
+"""
+
 def source_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return ing.source_listing(read_responses(spark, data_dir))
 
@@ -350,3 +362,31 @@ def run_ingest(
     if code in (200, 201):
         publish_snapshot(ing.flatten_articles(responses).select(*FEED_FIELDS), store, version=f"run-{run_id}")
     return status
+
+
+def publisher_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed publisher and outcome, failed article requests of the batches holding it.
+
+    A publisher sits in batch floor(pos / 20) of each run whose listing named
+    it; every article request of that batch that did not get status 200
+    counts against it, by status (or ``transport_error``), with the number of
+    runs affected. Failures are first counted per (run, batch, outcome), so
+    the join on (run, batch) pairs each listed id with a few rows at most.
+    """
+    responses = read_responses(spark, data_dir)
+    listing = ing.source_listing(responses).where(F.col("source_id").isNotNull()).select(
+        "run_id", F.floor(F.col("pos") / ing.BATCH_SIZE).cast("int").alias("batch_id"), "source_id"
+    )
+    failed = responses.where(
+        (F.col("endpoint") == "everything") & ~F.col("status").eqNullSafe(200)
+    ).select(
+        "run_id",
+        "batch_id",
+        F.coalesce(F.col("status").cast("string"), F.lit("transport_error")).alias("outcome"),
+    )
+    per_batch = failed.groupBy("run_id", "batch_id", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        listing.join(per_batch, ["run_id", "batch_id"])
+        .groupBy("source_id", "outcome")
+        .agg(F.sum("n").cast("bigint").alias("requests"), F.count_distinct("run_id").alias("runs"))
+    )
