@@ -4,6 +4,7 @@
 tokens to at most ``k`` counters (count, keep the ``k`` largest, subtract the
 ``(k+1)``-th largest); the per-task summaries are summed per word in one small
 shuffle and reduced once more with the ``(k+1)``-th largest combined count.
+The token total travels in the same summaries, so the tokens are read once.
 Every estimate undercounts by at most ``N / (k + 1)`` for ``N`` tokens, and
 no task or the driver ever holds more than a partition's distinct tokens.
 """
@@ -16,13 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslens.session import materialize
+
 SUMMARY_SCHEMA = T.StructType(
     [T.StructField("word", T.StringType()), T.StructField("c", T.LongType())]
 )
 
 
 def partition_summaries(tokens: DataFrame, column: str, k: int) -> DataFrame:
-    """One Misra-Gries summary of at most ``k`` counters per input partition."""
+    """One Misra-Gries summary of at most ``k`` counters per input partition.
+
+    Each summary also carries one row with a null word whose count is the
+    number of tokens the partition held, so the total comes from the same pass.
+    """
 
     def summarize(batches: Iterator) -> Iterator:
         import pandas as pd
@@ -36,27 +43,39 @@ def partition_summaries(tokens: DataFrame, column: str, k: int) -> DataFrame:
             return kept[kept > 0]
 
         total = None
+        seen = 0
         for pdf in batches:
             part = pdf[column].value_counts()
+            seen += int(part.sum())
             total = part if total is None else total.add(part, fill_value=0)
             if len(total) > 4 * k:
                 total = reduce_to_k(total)
         if total is not None:
             reduced = reduce_to_k(total)
             yield pd.DataFrame({"word": reduced.index.astype(str), "c": reduced.values.astype("int64")})
+        yield pd.DataFrame({"word": [None], "c": [seen]})
 
-    return tokens.select(column).mapInPandas(summarize, SUMMARY_SCHEMA)
+    return tokens.where(F.col(column).isNotNull()).select(column).mapInPandas(summarize, SUMMARY_SCHEMA)
 
 
-def heavy_hitters(tokens: DataFrame, column: str, k: int) -> DataFrame:
-    """Merged summary (word, est): each estimate undercounts by at most N/(k+1)."""
-    merged = partition_summaries(tokens, column, k).groupBy("word").agg(F.sum("c").alias("c"))
+def heavy_hitters(tokens: DataFrame, column: str, k: int) -> tuple[DataFrame, int]:
+    """Merged summary (word, est) and the token count N, from one pass over ``tokens``.
+
+    Each estimate undercounts by at most N/(k+1). The merged summary holds at
+    most k counters per task; it is checkpointed, so the tokens are read once.
+    """
+    merged = materialize(
+        partition_summaries(tokens, column, k).groupBy("word").agg(F.sum("c").alias("c"))
+    )
+    n = merged.where(F.col("word").isNull()).agg(F.sum("c")).first()[0] or 0
+    counters = merged.where(F.col("word").isNotNull())
     # The (k+1)-th largest combined counter (0 when there are at most k words).
-    ranked = merged.orderBy(F.desc("c")).limit(k + 1).agg(
+    ranked = counters.orderBy(F.desc("c")).limit(k + 1).agg(
         F.count(F.lit(1)).alias("m"), F.min("c").alias("low")
     ).first()
     cut = ranked["low"] if ranked["m"] > k else 0
-    return merged.select("word", (F.col("c") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
+    est = counters.select("word", (F.col("c") - F.lit(cut)).alias("est")).where(F.col("est") > 0)
+    return est, int(n)
 
 
 def frequent_words(
@@ -69,8 +88,7 @@ def frequent_words(
     ``(support - error / 2) * N``, which no word below half the support can do.
     """
     k = int(round(2.0 / error))
-    n = tokens.count()
-    est = heavy_hitters(tokens, column, k)
+    est, n = heavy_hitters(tokens, column, k)
     return est.where(F.col("est") >= F.lit(n * (support - error / 2.0))).select(
         "word", F.col("est").cast("bigint").alias("est_count")
     )
