@@ -232,6 +232,16 @@ def identify(docs: DataFrame, models: CharacterModels) -> DataFrame:
     return source.mapInArrow(run, "doc_id long, lang_pred string, score double, rejected boolean")
 
 
+def accepted(docs: DataFrame, models: CharacterModels) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text the models don't reject."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not models.judge(text.as_py())[2] for text in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out_third(doc_id: str = "doc_id") -> F.Column:
     """True for the documents no language model learns from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))

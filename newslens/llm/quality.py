@@ -11,7 +11,7 @@ length of its text only (times its logarithm for sorting).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,8 +62,8 @@ def repeated_window_words(words: Column, size: int = WINDOW_WORDS) -> Column:
     return let(let(let(words, windows_of), starts_of), covered)
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """(doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words).
+def text_statistics(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, lang, source, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words) and ``keep``.
 
     Words are separated by ASCII white space. A null text has none. A duplicate
     line holds a word and equals an earlier line of its text.
@@ -80,9 +80,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             lambda ws: F.struct(F.size(ws).cast("long").alias("n_words"), repeated_window_words(ws).alias("repeats")),
         ).alias("words"),
     )
-    return docs.select(F.col("doc_id").cast("long"), F.col("lang"), F.col("source"), counts.alias("c")).select(
+    return docs.select(F.col("doc_id").cast("long"), F.col("lang"), F.col("source"), counts.alias("c"), *keep).select(
         "doc_id", "lang", "source", "c.words.n_words", "c.word_chars", "c.n_symbols", "c.n_dup_lines",
-        F.col("c.words.repeats").alias("n_repeat_words"),
+        F.col("c.words.repeats").alias("n_repeat_words"), *keep,
     )
 
 
@@ -154,8 +154,10 @@ def usual_documents(rows: DataFrame, rounds: int = 3) -> DataFrame:
     return estimates
 
 
-def judge(docs: DataFrame, cutoff: float = 38.0, least_documents: int = 50) -> DataFrame:
-    """The statistics of every row of ``docs`` with base_failed, distance and kept.
+def judge(
+    docs: DataFrame, cutoff: float = 38.0, least_documents: int = 50, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The statistics of every row of ``docs`` with base_failed, distance, kept and the columns ``keep``.
 
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     windows. The others are kept unless their squared distance from the usual
@@ -164,7 +166,7 @@ def judge(docs: DataFrame, cutoff: float = 38.0, least_documents: int = 50) -> D
     fewer than ``least_documents`` judged documents have no estimate and keep
     theirs (distance null). Null languages and sources are values of their own.
     """
-    stats = materialize(text_statistics(docs))
+    stats = materialize(text_statistics(docs, keep))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = features(stats.withColumn("base_failed", failed)).withColumn("group", F.to_json(F.struct("lang", "source")))
     judged = rows.where(~F.col("base_failed"))

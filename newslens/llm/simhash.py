@@ -19,7 +19,7 @@ No link is missed and no pair of a group is ever written out:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -66,8 +66,8 @@ def text_fingerprint(text: bytes | None, shingle_words: int) -> np.ndarray:
     return bits.sum(axis=0, dtype=np.int64) * 2 > len(hashes)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """(doc_id, fingerprint bigint) for every row of ``docs``.
+def fingerprints(docs: DataFrame, shingle_words: int = 3, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, fingerprint bigint) and the columns ``keep`` for every row of ``docs``.
 
     Only A-Z are lower-cased; words are separated by ASCII white space. A text
     with fewer words than a shingle is one shingle; a null text or one without
@@ -79,11 +79,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             bits = [text_fingerprint(t.as_py(), shingle_words) for t in batch["text"]]
             packed = np.packbits(np.array(bits, dtype=bool).reshape(-1, BITS), axis=1, bitorder="little")
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(packed.reshape(-1).view("<i8"))], ["doc_id", "fingerprint"]
+                [batch["doc_id"], pa.array(packed.reshape(-1).view("<i8")), *(batch[c] for c in keep)],
+                ["doc_id", "fingerprint", *keep],
             )
 
-    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return source.mapInArrow(run, "doc_id long, fingerprint long")
+    source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"), *keep)
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return source.mapInArrow(run, f"doc_id long, fingerprint long{kept}")
 
 
 def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -129,14 +131,16 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return met.select(F.explode("members").alias("a"), "b").where("a <> b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """(doc_id, fingerprint bigint, component_id) for every row of ``docs``.
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, keep: Sequence[str] = ()
+) -> DataFrame:
+    """(doc_id, fingerprint bigint, component, component_id) and ``keep`` for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id reachable over links, itself included.
-    Rows without a doc_id get the component of their fingerprint too. Repeated
-    rows stay repeated; an empty table gives an empty result.
+    ``component`` is a fingerprint that names the component even if no row of it
+    has a doc_id. Repeated rows stay repeated; an empty table gives an empty result.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
+    prints = materialize(fingerprints(docs, shingle_words, keep))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
     links = materialize(close_links(distinct, max_distance))
     linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
@@ -145,8 +149,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
         "component", F.coalesce("component", "fingerprint")
     )
     first = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    labels = named.select("fingerprint", "component").join(first, "component").drop("component")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    labels = named.select("fingerprint", "component").join(first, "component")
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component", "component_id", *keep)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
