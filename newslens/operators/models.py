@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank, non_empty_tokens, normalize_label
+from newslens.session import materialize
 
 NUM_FEATURES = 1 << 16
+TOPIC_FEATURES = 1 << 14
 
 
 def labelled_headlines(archive: DataFrame) -> DataFrame:
@@ -48,7 +50,7 @@ def fit_category_model(train: DataFrame, smoothing: float = 0.5) -> PipelineMode
     featurize = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+            IDF(inputCol="tf", outputCol="features"),
             NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
         ]
     )
@@ -62,10 +64,12 @@ def predict_categories(model: PipelineModel, rows: DataFrame, text_col: str) ->
     return model.transform(with_tokens(rows, text_col))
 
 
-def topic_model(docs: DataFrame, k: int = 10, vocab_size: int = 5000, max_iter: int = 20, seed: int = 7):
-    """Fit an online LDA topic model on (tokens) rows; returns (vectorizer, lda) models."""
-    cv = CountVectorizer(inputCol="tokens", outputCol="counts", vocabSize=vocab_size, minDF=3)
-    cv_model = cv.fit(docs)
-    counted = cv_model.transform(docs)
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="counts")
-    return cv_model, lda.fit(counted)
+def topic_model(docs: DataFrame, k: int = 10, max_iter: int = 10, seed: int = 7):
+    """Fit an LDA topic model on (tokens) rows; returns (vectorizer, lda) models.
+
+    Every token is hashed, so each row with a token has a vector, and every row
+    enters every pass of the fit.
+    """
+    hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TOPIC_FEATURES)
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="counts")
+    return hashed, lda.fit(materialize(hashed.transform(docs).select("counts")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -245,13 +246,13 @@ def feed_snapshot_from_responses(
     """Publish the articles of the newest usable run as the feed snapshot and return it.
 
     A run counts when its status is 200 or 201. With no such run the store is
-    left as it was. The snapshot is staged and then switched in one rename.
+    left as it was and the result is empty. The snapshot is staged and then switched in one rename.
     """
     responses = read_responses(spark, data_dir)
     store = store or output_path(spark, "feed_snapshot")
     run_id = ing.latest_usable_run(responses)
     if run_id is None:
-        return read_snapshot(spark, store)
+        return ing.flatten_articles(responses.where(F.lit(False))).select(*FEED_FIELDS)
     articles = ing.flatten_articles(responses.where(F.col("run_id") == run_id))
     publish_snapshot(articles.select(*FEED_FIELDS), store, version=f"run-{run_id}")
     return read_snapshot(spark, store)
@@ -275,7 +276,11 @@ def fetch_article_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_responses(article_requests(responses), responses)
 
 
-def _as_responses(fetched: DataFrame, endpoint: str, run_id: int, max_pages: int) -> DataFrame:
+#: Response ids set aside for the pages of one batch.
+PAGE_IDS = 1_000
+
+
+def _as_responses(fetched: DataFrame, endpoint: str, run_id: int) -> DataFrame:
     """Fetched rows in the recorded-response shape with deterministic response ids."""
     base = F.lit(run_id).cast("bigint") * 1_000_000
     if endpoint == "sources":
@@ -290,7 +295,7 @@ def _as_responses(fetched: DataFrame, endpoint: str, run_id: int, max_pages: int
             "body",
             "error",
         )
-    rid = base + 1 + F.col("batch_id").cast("bigint") * max_pages + (F.col("page") - 1)
+    rid = base + 1 + F.col("batch_id").cast("bigint") * PAGE_IDS + (F.col("page") - 1)
     return fetched.select(
         rid.alias("response_id"),
         F.col("run_id").cast("bigint"),
@@ -322,8 +327,8 @@ def run_ingest(
     record, never the network, so rerunning a recorded run repeats no request.
     Page one is fetched for every batch of twenty ids; with ``max_pages`` above
     one, the further pages that page one's total asks for follow. A run whose
-    status is 200 or 201 replaces the feed snapshot (staged, then switched); a
-    500 run leaves it as it was. Returns the run's status row.
+    status is 200 or 201 replaces the feed snapshot (staged, then switched),
+    unless a newer such run is recorded; a 500 run leaves it as it was. Returns the run's status row.
     """
     from newslens.sources.newsapi import fetch_listing, fetch_pages
     from newslens.sources.schemas import RESPONSE_SCHEMA
@@ -331,12 +336,17 @@ def run_ingest(
     record_dir = record_dir or output_path(spark, "api_responses")
     store = store or output_path(spark, "feed_snapshot")
 
-    def recorded() -> DataFrame:
+    def all_recorded() -> DataFrame:
         try:
             rows = spark.read.schema(RESPONSE_SCHEMA).parquet(record_dir)
-        except Exception:  # nothing recorded yet
-            return spark.createDataFrame([], RESPONSE_SCHEMA)
-        return rows.where(F.col("run_id") == run_id)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], RESPONSE_SCHEMA)  # nothing recorded yet
+        return rows
+
+    def recorded() -> DataFrame:
+        return all_recorded().where(F.col("run_id") == run_id)
 
     def append(responses: DataFrame) -> None:
         responses.write.mode("append").parquet(record_dir)
@@ -347,10 +357,10 @@ def run_ingest(
         done = recorded().where(F.col("endpoint") == "everything").select("batch_id", "page")
         todo = materialize(requests.join(done, ["batch_id", "page"], "left_anti"))
         if todo.limit(1).count() > 0:
-            append(_as_responses(fetch_pages(todo, article_transport, concurrency), "everything", run_id, max_pages))
+            append(_as_responses(fetch_pages(todo, article_transport, concurrency), "everything", run_id))
 
     if recorded().where(F.col("endpoint") == "sources").limit(1).count() == 0:
-        append(_as_responses(fetch_listing(spark, run_id, listing_transport, country), "sources", run_id, max_pages))
+        append(_as_responses(fetch_listing(spark, run_id, listing_transport, country), "sources", run_id))
     batches = ing.source_batches(ing.source_listing(recorded()))
     fetch_missing(batches.select("run_id", "batch_id", "sources", F.lit(1).alias("page")))
     if max_pages > 1:
@@ -359,7 +369,7 @@ def run_ingest(
     responses = recorded()
     status = materialize(ing.ingest_status(responses))
     code = status.first()["status_code"]
-    if code in (200, 201):
+    if code in (200, 201) and ing.latest_usable_run(all_recorded()) == run_id:
         publish_snapshot(ing.flatten_articles(responses).select(*FEED_FIELDS), store, version=f"run-{run_id}")
     return status
 

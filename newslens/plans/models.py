@@ -76,8 +76,8 @@ def headline_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     docs = archive.unionByName(feed).withColumn("tokens", non_empty_tokens("title")).where(
         F.size("tokens") > 0
     )
-    cv_model, lda_model = m.topic_model(docs, k=k)
-    mixed = lda_model.transform(cv_model.transform(docs))
+    hashed, lda_model = m.topic_model(docs, k=k)
+    mixed = lda_model.transform(hashed.transform(docs))
     weights = vector_to_array("topicDistribution")
     return mixed.select(
         "origin",
@@ -107,9 +107,9 @@ def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10
     docs = archive.unionByName(feed).withColumn("tokens", non_empty_tokens("title")).where(
         F.size("tokens") > 0
     )
-    cv_model, lda_model = m.topic_model(docs, k=k)
+    hashed, lda_model = m.topic_model(docs, k=k)
     weights = vector_to_array("topicDistribution")
-    mixed = lda_model.transform(cv_model.transform(docs)).select(
+    mixed = lda_model.transform(hashed.transform(docs)).select(
         "source_name", F.posexplode(weights).alias("topic", "weight")
     )
     return mixed.groupBy("source_name", (F.col("topic") + 1).alias("topic")).agg(

@@ -30,11 +30,12 @@ def _is_json_object(text: F.Column) -> F.Column:
     first of two: both lengths only come out right if the object ends where
     the text does.
     """
-    return (
+    exact = (
         F.json_object_keys(text).isNotNull()
         & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
         & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
     )
+    return F.coalesce(exact, F.lit(False))  # the lengths are null for broken arrays
 
 
 def read_archive_json(

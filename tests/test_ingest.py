@@ -199,6 +199,24 @@ def test_failed_listing_keeps_snapshot(spark, tmp_path):
     assert [r.url for r in read_snapshot(spark, store).collect()] == ["u"]
 
 
+def test_old_run_never_replaces_a_newer_snapshot(spark, tmp_path):
+    from newslens.plans.ingest import run_ingest
+    from newslens.sinks.snapshot import read_snapshot
+
+    # Made-up API answers for the test: each run delivers its own article.
+    def listing(country):
+        return 200, json.dumps({"status": "ok", "sources": [{"id": "a"}]}), None
+
+    def article(url):
+        body = {"status": "ok", "totalResults": 1, "articles": [{"source": {"id": "a"}, "title": "t", "url": url}]}
+        return lambda sources, page: (200, json.dumps(body), None)
+
+    record, store = str(tmp_path / "record"), str(tmp_path / "snapshot")
+    for run, url in ((7, "old"), (8, "new"), (7, "old")):
+        run_ingest(spark, run, listing, article(url), record, store)
+    assert [r.url for r in read_snapshot(spark, store).collect()] == ["new"]
+
+
 def _batches(r: pd.DataFrame):
     out = {}
     for run, g in r[r.endpoint == "sources"].groupby("run_id"):
@@ -235,3 +253,27 @@ def test_batches_failures_and_directory_changes(spark, scale):
         p, c = {x for x in prev if x is not None}, {x for x in cur if x is not None}
         changes += [(run, x, "added") for x in c - p] + [(run, x, "removed") for x in p - c]
     assert bag(ingest.source_directory_changes(spark, folder).collect()) == bag(changes)
+
+
+def test_every_archive_line_is_a_row_or_quarantined(spark, tmp_path):
+    from newslens.sources.json_files import read_archive_json
+
+    # Made-up lines: two records, and junk that starts like one.
+    good = ['{"link":"a"}', '{"link":"b","headline":"x"}']
+    junk = ["{}{}", '{"link":"a"} tail', '{"link":"a"}}', "not json", "[1]"]
+    (tmp_path / "archive.json").write_text("\n".join(good + junk))
+    rows = read_archive_json(spark, str(tmp_path / "archive.json"), str(tmp_path / "bad")).collect()
+    assert sorted(r["link"] for r in rows) == ["a", "b"]
+    assert sorted(r["line"] for r in spark.read.json(str(tmp_path / "bad")).collect()) == sorted(junk)
+
+
+def test_snapshot_is_empty_without_a_usable_run(spark, sf001, tmp_path):
+    store = str(tmp_path / "store")
+    good = ingest.feed_snapshot_from_responses(spark, sf001, store)
+    assert good.count() > 0
+    failed = spark.read.parquet(f"{sf001}/api_responses.parquet").where("endpoint = 'sources'").selectExpr(
+        "response_id", "run_id", "requested_at", "endpoint", "batch_id", "page", "500 status", "body", "error"
+    )
+    failed.write.parquet(str(tmp_path / "in" / "api_responses.parquet"))
+    after = ingest.feed_snapshot_from_responses(spark, str(tmp_path / "in"), store)
+    assert after.count() == 0 and after.columns == good.columns
