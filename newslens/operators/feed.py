@@ -53,28 +53,23 @@ def current_snapshot(feed: DataFrame) -> DataFrame:
 def latest_articles(feed: DataFrame) -> DataFrame:
     """One row per url: its newest version plus first/last fetch and fetch count.
 
-    Aggregation is a single hash aggregate on ``url`` with map-side combine,
-    using ``max_by`` over a struct so the choice of version is deterministic:
-    greatest ``fetched_at``, then the greatest version fields (null lowest).
-    A url held by many rows is pre-aggregated on every map task before the shuffle.
+    One aggregate and one shuffle on ``url``: the greatest struct of fetch time
+    and version fields is the newest version (null lowest), and it is combined on
+    every map task first. The set of fetch times a url carries is bounded by the
+    number of fetch runs.
     """
     rows = feed.where(F.col("url").isNotNull())
-    version = F.struct(
-        F.col("fetched_at"), *[F.col(c) for c in VERSION_ORDER]
-    )
-    payload = F.struct(*[F.col(c) for c in ARTICLE_FIELDS if c != "url"])
     agg = rows.groupBy("url").agg(
-        F.max_by(payload, version).alias("v"),
+        F.max(F.struct("fetched_at", *VERSION_ORDER)).alias("v"),
         F.min("fetched_at").alias("first_fetched_at"),
-        F.max("fetched_at").alias("last_fetched_at"),
-        F.count_distinct("fetched_at").alias("fetch_count"),
+        F.collect_set("fetched_at").alias("fetches"),
     )
     return agg.select(
         "url",
         *[F.col("v")[c].alias(c) for c in ARTICLE_FIELDS if c != "url"],
         "first_fetched_at",
-        "last_fetched_at",
-        "fetch_count",
+        F.col("v.fetched_at").alias("last_fetched_at"),
+        F.size("fetches").cast("bigint").alias("fetch_count"),
     )
 
 

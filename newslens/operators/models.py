@@ -12,7 +12,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank, non_empty_tokens, normalize_label
@@ -64,12 +65,45 @@ def predict_categories(model: PipelineModel, rows: DataFrame, text_col: str) ->
     return model.transform(with_tokens(rows, text_col))
 
 
-def topic_model(docs: DataFrame, k: int = 10, max_iter: int = 10, seed: int = 7):
-    """Fit an LDA topic model on (tokens) rows; returns (vectorizer, lda) models.
+def with_topics(docs: DataFrame, k: int = 10, max_iter: int = 10, seed: int = 7) -> DataFrame:
+    """Fits an LDA topic model on the ``tokens`` of ``docs`` and adds each row's ``topic_weights``.
 
     Every token is hashed, so each row with a token has a vector, and every row
-    enters every pass of the fit.
+    enters every pass of the fit. The hashed rows are checkpointed: the fit and the
+    scoring read them without repeating the text work.
     """
     hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TOPIC_FEATURES)
+    rows = materialize(hashed.transform(docs))
     lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="counts")
-    return hashed, lda.fit(materialize(hashed.transform(docs).select("counts")))
+    mixed = lda.fit(rows).transform(rows)
+    return mixed.withColumn("topic_weights", vector_to_array("topicDistribution")).drop("counts", "topicDistribution")
+
+
+def leading_topic_words(mixed: DataFrame, k: int, n: int = 10) -> DataFrame:
+    """(topic, rank, word, weight, lift): the ``n`` words that say most about each topic.
+
+    A word's weight in a topic is the sum of its headlines' shares of that topic, over
+    all occurrences; lift compares its share of the topic with its share of all words.
+    Words rank by weight times the logarithm of lift, so common words don't lead everywhere.
+    """
+    shares = [F.sum(F.col("topic_weights")[i]).alias(f"w{i}") for i in range(k)]
+    words = materialize(mixed.select("topic_weights", F.explode("tokens").alias("word")).groupBy("word").agg(*shares))
+    totals = words.agg(*[F.sum(f"w{i}").alias(f"w{i}") for i in range(k)]).first()
+    if totals[0] is None:
+        totals = [1.0] * k
+    everywhere = sum((F.col(f"w{i}") for i in range(k)), F.lit(0.0)) / sum(totals)
+    entries = [
+        F.struct(
+            F.lit(i + 1).alias("topic"),
+            F.col(f"w{i}").alias("weight"),
+            (F.col(f"w{i}") / totals[i] / everywhere).alias("lift"),
+        )
+        for i in range(k)
+    ]
+    per_topic = words.select("word", F.explode(F.array(*entries)).alias("e")).select("word", "e.*")
+    order = Window.partitionBy("topic").orderBy(F.desc(F.col("weight") * F.log("lift")), "word")
+    return (
+        per_topic.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= n)
+        .select("topic", "rank", "word", "weight", "lift")
+    )

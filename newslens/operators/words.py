@@ -19,18 +19,13 @@ from newslens.functions.text import (
     strip_characters,
     tokenize,
 )
-from newslens.session import spread_thin_input
+from newslens.session import broadcast_if_small
 
 
 def titled_rows(archive: DataFrame, snapshot: DataFrame, publisher: str) -> DataFrame:
-    """(source_name, title) over the archive (under ``publisher``) and a feed snapshot.
-
-    A thin input is spread over all cores first, so the text work stays parallel.
-    """
-    return spread_thin_input(
-        snapshot.select("source_name", "title").unionByName(
-            archive.select(F.lit(publisher).alias("source_name"), F.col("headline").alias("title"))
-        )
+    """(source_name, title) over the archive (under ``publisher``) and a feed snapshot."""
+    return snapshot.select("source_name", "title").unionByName(
+        archive.select(F.lit(publisher).alias("source_name"), F.col("headline").alias("title"))
     )
 
 
@@ -76,12 +71,56 @@ def top_n_words_per(freq: DataFrame, group: str, n: int = 10) -> DataFrame:
 
 def archive_word_rows(archive: DataFrame, *keep: str) -> DataFrame:
     """(``keep`` columns..., word) for every non-empty cleaned archive headline token."""
-    exploded = spread_thin_input(archive.select(*keep, "headline")).select(
+    exploded = archive.select(
         *keep, F.explode(tokenize(strip_characters("headline"))).alias("word")
     )
     return exploded.where((F.col("word") != "") & ~is_stop_word("word"))
 
 
+def frequent_words(tokens: DataFrame, column: str, support: float = 0.005, error: float = 0.001) -> DataFrame:
+    """(word, est_count) of every word whose count is at least ``support`` of all tokens.
+
+    One frequent-items sketch per task, merged to a single one: memory is fixed by
+    ``error``, which bounds how far an estimate may be off as a share of all tokens.
+    No word below half the support is reported.
+    """
+    # The sketch keeps three quarters of a power of two of counters and is off by
+    # at most 3.5 / that power; more than 2 / support words can't be reported.
+    tracked = int(10 / error)
+    top = tokens.agg(
+        F.expr(f"approx_top_k(`{column}`, {int(2 / support)}, {tracked})").alias("top"), F.count(column).alias("n")
+    )
+    return (
+        top.select("n", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.col("n") * (support - error / 2))
+        .select(F.col("t.item").alias("word"), F.col("t.count").alias("est_count"))
+    )
+
+
+def sentiment_shares(counts: DataFrame, listed: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """Per group, its word total and the shares of positive and negative words.
+
+    ``counts`` holds (``groups``, word, word_count), ``listed`` a (word, polarity)
+    list. Listed words are cleaned like headline words; a word listed under both
+    polarities counts as both. The list joins the counts, not the single words.
+    """
+    cleaned = F.regexp_replace(F.lower(strip_characters("word")), r"^\s+|\s+$", "")
+    polarities = listed.groupBy(cleaned.alias("word")).agg(
+        F.bool_or(F.col("polarity") == "positive").alias("positive"),
+        F.bool_or(F.col("polarity") == "negative").alias("negative"),
+    )
+    total = F.sum("word_count")
+    return (
+        counts.join(broadcast_if_small(polarities), "word", "left")
+        .groupBy(*groups)
+        .agg(
+            total.alias("words"),
+            (F.sum(F.when(F.col("positive"), F.col("word_count")).otherwise(0)) / total).alias("positive_share"),
+            (F.sum(F.when(F.col("negative"), F.col("word_count")).otherwise(0)) / total).alias("negative_share"),
+        )
+    )
+
+
 def bigram_counts(titled: DataFrame) -> DataFrame:
     """Adjacent pairs of cleaned, non-empty tokens per title, counted over all titles."""
     tokens = titled.select(non_empty_tokens("title").alias("t"))
@@ -177,7 +216,9 @@ __all__ = [
     "bigram_counts",
     "clean_tokens",
     "cooccurring_pairs",
+    "frequent_words",
     "headline_token_rows",
+    "sentiment_shares",
     "tfidf_keywords",
     "titled_rows",
     "top_n_words",

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.dates import month_as_written, year_as_written
 from newslens.functions.text import ENGLISH_STOP_WORDS, STRIPPED_CHARACTERS
 from newslens.operators import words as w
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
-from newslens.operators.feed import current_snapshot
-from newslens.session import output_path
+from newslens.operators.feed import current_snapshot, latest_articles
+from newslens.session import dataset_key, materialize, output_path
 from newslens.sinks.files import write_csv, write_csv_with_manifest, write_single_file
 from newslens.sources.csv_manifest import read_csv_manifest
-from newslens.sources.tables import read_archive, read_feed
+from newslens.sources.tables import SENTIMENT_WORDS, read_archive, read_dataset, read_feed
 
 
 def _sql_text(value: str) -> str:
@@ -136,6 +137,9 @@ SELECT tok AS first_word, next_tok AS second_word, COUNT(*) AS pair_count
 FROM ordered WHERE next_tok IS NOT NULL GROUP BY ALL
 """
 
+TOKEN_SCHEMA = "source_name STRING, cleaned_title_tokens STRING"
+
+
 def titled(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_archive(spark, data_dir)
     snapshot = current_snapshot(read_feed(spark, data_dir))
@@ -150,9 +154,9 @@ def headline_tokens(spark: SparkSession, data_dir: str, single_file: bool = Fals
     """Cleaned headline tokens with their publisher, one row per occurrence.
 
     Writes the rows as CSV (parallel files; one sorted file only on request)
-    and returns them.
+    and returns them. They are checkpointed, so the text work runs once.
     """
-    tokens = token_rows(spark, data_dir)
+    tokens = materialize(token_rows(spark, data_dir))
     write_csv(tokens, output_path(spark, "headline_tokens_csv"))
     if single_file:
         write_single_file(
@@ -181,8 +185,6 @@ def top_words_per_source(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 def word_frequency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    from newslens.functions.dates import year_as_written
-
     archive = read_archive(spark, data_dir).select(
         year_as_written("date").alias("publication_year"), "headline"
     ).where(F.col("publication_year").isNotNull())
@@ -208,6 +210,63 @@ def tfidf_keywords_per_category(spark: SparkSession, data_dir: str, n: int = 10)
     return w.tfidf_keywords(counts, n, categories)
 
 
+FEED_WORDS_BY_MONTH_SQL = headline_tokens_cte(r"""
+SELECT NULL AS source_name, title, try_strptime(
+         nullif(regexp_extract(publishedAt, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d') AS k
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC,
+        title DESC NULLS LAST, content DESC NULLS LAST, description DESC NULLS LAST, author DESC NULLS LAST,
+        source_name DESC NULLS LAST, source_id DESC NULLS LAST, publishedAt DESC NULLS LAST) AS version
+      FROM feed_articles WHERE url IS NOT NULL)
+WHERE version = 1""") + """
+SELECT CAST(year(k) AS INTEGER) AS publication_year, CAST(month(k) AS INTEGER) AS publication_month,
+       tok AS word, COUNT(*) AS word_count
+FROM tokens WHERE tok <> '' AND k IS NOT NULL GROUP BY ALL
+"""
+
+
+def feed_words_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline words per publication month over the whole feed history.
+
+    Each article counts once, with its newest title, however often it was fetched.
+    """
+    articles = latest_articles(read_feed(spark, data_dir)).select(
+        year_as_written("publishedAt").alias("publication_year"),
+        month_as_written("publishedAt").alias("publication_month"),
+        F.col("title").alias("headline"),
+    )
+    months = ("publication_year", "publication_month")
+    dated = articles.where(F.col("publication_year").isNotNull())
+    return w.word_counts(w.archive_word_rows(dated, *months), by=months, token_col="word")
+
+
+HEADLINE_SENTIMENT_BY_CATEGORY_SQL = headline_tokens_cte(r"""
+SELECT NULL AS source_name, headline AS title, {'category': category, 'year': CAST(year(try_strptime(
+         nullif(regexp_extract(date, '^(\d{4}-\d{2}-\d{2})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER)} AS k
+FROM news_archive""") + f"""
+, listed AS (
+  SELECT regexp_replace(lower(translate(word, {_sql_text(STRIPPED_CHARACTERS)}, '')),
+                        '^{_WS_CLASS}+|{_WS_CLASS}+$', '', 'g') AS tok,
+         bool_or(polarity = 'positive') AS positive, bool_or(polarity = 'negative') AS negative
+  FROM sentiment_words GROUP BY 1)
+SELECT k.category AS category, k.year AS publication_year, COUNT(*) AS words,
+       count_if(coalesce(positive, false)) / COUNT(*) AS positive_share,
+       count_if(coalesce(negative, false)) / COUNT(*) AS negative_share
+FROM tokens LEFT JOIN listed USING (tok)
+WHERE tok <> '' AND k.year IS NOT NULL GROUP BY ALL
+"""
+
+
+def headline_sentiment_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of positive and negative words in the headlines of each category and year."""
+    archive = read_archive(spark, data_dir).select(
+        "category", year_as_written("date").alias("publication_year"), "headline"
+    )
+    groups = ("category", "publication_year")
+    dated = archive.where(F.col("publication_year").isNotNull())
+    counts = w.word_counts(w.archive_word_rows(dated, *groups), by=groups, token_col="word")
+    return w.sentiment_shares(counts, read_dataset(spark, data_dir, SENTIMENT_WORDS), groups)
+
+
 def headline_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.bigram_counts(titled(spark, data_dir))
 
@@ -218,9 +277,9 @@ def word_pair_cooccurrence(spark: SparkSession, data_dir: str, min_count: int =
 
 def token_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write headline tokens as CSV with a chart manifest, then read them back through it."""
-    folder = output_path(spark, "chart_tokens_csv")
+    folder = output_path(spark, "chart_tokens_csv", dataset_key(data_dir))
     manifest = write_csv_with_manifest(token_rows(spark, data_dir), folder)
-    return read_csv_manifest(spark, manifest, schema="source_name STRING, cleaned_title_tokens STRING")
+    return read_csv_manifest(spark, manifest, schema=TOKEN_SCHEMA)
 
 
 def _non_empty_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,10 +287,8 @@ def _non_empty_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words above 0.5% of all tokens, found with mergeable Misra-Gries summaries."""
-    from newslens.operators.sketches import frequent_words
-
-    return frequent_words(_non_empty_token_rows(spark, data_dir), "cleaned_title_tokens")
+    """Words making up 0.5% of all tokens or more, with counts from one bounded sketch."""
+    return w.frequent_words(_non_empty_token_rows(spark, data_dir), "cleaned_title_tokens")
 
 
 def approx_distinct_words_by_source(spark: SparkSession, data_dir: str) -> DataFrame:

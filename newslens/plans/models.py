@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import non_empty_tokens
 from newslens.operators import models as m
+from newslens.operators.agencies import ARCHIVE_PUBLISHER
 from newslens.operators.feed import latest_articles
 from newslens.operators.similarity import near_duplicate_groups
-from newslens.session import output_path
+from newslens.session import materialize, output_path
 from newslens.sinks.files import write_text_file
-from newslens.sources.tables import read_archive, read_feed
+from newslens.sources.tables import WIRE, read_archive, read_dataset, read_feed
 
 
 def is_test_link(link: F.Column) -> F.Column:
@@ -65,29 +66,38 @@ def feed_category_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def headline_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Fit an LDA topic model on archive and feed headlines; give each its topic mix."""
+def _headlines_with_topics(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
+    """Archive rows and feed articles that have a headline word, with their topic weights."""
     archive = read_archive(spark, data_dir).select(
-        F.lit("archive").alias("origin"), F.col("link").alias("article"), F.col("headline").alias("title")
+        F.lit("archive").alias("origin"),
+        F.col("link").alias("article"),
+        F.lit(ARCHIVE_PUBLISHER).alias("source_name"),
+        F.col("headline").alias("title"),
     )
     feed = latest_articles(read_feed(spark, data_dir)).select(
-        F.lit("feed").alias("origin"), F.col("url").alias("article"), "title"
-    )
-    docs = archive.unionByName(feed).withColumn("tokens", non_empty_tokens("title")).where(
-        F.size("tokens") > 0
+        F.lit("feed").alias("origin"), F.col("url").alias("article"), "source_name", "title"
     )
-    hashed, lda_model = m.topic_model(docs, k=k)
-    mixed = lda_model.transform(hashed.transform(docs))
-    weights = vector_to_array("topicDistribution")
-    return mixed.select(
+    docs = m.with_tokens(archive.unionByName(feed), "title").where(F.size("tokens") > 0)
+    return m.with_topics(docs, k=k)
+
+
+def headline_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Fit an LDA topic model on archive and feed headlines; give each its topic mix."""
+    weights = F.col("topic_weights")
+    return _headlines_with_topics(spark, data_dir, k).select(
         "origin",
         "article",
         "title",
         F.array_position(weights, F.array_max(weights)).cast("int").alias("top_topic"),
-        weights.alias("topic_weights"),
+        weights,
     )
 
 
+def headline_topic_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The leading words of each topic that :func:`headline_topics` numbers."""
+    return m.leading_topic_words(_headlines_with_topics(spark, data_dir, k), k)
+
+
 def near_duplicate_headlines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Groups of archive links whose headline token sets are near copies (chains joined)."""
     archive = read_archive(spark, data_dir).where(F.col("link").isNotNull())
@@ -96,21 +106,35 @@ def near_duplicate_headlines(spark: SparkSession, data_dir: str, threshold: floa
     return near_duplicate_groups(per_link, threshold)
 
 
-def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Average topic weights of each publisher's headlines (archive under its publisher)."""
-    from newslens.operators.agencies import ARCHIVE_PUBLISHER
+def syndicated_stories(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Feed articles of stories that several publishers carry.
 
-    archive = read_archive(spark, data_dir).select(
-        F.lit(ARCHIVE_PUBLISHER).alias("source_name"), F.col("headline").alias("title")
+    Articles whose headlines are near copies, without the publisher's name at the
+    end, form one story, chains included. Reports can count each ``story_id`` once.
+    """
+    rows = read_feed(spark, data_dir).unionByName(read_dataset(spark, data_dir, WIRE))
+    articles = materialize(latest_articles(rows).select("url", "source_name", "title"))
+    ending = F.concat(F.lit(" - "), "source_name")
+    headline = F.when(
+        F.endswith("title", ending), F.expr("substring(title, 1, length(title) - length(source_name) - 3)")
+    ).otherwise(F.col("title"))
+    tokens = articles.select(F.col("url").alias("link"), F.array_distinct(non_empty_tokens(headline)).alias("tokens"))
+    groups = near_duplicate_groups(tokens, threshold).withColumnRenamed("link", "url")
+    members = materialize(groups.join(articles.select("url", "source_name"), "url"))
+    shared = (
+        members.groupBy("group_id")
+        .agg(F.count_distinct("source_name").alias("publishers"))
+        .where(F.col("publishers") >= 2)
     )
-    feed = latest_articles(read_feed(spark, data_dir)).select("source_name", "title")
-    docs = archive.unionByName(feed).withColumn("tokens", non_empty_tokens("title")).where(
-        F.size("tokens") > 0
+    return members.join(shared, "group_id").select(
+        "url", "source_name", F.col("group_id").alias("story_id"), F.col("group_size").alias("articles"), "publishers"
     )
-    hashed, lda_model = m.topic_model(docs, k=k)
-    weights = vector_to_array("topicDistribution")
-    mixed = lda_model.transform(hashed.transform(docs)).select(
-        "source_name", F.posexplode(weights).alias("topic", "weight")
+
+
+def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Average topic weights of each publisher's headlines (archive under its publisher)."""
+    mixed = _headlines_with_topics(spark, data_dir, k).select(
+        "source_name", F.posexplode("topic_weights").alias("topic", "weight")
     )
     return mixed.groupBy("source_name", (F.col("topic") + 1).alias("topic")).agg(
         F.count(F.lit(1)).alias("articles"), F.avg("weight").alias("mean_weight")

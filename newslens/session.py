@@ -93,17 +93,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Round-robin rows over all cores when ``df`` has fewer partitions than cores.
-
-    A small input stored as one Parquet row group is scanned by one task;
-    CPU-heavy row work after it (headline cleaning) would then run on one
-    core. Large inputs already have more splits than cores and are returned
-    unchanged, so they pay no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

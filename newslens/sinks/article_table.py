@@ -1,12 +1,11 @@
 """The article table: feed snapshots upserted into one row per url.
 
 Rows are laid out by period: the 30-day span holding the article's first
-fetch, which never changes once the article is stored. Each period lives in
-its own immutable Parquet folder, and a small state file maps every period to
-its live folder and records the newest fetch already applied (the watermark).
+fetch. Each period lives in its own immutable Parquet folder, and a small state
+file maps every period to its live folder and lists the fetches already applied.
 
-A merge reads only feed rows newer than the watermark (a literal predicate the
-Parquet scan can use to skip row groups) and aggregates them per url. One scan
+A merge reads only the feed rows of fetches not applied yet (a literal predicate
+the Parquet scan can use to skip row groups) and aggregates them per url. One scan
 of the live table's ``url`` and ``first_fetched_at`` columns finds the period
 each incoming url already lives in; only those periods, plus the periods of
 new urls, are read in full, full-outer joined with the incoming rows and
@@ -14,8 +13,10 @@ written as new folders. Re-fetches are days old, so a daily merge rewrites the
 newest periods, not the whole history. Only after the write commits is the
 state file switched. So:
 
-* applying snapshots one at a time or all at once gives the same table,
-* rerunning an applied snapshot changes nothing (it is at or below the watermark),
+* applying snapshots one at a time, in any order, or all at once gives the same table,
+* a fetch that arrives late is merged by its fetch time: it never replaces a newer
+  version, and an article whose first fetch it turns out to be moves to that period,
+* rerunning an applied snapshot changes nothing,
 * a merge stopped part-way leaves the old state, and the next run resumes from it.
 """
 
@@ -48,10 +49,14 @@ def _hadoop(spark: SparkSession):
     return spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
 
 
-def read_state(spark: SparkSession, store: str) -> dict | None:
+def _exists(spark: SparkSession, folder: str) -> bool:
     jvm, conf = _hadoop(spark)
-    path = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{STATE}")
-    if not path.getFileSystem(conf).exists(path):
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(conf).exists(path)
+
+
+def read_state(spark: SparkSession, store: str) -> dict | None:
+    if not _exists(spark, f"{store.rstrip('/')}/{STATE}"):
         return None
     return json.loads(read_text_file(spark, f"{store.rstrip('/')}/{STATE}"))
 
@@ -86,62 +91,61 @@ def read_article_table(spark: SparkSession, store: str) -> DataFrame:
 
 
 def merge_articles(table: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert per-url aggregates of newer fetches into the table.
+    """Upsert per-url aggregates of further fetches into the table.
 
-    Every incoming fetch is newer than anything in ``table``, so an incoming
-    url's version replaces the stored one and its fetch counts add up.
+    No fetch is in both inputs, so fetch counts add up and the side with the
+    later last fetch holds the newest version.
     """
     t = table.alias("t")
     n = incoming.alias("n")
     merged = t.join(n, F.col("t.url") == F.col("n.url"), "full_outer")
-    has_new = F.col("n.url").isNotNull()
+    newer = F.col("t.url").isNull() | (F.col("n.last_fetched_at") > F.col("t.last_fetched_at"))
+    count = F.coalesce("t.fetch_count", F.lit(0)) + F.coalesce("n.fetch_count", F.lit(0))
     return merged.select(
-        F.coalesce(F.col("n.url"), F.col("t.url")).alias("url"),
-        *[F.when(has_new, F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in _FIELDS],
-        F.coalesce(F.col("t.first_fetched_at"), F.col("n.first_fetched_at")).alias("first_fetched_at"),
-        F.coalesce(F.col("n.last_fetched_at"), F.col("t.last_fetched_at")).alias("last_fetched_at"),
-        (
-            F.coalesce(F.col("t.fetch_count"), F.lit(0)) + F.coalesce(F.col("n.fetch_count"), F.lit(0))
-        ).cast("bigint").alias("fetch_count"),
+        F.coalesce("n.url", "t.url").alias("url"),
+        *[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in _FIELDS],
+        F.least("t.first_fetched_at", "n.first_fetched_at").alias("first_fetched_at"),
+        F.greatest("t.last_fetched_at", "n.last_fetched_at").alias("last_fetched_at"),
+        count.cast("bigint").alias("fetch_count"),
     )
 
 
 def merge_feed_into(feed: DataFrame, store: str, upto_micros: int | None = None) -> DataFrame:
-    """Apply every fetch newer than the stored watermark (up to ``upto_micros``) and return the table."""
+    """Apply every fetch not applied yet (up to ``upto_micros``) and return the table."""
     spark = feed.sparkSession
-    state = read_state(spark, store)
-    watermark = None if state is None else state["watermark"]
-    pending = feed
-    if watermark is not None:
-        pending = pending.where(F.col("fetched_at") > F.timestamp_micros(F.lit(watermark)))
-    if upto_micros is not None:
-        pending = pending.where(F.col("fetched_at") <= F.timestamp_micros(F.lit(upto_micros)))
-    newest = pending.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-    if newest is None:
+    state = read_state(spark, store) or {"periods": {}, "applied": []}
+    # One value per fetch run: bounded by the fetch calendar.
+    fetches = {r[0] for r in feed.select(F.unix_micros("fetched_at")).distinct().collect()}
+    missing = sorted(
+        f for f in fetches.difference(state["applied"]) if f is not None and (upto_micros is None or f <= upto_micros)
+    )
+    if not missing:
         return read_article_table(spark, store)
-    periods: dict[str, str] = {} if state is None else dict(state["periods"])
-    live = _read_folders(spark, sorted(periods.values()))
-    # Where each incoming url is stored now (one narrow scan); new urls go to
-    # the period of their first fetch. Checkpointed: it is read twice below.
-    located = materialize(
-        latest_articles(pending)
-        .join(
-            live.select("url", period_of(F.col("first_fetched_at")).alias("_stored")),
-            "url",
-            "left",
-        )
-        .withColumn("_period", F.coalesce("_stored", period_of(F.col("first_fetched_at"))))
-        .drop("_stored")
+    pending = feed.where(
+        F.col("fetched_at").between(F.timestamp_micros(F.lit(missing[0])), F.timestamp_micros(F.lit(missing[-1])))
+        & F.unix_micros("fetched_at").isin(missing)
     )
+    periods: dict[str, str] = dict(state["periods"])
+    live = _read_folders(spark, sorted(periods.values()))
+    # Where each incoming url is stored now (one narrow scan) and where it belongs
+    # after the merge. Checkpointed: it is read twice below.
+    stored = live.select("url", F.col("first_fetched_at").alias("_stored"))
+    located = materialize(latest_articles(pending).join(stored, "url", "left"))
+    belongs = period_of(F.least("first_fetched_at", "_stored"))
     # One value per 30-day span the update reaches: bounded by the calendar.
-    touched = sorted(r[0] for r in located.select("_period").distinct().collect())
+    spans = located.select(F.explode(F.array(period_of(F.col("_stored")), belongs)).alias("period"))
+    touched = sorted(r[0] for r in spans.where("period IS NOT NULL").distinct().collect())
     old = _read_folders(spark, [periods[str(p)] for p in touched if str(p) in periods])
-    merged = merge_articles(old, located.drop("_period")).withColumn(
+    merged = merge_articles(old, located.drop("_stored")).withColumn(
         "period", period_of(F.col("first_fetched_at"))
     )
-    version = f"{store.rstrip('/')}/version={newest}-{uuid.uuid4().hex[:8]}"
+    version = f"{store.rstrip('/')}/version={missing[-1]}-{uuid.uuid4().hex[:8]}"
     merged.write.mode("overwrite").partitionBy("period").parquet(version)
     for p in touched:
-        periods[str(p)] = f"{version}/period={p}"
-    _switch_state(spark, store, {"periods": periods, "watermark": newest})
+        folder = f"{version}/period={p}"
+        if _exists(spark, folder):
+            periods[str(p)] = folder
+        else:  # all of its articles moved to earlier periods, or none had a url
+            periods.pop(str(p), None)
+    _switch_state(spark, store, {"periods": periods, "applied": sorted({*state["applied"], *missing})})
     return read_article_table(spark, store)

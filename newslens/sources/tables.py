@@ -1,7 +1,8 @@
-"""Readers for the four stored datasets of the news domain.
+"""Readers for the stored datasets of the news domain.
 
 Each dataset is a Parquet file or folder named after it under a data folder:
-``news_archive``, ``feed_articles``, ``api_responses`` and ``news_sources``.
+``news_archive``, ``feed_articles``, ``api_responses`` and ``news_sources``; some jobs
+also read ``wire_articles`` (further feed rows) and ``sentiment_words`` (a word list).
 Reads are lazy; Catalyst prunes columns and pushes filters into the scan.
 """
 
@@ -13,6 +14,8 @@ ARCHIVE = "news_archive"
 FEED = "feed_articles"
 RESPONSES = "api_responses"
 SOURCES = "news_sources"
+WIRE = "wire_articles"
+SENTIMENT_WORDS = "sentiment_words"
 
 DATASETS = (ARCHIVE, FEED, RESPONSES, SOURCES)
 

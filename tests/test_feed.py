@@ -52,6 +52,22 @@ def test_incremental_merge_equals_all_at_once(spark, sf001, tmp_path):
     assert len(versions) >= 2
 
 
+def test_late_fetches_are_merged_by_their_time(spark, sf001, tmp_path):
+    rows = read_feed(spark, sf001)
+    fetches = sorted(r[0] for r in rows.select(F.unix_micros("fetched_at")).distinct().collect())
+    day = F.unix_micros("fetched_at")
+    store = str(tmp_path / "articles")
+    merge_feed_into(rows.where(day.isin(fetches[1::2])), store)  # every other fetch arrives first
+    merge_feed_into(rows.where(day.isin(fetches[::4])), store)
+    late = merge_feed_into(rows, store)
+    assert bag(late.collect()) == bag(latest_articles(rows).collect())
+
+
+def test_latest_articles_take_one_shuffle(spark, sf001):
+    plan = latest_articles(read_feed(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_latest_versions_and_counts(spark, sf001):
     f = _feed(sf001)
     f = f[f.url.notna()]

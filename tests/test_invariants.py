@@ -67,17 +67,6 @@ def test_word_counts_add_up(spark, sf001):
     assert headlines.word_frequency(spark, sf001).agg(F.sum("word_count")).first()[0] == tokens
 
 
-def test_thin_inputs_are_spread_and_wide_ones_left_alone(spark):
-    from newslens.session import spread_thin_input
-
-    cores = spark.sparkContext.defaultParallelism
-    thin = spark.range(100).coalesce(1)
-    assert spread_thin_input(thin).rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread_thin_input(wide).rdd.getNumPartitions() == cores * 2
-    assert sorted(r.id for r in spread_thin_input(thin).collect()) == list(range(100))
-
-
 def test_single_file_is_one_file_in_report_order(spark, sf001):
     import json
     from urllib.parse import urlparse

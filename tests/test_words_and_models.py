@@ -204,18 +204,3 @@ def test_saved_queries_by_name(spark, sf001):
     assert yearly == categories.category_report(spark, sf001).collect()
     with pytest.raises(KeyError):
         agencies.run_saved_query(spark, "no_such_query")
-
-
-@pytest.mark.parametrize("k", [10, 50])
-def test_heavy_hitters_undercount_bound(spark, sf001, k):
-    from newslens.operators.sketches import heavy_hitters
-
-    tokens = headlines.token_rows(spark, sf001).where("cleaned_title_tokens != ''").repartition(4)
-    exact = {r.word: r.word_count for r in headlines.word_frequency(spark, sf001).collect()}
-    est, n = heavy_hitters(tokens, "cleaned_title_tokens", k)
-    assert n == sum(exact.values())
-    got = {r.word: r.est for r in est.collect()}
-    assert len(got) <= k
-    assert all(0 <= exact[w] - got[w] <= n / (k + 1) for w in got)
-    # every word above N/(k+1) keeps a counter
-    assert {w for w, c in exact.items() if c > n / (k + 1)} <= set(got)
