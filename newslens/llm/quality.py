@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.session import materialize
+from newslens.session import broadcast_if_small, materialize
 from newslens.sources.tables import read_dataset
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -101,7 +101,7 @@ def features(stats: DataFrame) -> DataFrame:
 
 def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Adds the squared Mahalanobis distance of each row from its group's estimate, null without one."""
-    joined = rows.join(estimates, "group", "left")
+    joined = rows.join(broadcast_if_small(estimates), "group", "left")
     steps = []
     for i, x in enumerate(FEATURES):
         # Forward substitution: remove what the earlier coordinates explain, then scale.
@@ -143,8 +143,10 @@ def usual_documents(rows: DataFrame, rounds: int = 3) -> DataFrame:
     )
     for _ in range(rounds):
         measured = _distance(rows, estimates)
-        limits = measured.groupBy("group").agg(F.percentile_approx("distance", BULK_SHARE, 1000).alias("limit"))
-        bulk = measured.join(limits, "group").where("distance <= limit")
+        limits = materialize(
+            measured.groupBy("group").agg(F.percentile_approx("distance", BULK_SHARE, 1000).alias("limit"))
+        )
+        bulk = measured.join(broadcast_if_small(limits), "group").where("distance <= limit")
         estimates = _factored(
             bulk.groupBy("group").agg(
                 *[F.avg(x).alias(f"mean_{i}") for i, x in enumerate(FEATURES)],
@@ -178,7 +180,7 @@ def judge(
         .where(F.col("n") >= least_documents)
         .select("group", F.greatest(F.col("middle") / USUAL_DISTANCE, F.lit(1.0)).alias("scale"))
     )
-    measured = _distance(rows, estimates).join(materialize(scale), "group", "left")
+    measured = _distance(rows, estimates).join(broadcast_if_small(materialize(scale)), "group", "left")
     distance = F.col("distance") / F.col("scale")
     kept = ~F.col("base_failed") & F.coalesce(distance <= cutoff, F.lit(True))
     return measured.select(*stats.columns, "base_failed", distance.alias("distance"), kept.alias("kept"))
