@@ -7,16 +7,19 @@ Parquet table. ``refresh_outputs`` is the daily recomputation of every output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newslens.functions.dates import year_as_written
 from newslens.operators import agencies as ag
 from newslens.operators.categories import category_counts, order_category_report
 from newslens.operators.feed import current_snapshot, latest_articles
+from newslens.operators.ingest import flatten_articles, ingest_status
 from newslens.operators.words import headline_token_rows, titled_rows
 from newslens.plans.headlines import HEADLINE_TOKENS_SQL
-from newslens.session import materialize, output_path
+from newslens.plans.ingest import FLATTEN_RESPONSES_SQL, INGEST_STATUS_SQL
+from newslens.session import dataset_key, materialize, output_path
 from newslens.sinks.files import write_csv, write_json, write_single_file
 from newslens.sources.catalog import (
     AGENCY_TABLE,
@@ -27,7 +30,7 @@ from newslens.sources.catalog import (
     register_inputs,
     table_name_for,
 )
-from newslens.sources.tables import ARCHIVE, DATASETS, FEED, read_archive, read_feed
+from newslens.sources.tables import ARCHIVE, DATASETS, FEED, read_archive, read_feed, read_responses
 
 _YEAR = r"CAST(year(try_strptime(nullif(regexp_extract({c}, '^(\d{{4}}-\d{{2}}-\d{{2}})(T| |$)', 1), ''), '%Y-%m-%d')) AS INTEGER)"
 
@@ -77,6 +80,9 @@ FROM u GROUP BY ROLLUP (source_name, publication_year)
 )
 
 
+BACKFILL_SCHEMA = "source_name STRING, publication_year INT, article_count BIGINT, run_id BIGINT"
+
+
 def compute_agency_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_archive(spark, data_dir)
     snapshot = current_snapshot(read_feed(spark, data_dir))
@@ -131,6 +137,59 @@ def agency_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return ag.order_agency_counts(ag.count_by_source_year(rows))
 
 
+AGENCY_REPORT_BACKFILL_SQL = f"""
+WITH status AS ({INGEST_STATUS_SQL}),
+articles AS ({FLATTEN_RESPONSES_SQL}),
+runs AS (SELECT run_id, coalesce(min(requested_at) FILTER (endpoint = 'sources'), min(requested_at)) AS started
+         FROM api_responses GROUP BY run_id),
+held AS (SELECT r.run_id,
+                (SELECT arg_max(e.run_id, (e.started, e.run_id)) FROM runs e JOIN status s USING (run_id)
+                 WHERE s.status_code IN (200, 201) AND (e.started, e.run_id) <= (r.started, r.run_id)) AS snapshot_run
+         FROM runs r),
+dated AS (SELECT h.run_id, a.source_name, a."publishedAt" AS d FROM held h JOIN articles a ON a.run_id = h.snapshot_run
+          UNION ALL SELECT r.run_id, 'HuffPost', n.date FROM runs r, news_archive n)
+SELECT run_id, source_name, {_YEAR.format(c="d")} AS publication_year,
+       COUNT(*) AS article_count
+FROM dated GROUP BY ALL
+"""
+
+
+def agency_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The agency report as it stood after each recorded ingest run.
+
+    Every run is counted over the archive and the snapshot of the newest usable run
+    up to it. Counts go to a history table with one partition per run, so replaying
+    runs replaces their counts.
+    """
+    responses = read_responses(spark, data_dir)
+    listed = F.min(F.when(F.col("endpoint") == "sources", F.col("requested_at")))
+    runs = responses.groupBy("run_id").agg(F.coalesce(listed, F.min("requested_at")).alias("started"))
+    usable = ingest_status(responses).select("run_id", F.col("status_code").isin(200, 201).alias("usable"))
+    # One row per ingest run, so this window stays small.
+    so_far = Window.orderBy("started", "run_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    newest_usable = F.last(F.when(F.col("usable"), F.col("run_id")), ignorenulls=True).over(so_far)
+    held = materialize(runs.join(usable, "run_id").select("run_id", newest_usable.alias("snapshot_run")))
+    run_ids = [r.run_id for r in held.select("run_id").collect()]
+
+    articles = flatten_articles(responses).select(
+        F.col("run_id").alias("snapshot_run"), "source_name", year_as_written("publishedAt").alias("publication_year")
+    )
+    counted = articles.groupBy(*articles.columns).agg(F.count(F.lit(1)).alias("article_count"))
+    snapshots = held.join(counted, "snapshot_run").drop("snapshot_run")
+    archive = ag.count_by_source_year(ag.archive_years(read_archive(spark, data_dir))).withColumn(
+        "run_id", F.explode(F.lit(run_ids).cast("array<bigint>"))
+    )
+    keys = ("run_id", "source_name", "publication_year")
+    report = snapshots.unionByName(archive).groupBy(*keys).agg(F.sum("article_count").alias("article_count"))
+
+    history = output_path(spark, "agency_report_by_run", dataset_key(data_dir))
+    report.repartition("run_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "run_id"
+    ).parquet(history)
+    stored = spark.read.schema(BACKFILL_SCHEMA).parquet(history)
+    return stored.where(F.col("run_id").isin(run_ids)).select(*keys, "article_count")
+
+
 def _stored_agency_counts(spark: SparkSession) -> DataFrame:
     """Every stored agency count, in report order."""
     return spark.sql(f"SELECT * FROM `{DATABASE}`.`{AGENCY_TABLE}`").orderBy(

@@ -21,7 +21,7 @@ os.environ["PYTHONPATH"] = os.pathsep.join(
     p for p in [REPO, os.environ.get("PYTHONPATH", "")] if p
 )
 
-NEWS_TABLES = ("news_archive", "feed_articles", "api_responses", "news_sources")
+NEWS_TABLES = ("news_archive", "feed_articles", "api_responses", "news_sources", "wire_articles", "sentiment_words")
 
 
 def data_dir(scale: str) -> str:

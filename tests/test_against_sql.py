@@ -66,6 +66,9 @@ CASES = [
     (headlines.headline_bigrams, headlines.HEADLINE_BIGRAMS_SQL),
     (headlines.word_pair_cooccurrence, headlines.WORD_PAIR_COOCCURRENCE_SQL),
     (headlines.token_csv_round_trip, headlines.HEADLINE_TOKENS_SQL),
+    (headlines.feed_words_by_month, headlines.FEED_WORDS_BY_MONTH_SQL),
+    (headlines.headline_sentiment_by_category, headlines.HEADLINE_SENTIMENT_BY_CATEGORY_SQL),
+    (agencies.agency_report_backfill, agencies.AGENCY_REPORT_BACKFILL_SQL),
     (agencies.agency_counts_table, agencies.AGENCY_COUNTS_SQL),
     (agencies.saved_agency_counts, agencies.AGENCY_COUNTS_SQL),
     (agencies.refresh_outputs, agencies.REFRESH_ROW_COUNTS_SQL),

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.functions.text import non_empty_tokens
+from newslens.operators.feed import latest_articles
 from newslens.operators.similarity import near_duplicate_groups
 from newslens.operators.words import bigram_counts, cooccurring_pairs
 from newslens.plans import agencies, headlines, models
-from newslens.sources.tables import read_archive
+from newslens.sources.tables import WIRE, read_archive, read_dataset, read_feed
 from tests.conftest import bag
 
 
@@ -68,6 +69,10 @@ def _near_duplicates_by_brute_force(spark, folder):
     for link, t in _archive_tokens(spark, folder):
         if link is not None and t is not None:
             sets.setdefault(link, set()).update(t)
+    return _similar_groups(sets)
+
+
+def _similar_groups(sets):
     sets = {k: v for k, v in sets.items() if len(v) >= 3}
     links = sorted(sets)
     edges = [
@@ -204,3 +209,46 @@ def test_saved_queries_by_name(spark, sf001):
     assert yearly == categories.category_report(spark, sf001).collect()
     with pytest.raises(KeyError):
         agencies.run_saved_query(spark, "no_such_query")
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_syndicated_stories_brute_force(spark, scale):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = read_feed(spark, folder).unionByName(read_dataset(spark, folder, WIRE))
+    articles = {r.url: (r.source_name, r.title) for r in latest_articles(rows).collect()}
+    titles = []
+    for url, (name, title) in articles.items():
+        if name is not None and title is not None and title.endswith(" - " + name):
+            title = title[: -len(name) - 3]
+        titles.append((url, title))
+    words = spark.createDataFrame(titles, "url string, title string").select("url", non_empty_tokens("title")).collect()
+    groups = {}
+    for url, story, size in _similar_groups({url: set(t) for url, t in words if t is not None}):
+        groups.setdefault(story, []).append((url, size))
+    want = []
+    for story, members in groups.items():
+        publishers = len({articles[url][0] for url, _ in members} - {None})
+        if publishers >= 2:
+            want += [(url, articles[url][0], story, size, publishers) for url, size in members]
+    assert want and bag(models.syndicated_stories(spark, folder).collect()) == bag(want)
+
+
+def test_topic_weights_and_words(spark, sf0001):
+    topics = models.headline_topics(spark, sf0001).collect()
+    assert all(abs(sum(r.topic_weights) - 1) < 1e-6 for r in topics)
+    assert all(r.topic_weights[r.top_topic - 1] == max(r.topic_weights) for r in topics)
+    mix = models.headline_topic_mix_by_source(spark, sf0001).collect()
+    per_source = Counter()
+    for r in mix:
+        per_source[r.source_name] += r.mean_weight
+    assert all(abs(total - 1) < 1e-6 for total in per_source.values())
+    assert sum(r.articles for r in mix if r.topic == 1) == len(topics)
+    words = models.headline_topic_words(spark, sf0001).collect()
+    assert sorted((r.topic, r["rank"]) for r in words) == [(t, n) for t in range(1, 11) for n in range(1, 11)]
+    # A leading word is more frequent in its topic than elsewhere.
+    assert all(r.lift > 1 for r in words if r["rank"] == 1)
+
+
+def test_backfill_replaces_stored_runs(spark, sf0001):
+    first = bag(agencies.agency_report_backfill(spark, sf0001).collect())
+    assert bag(agencies.agency_report_backfill(spark, sf0001).collect()) == first
