@@ -30,6 +30,8 @@ RULES = {
 }
 
 LEXICAL = ("url_length", "host_length", "depth", "digit_share", "entropy", "parameters", "hyphens", "host_parts")
+#: Parts of a URL described by how often they are blocked.
+NAMED_PARTS = ("suffix", "section")
 
 
 def url_parts(urls: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def fitting_rule(rules: dict[str, str]) -> Column:
 
 
 def lexical_features(urls: DataFrame) -> DataFrame:
-    """Adds the numbers in LEXICAL and ``suffix``, the last part of the host."""
+    """Adds the numbers in LEXICAL, ``suffix`` (last part of the host) and ``section`` (first folder of the path)."""
     url = F.coalesce("url", F.lit(""))
     length = F.greatest(F.length(url), F.lit(1))
     count = lambda column, char: F.length(column) - F.length(F.replace(column, F.lit(char), F.lit("")))
@@ -75,6 +77,7 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "hyphens": count(url, "-"),
             "host_parts": count(F.col("host"), ".") + 1,
             "suffix": F.substring_index("host", ".", -1),
+            "section": F.regexp_extract("path", "^/([^/]*)/", 1),
         }
     )
 
@@ -83,9 +86,11 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] = RULES, examples: int = 2
     """``urls`` (page_id, url) with host, path, rule, verdict and p_block.
 
     The trees learn from about ``examples`` URLs that a rule decides, chosen by
-    hash. A suffix is described by the share of blocked URLs among them, pulled
-    towards the share of all where there are few. If the rules decide no URL, or all
-    alike, the others are allowed (p_block 0). Repeated rows are judged alike.
+    hash. One half of them tells how often each suffix and section is blocked, pulled
+    towards the share of all where there are few; the trees learn from the other half,
+    so a suffix or section seen once can't give its own verdict away. If that half is
+    empty or all alike, URLs without a rule are allowed (p_block 0). Repeated rows are
+    judged alike.
     """
     parted = url_parts(urls.select(F.col("page_id").cast("long"), F.col("url").cast("string")))
     blocked = reduce(lambda c, r: c.when(F.col("rule") == r, float(rules[r] == "block")), rules, F.when(F.lit(False), 0.0))
@@ -93,17 +98,26 @@ def judge_urls(urls: DataFrame, rules: dict[str, str] = RULES, examples: int = 2
     labelled = described.where("blocked is not null")
     n = labelled.count()
     share = F.pmod(F.xxhash64("page_id", "url"), F.lit(1_000_000)) * (n / 1_000_000)
-    sample = materialize(labelled.where(share < examples).select("suffix", "blocked", *LEXICAL))
-    kinds = sample.agg(F.avg("blocked").alias("mean")).first()["mean"]
-    if kinds is None or kinds in (0.0, 1.0):
+    half = F.pmod(F.xxhash64("url", F.lit("half")), F.lit(2)).alias("half")
+    sample = materialize(labelled.where(share < examples).select(half, "blocked", *NAMED_PARTS, *LEXICAL))
+    lessons = sample.where("half = 0")
+    usual = lessons.agg(F.avg("blocked").alias("mean")).first()["mean"]
+    if usual is None or usual in (0.0, 1.0):
         scored = described.withColumn("p_block", F.lit(0.0))
     else:
-        suffixes = sample.groupBy("suffix").agg(((F.sum("blocked") + 10 * kinds) / (F.count(F.lit(1)) + 10)).alias("suffix_blocked"))
-        with_suffix = lambda rows: rows.join(suffixes, "suffix", "left").fillna(kinds, ["suffix_blocked"])
-        assembler = VectorAssembler(inputCols=[*LEXICAL, "suffix_blocked"], outputCol="features")
+
+        def with_shares(rows: DataFrame) -> DataFrame:
+            for part in NAMED_PARTS:
+                blocked_share = (F.sum("blocked") + 10 * usual) / (F.count(F.lit(1)) + 10)
+                shares = sample.where("half = 1").groupBy(part).agg(blocked_share.alias(f"{part}_blocked"))
+                # At most half of ``examples`` rows, however many URLs there are.
+                rows = rows.join(F.broadcast(shares), part, "left").fillna(usual, [f"{part}_blocked"])
+            return rows
+
+        assembler = VectorAssembler(inputCols=[*LEXICAL, *(f"{part}_blocked" for part in NAMED_PARTS)], outputCol="features")
         trees = GBTClassifier(labelCol="blocked", maxIter=15, maxDepth=4, seed=7)
-        model = trees.fit(assembler.transform(with_suffix(sample)))
-        scored = model.transform(assembler.transform(with_suffix(described))).withColumn(
+        model = trees.fit(assembler.transform(with_shares(lessons)))
+        scored = model.transform(assembler.transform(with_shares(described))).withColumn(
             "p_block", vector_to_array("probability")[1]
         )
     block = F.coalesce(F.col("blocked") == 1, F.col("p_block") > 0.5)

@@ -44,6 +44,22 @@ def test_url_rules(spark):
     assert {r["url"]: (r["host"], r["path"], r["rule"]) for r in got} == cases
 
 
+def test_url_model_judges_hosts_without_a_rule(spark):
+    # Made-up URLs: the rules block section en of example.com and allow its section de.
+    rng = random.Random(8)
+    urls = [f"http://h{rng.randint(1, 99)}.example.{end}/{part}/{rng.randint(1, 9999)}" for end in ("com", "org") for part in ("en", "de") for _ in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = url_filter.judge_urls(pages).where("rule is null").collect()
+    right = sum((r["verdict"] == "block") == r["path"].startswith("/en/") for r in judged)
+    assert len(judged) == 600 and right >= 570
+
+
+def test_url_model_without_examples(spark):
+    pages = spark.createDataFrame([(1, None), (2, "http://a.org/x"), (2, "http://a.org/x")], "page_id long, url string")
+    assert [r["verdict"] for r in url_filter.judge_urls(pages).collect()] == ["allow"] * 3
+    assert url_filter.judge_urls(pages.limit(0)).count() == 0
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.standard_normal((300, 8)) * rng.uniform(0.2, 5, (300, 1))
@@ -63,3 +79,16 @@ def test_language_without_examples(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     docs = spark.createDataFrame([(1, "abc"), (2, None)], "doc_id long, text string")
     assert {r["lang_pred"] for r in language_id.identify(docs, language_id.fit(none)).collect()} == {"und"}
+
+
+def test_languages_reject_what_none_of_them_reads_like(spark):
+    # Made-up sentences of two languages, then random letters and a script that no model has seen.
+    rng = random.Random(5)
+    words = {"en": "the house and that river with some old trees near our town".split(), "de": "das haus und der fluss mit einigen alten bäumen nahe unserer stadt".split()}
+    rows = [(i, " ".join(rng.choices(words[lang], k=80)), lang) for i, lang in enumerate(["en", "de"] * 100)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    letters = " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(80))
+    strange = spark.createDataFrame([(900, letters, "en"), (901, "съешь ещё этих мягких булок " * 20, "en")], known.schema)
+    models = language_id.fit(known)
+    assert {r["doc_id"] for r in language_id.accepted(known.union(strange), models).collect()} == set(range(200))
+    assert all(r["lang_pred"] == rows[r["doc_id"]][2] for r in language_id.identify(known, models).collect())
