@@ -167,9 +167,10 @@ def cooccurring_pairs(archive: DataFrame, min_count: int = 20) -> DataFrame:
     each of its words does, so tokens below the threshold are dropped before any
     pair is formed. Headlines are first reduced to their distinct token sets,
     each with the number of headlines that have it (repeats and copies collapse
-    into one weighted set, pre-summed on every map task), so the set itself is
-    the key everything is grouped by. Pairs are generated per set from its
-    surviving tokens only and summed with the set's weight.
+    into one weighted set, pre-summed on every map task). From there on a 128-bit
+    hash stands for the set, so its words don't travel along with each of them.
+    Pairs are generated per set from its surviving tokens only and summed with the
+    set's weight.
     """
     sets = (
         archive.select(F.array_sort(F.array_distinct(non_empty_tokens("headline"))).alias("t"))
@@ -177,7 +178,8 @@ def cooccurring_pairs(archive: DataFrame, min_count: int = 20) -> DataFrame:
         .groupBy("t")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
-    token_rows = sets.select("t", "weight", F.explode("t").alias("word"))
+    set_id = F.struct(F.xxhash64("t").alias("low"), F.xxhash64(F.lit(1), "t").alias("high"))
+    token_rows = sets.select(set_id.alias("set_id"), "weight", F.explode("t").alias("word"))
     frequent = (
         token_rows.groupBy("word")
         .agg(F.sum("weight").alias("n"))
@@ -186,7 +188,7 @@ def cooccurring_pairs(archive: DataFrame, min_count: int = 20) -> DataFrame:
     )
     kept = token_rows.join(frequent, "word", "left_semi")
     per_set = (
-        kept.groupBy("t", "weight")
+        kept.groupBy("set_id", "weight")
         .agg(F.array_sort(F.collect_list("word")).alias("k"))
         .where(F.size("k") >= 2)
     )

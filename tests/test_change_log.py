@@ -1,0 +1,43 @@
+"""The change log of running aggregates gives the same table before and after compaction."""
+
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
+from newslens.streaming import feed_streams as fs
+
+
+def _deliver(spark, folder, names):
+    # Made-up articles: only publisher and publication time matter here.
+    rows = [(name, "2024-05-01T00:00:00Z", datetime(2024, 5, 2)) for name in names]
+    found = spark.createDataFrame(rows, "source_name string, publishedAt string, fetched_at timestamp")
+    missing = [f for f in fs.FEED_STREAM_SCHEMA.names if f.lower() not in {c.lower() for c in found.columns}]
+    whole = found.select("*", *[F.lit(None).cast("string").alias(f) for f in missing])
+    whole.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_compaction_keeps_the_table_and_spares_old_batches(spark, tmp_path):
+    source, log, progress = (str(tmp_path / name) for name in ("in", "log", "progress"))
+    keys = ["source_name", "publication_year"]
+
+    def run():
+        updates = fs.agency_count_updates(fs.read_feed_stream(spark, source))
+        fs.run_to_end(fs.start_running_aggregate(updates, log, progress))
+
+    def table():
+        return {r["source_name"]: r["article_count"] for r in fs.current_table(spark, log, keys).collect()}
+
+    _deliver(spark, source, ["a", "a", "b", None])
+    run()
+    assert table() == {"a": 2, "b": 1, None: 1}
+    for _ in range(2):  # repeating a compaction changes nothing
+        fs.compact_change_log(spark, log, keys)
+        assert table() == {"a": 2, "b": 1, None: 1}
+    _deliver(spark, source, ["a", "c", None])
+    run()
+    assert table() == {"a": 3, "b": 1, "c": 1, None: 2}
+    fs.compact_change_log(spark, log, keys)
+    assert table() == {"a": 3, "b": 1, "c": 1, None: 2}
+    # Everything now comes from the compacted table: its rows alone are the result.
+    newest = max((tmp_path / "log_compacted").iterdir(), key=lambda p: int(p.name))
+    assert spark.read.parquet(str(newest)).count() == 4
