@@ -12,7 +12,9 @@ from newslens.functions.text import non_empty_tokens
 from newslens.operators import models as m
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
 from newslens.operators.feed import latest_articles
+from newslens.operators.related import related_articles
 from newslens.operators.similarity import near_duplicate_groups
+from newslens.plans.ingest import feed_snapshot_from_responses
 from newslens.session import materialize, output_path
 from newslens.sinks.files import write_text_file
 from newslens.sources.tables import WIRE, read_archive, read_dataset, read_feed
@@ -139,3 +141,10 @@ def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10
     return mixed.groupBy("source_name", (F.col("topic") + 1).alias("topic")).agg(
         F.count(F.lit(1)).alias("articles"), F.avg("weight").alias("mean_weight")
     )
+
+
+def related_archive_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Background reading: the five archive articles most like each article of the newest snapshot."""
+    new = feed_snapshot_from_responses(spark, data_dir).select("url", non_empty_tokens("title").alias("tokens"))
+    archive = read_archive(spark, data_dir).select("link", non_empty_tokens("headline").alias("tokens"))
+    return related_articles(new, archive)
