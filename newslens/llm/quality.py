@@ -3,7 +3,8 @@
 Each document is described by counts over its whole text. Those that break a
 fixed limit fail. The others are compared with the bulk of their own language and
 source: a minimum-covariance-determinant estimate of the transformed counts
-says what is usual there, and documents far from it are rejected.
+says what is usual there, and documents far from it are rejected. Where a source
+has too few documents for an estimate, that of its language serves, then that of all documents.
 
 Everything is built from SQL functions; per document the work grows with the
 length of its text only (times its logarithm for sorting).
@@ -26,8 +27,9 @@ WINDOW_WORDS = 3
 FEATURES = ("length", "word_length", "symbols", "repeats")
 #: Median of the squared distance of four independent standard normal values.
 USUAL_DISTANCE = 3.357
-#: Spread that every feature has at least, so that uniform groups don't reject small differences.
-LEAST_SPREAD = 0.1
+#: Spread that each feature has at least, so that uniform groups don't reject small differences.
+#: Ordinary prose has next to no symbols, so a share of a few hundredths is far from it already.
+LEAST_SPREAD = {"length": 0.1, "word_length": 0.1, "symbols": 0.03, "repeats": 0.1}
 BULK_SHARE = 0.75
 
 
@@ -114,10 +116,10 @@ def _distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def _factored(moments: DataFrame) -> DataFrame:
     """Means and the Cholesky factor of covariances, from ``mean_i`` and ``cov_i_k`` (k <= i)."""
     out = moments
-    for i in range(len(FEATURES)):
+    for i, x in enumerate(FEATURES):
+        least = LEAST_SPREAD[x] ** 2
         for k in range(i + 1):
             rest = F.coalesce(f"cov_{i}_{k}", F.lit(0.0)) - sum((F.col(f"l_{i}_{j}") * F.col(f"l_{k}_{j}") for j in range(k)), F.lit(0.0))
-            least = LEAST_SPREAD**2
             out = out.withColumn(f"l_{i}_{k}", F.sqrt(F.greatest(rest + least, F.lit(least))) if i == k else rest / F.col(f"l_{k}_{k}"))
     keep = [f"mean_{i}" for i in range(len(FEATURES))] + [f"l_{i}_{k}" for i in range(len(FEATURES)) for k in range(i + 1)]
     return materialize(out.select("group", *keep))
@@ -156,6 +158,28 @@ def usual_documents(rows: DataFrame, rounds: int = 3) -> DataFrame:
     return estimates
 
 
+def comparison_groups(rows: DataFrame, least_documents: int) -> DataFrame:
+    """(own, group, enters) for each language and source of ``rows``, named by ``own``.
+
+    ``group`` is what its documents are compared with: themselves, their language or all
+    documents, the first that has ``least_documents`` judged ones. ``enters`` are the
+    groups whose estimates they are part of; groups that nothing is compared with are left out.
+    """
+    sizes = materialize(rows.groupBy("own", "language").agg(F.count_if(~F.col("base_failed")).alias("n")))
+    languages = materialize(sizes.groupBy("language").agg(F.sum("n").alias("n_language"), F.min("n").alias("n_least")))
+    rare_language = F.col("n_language") < least_documents
+    all_needed = bool(languages.where(rare_language).head(1))
+    enough = F.col("n") >= least_documents
+    entered = F.array(
+        F.when(enough, F.col("own")),
+        F.when(~rare_language & (F.col("n_least") < least_documents), F.col("language")),
+        F.when(F.lit(all_needed), F.lit("all")),
+    )
+    group = F.when(enough, F.col("own")).when(~rare_language, F.col("language")).otherwise("all")
+    placed = sizes.join(broadcast_if_small(languages), "language")
+    return materialize(placed.select("own", group.alias("group"), F.array_compact(entered).alias("enters")))
+
+
 def judge(
     docs: DataFrame, cutoff: float = 38.0, least_documents: int = 50, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -164,14 +188,21 @@ def judge(
     ``base_failed``: fewer than 50 words, or more than half of them in repeated
     windows. The others are kept unless their squared distance from the usual
     documents of their language and source, scaled so that half of those lie
-    within the median of a normal distribution, exceeds ``cutoff``. Groups with
-    fewer than ``least_documents`` judged documents have no estimate and keep
-    theirs (distance null). Null languages and sources are values of their own.
+    within the median of a normal distribution, exceeds ``cutoff``. With fewer than
+    ``least_documents`` judged documents of a language and source, those of the
+    language are the measure, then all; only if these are too few as well is nothing
+    rejected by distance (distance null). Null languages and sources are values of their own.
     """
     stats = materialize(text_statistics(docs, keep))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = features(stats.withColumn("base_failed", failed)).withColumn("group", F.to_json(F.struct("lang", "source")))
-    judged = rows.where(~F.col("base_failed"))
+    named = features(stats.withColumn("base_failed", failed)).withColumns(
+        {
+            "own": F.concat(F.lit("source "), F.to_json(F.struct("lang", "source"))),
+            "language": F.concat(F.lit("language "), F.to_json(F.struct("lang"))),
+        }
+    )
+    rows = named.join(broadcast_if_small(comparison_groups(named, least_documents)), "own")
+    judged = rows.where(~F.col("base_failed")).select(F.explode("enters").alias("group"), *FEATURES)
     estimates = usual_documents(judged)
     scale = (
         _distance(judged, estimates)

@@ -24,6 +24,21 @@ def test_text_statistics_match_plain_python(spark):
         assert tuple(r)[3:8] == expected, text
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    # Made-up prose of many small sources and a rare language; every fortieth text has some symbols strewn in.
+    rng = random.Random(6)
+    words = "the house and that river with some old trees near our town where people often met".split()
+
+    def text(i):
+        return " ".join(rng.choice(words) + (" #" if i % 40 == 0 and rng.random() < 0.4 else "") for _ in range(rng.randint(150, 400)))
+
+    rows = [(i, text(i), "fr" if i % 20 == 0 and i < 400 else "en", f"s{i % 97}" if i < 800 else "large") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    judged = quality.judge(docs).collect()
+    assert len(judged) == 1200 and all(r["distance"] is not None for r in judged)
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {i for i in range(1200) if i % 40 == 0}
+
+
 def test_license_places(spark):
     texts = [None, "", "Under the MIT-License. under the mit license", "x CC BY NC cc by nc 4.0", "licensed under the Apache License, Version 2.0", "mit licenses"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
