@@ -48,6 +48,38 @@ def test_license_places(spark):
     assert [found[i]["n_words"] for i in range(6)] == [0, 0, 8, 9, 8, 2]
 
 
+def test_standard_license_notices(spark):
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution."""
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    notices = [
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+        ("Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License", "cc-by-nc-nd"),
+        ("See https://creativecommons.org/licenses/by-sa/3.0/ for terms under which it is shared", "cc-by-sa"),
+        (gnu.format("General Public License", "3"), "gpl-3"),
+        (gnu.format("General Public License", "2"), "gpl-2"),
+        (gnu.format("Lesser General Public License", "2.1"), "lgpl-2.1"),
+        (gnu.format("Affero General Public License", "3"), "agpl-3"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "mit"),
+        (bsd, "bsd-2-clause"),
+        (bsd + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products", "bsd-3-clause"),
+        (fee + ", provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+        (fee + ". THE SOFTWARE IS PROVIDED AS IS", "0bsd"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+        ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance', "apache-2"),
+        ("made available under the terms of the Eclipse Public License 2.0 which is available at", "epl-2"),
+        ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", "bsd"),
+        ("They were granted a permission to build under the old bridge, subject to a fee.", None),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(notices)], "doc_id long, text string")
+    found = {notices[r["doc_id"]][0]: r["outer"]["labels"] if r["outer"] else [] for r in licenses.scan_licenses(docs).collect()}
+    assert found == {text: [label] if label else [] for text, label in notices}
+
+
 def test_url_rules(spark):
     cases = {
         None: ("", "", None), "no scheme/en/": ("", "", None), "http://Example.COM/en/1?q": ("example.com", "/en/1", "example.com/en/"),
