@@ -3,7 +3,8 @@
 Vectors are projected on random Gaussian directions and cut into cells. Besides its
 own cell, a query looks into neighbouring ones, in the order in which they are
 likely to hold its neighbours. Candidates from all tables are merged and ranked
-by their exact inner product.
+by their exact inner product. More vectors are cut into more cells; how many of them a
+query has to look into is measured on a sample of queries whose neighbours are searched exactly.
 
 Hashing finds close vectors, not large products, so vectors are first grouped
 by the power of two above their length and given one more coordinate that lifts all of a
@@ -32,6 +33,8 @@ ROUNDING = 1e-4
 BITS_PER_CUT = 1.3
 #: Vectors wanted in a cell, and the most that one task compares at once.
 CELL_ROWS, BLOCK_ROWS = 2_000, 10_000
+#: Share of the sample's neighbours that the probed cells must hold, and the queries in the sample.
+WANTED_RECALL, SAMPLE_QUERIES = 0.95, 200
 
 
 class Cells:
@@ -70,6 +73,17 @@ class Cells:
         probed = cells[:, None, :] + self.steps[best]
         return np.concatenate([self._key(probed, np.full(1, band)) for band in bands], axis=1)
 
+    def probes_for(self, asked: np.ndarray, owner: np.ndarray, near: np.ndarray, recall: float) -> int | None:
+        """How many probes find the share ``recall`` of ``near``, the neighbours of ``asked[owner]``; None if all don't."""
+        needed = np.full(len(near), len(self.steps))
+        bands = np.ceil(np.log2(np.linalg.norm(near, axis=1)) - ROUNDING).astype(np.int64)
+        for table in range(len(self.directions)):
+            probed = self.of_queries(asked, table, [0], len(self.steps))
+            found = probed[owner] == (self.of_rows(near, table) - bands * 1_000_003)[:, None]
+            needed = np.minimum(needed, np.where(found.any(axis=1), found.argmax(axis=1), len(self.steps)))
+        last = np.sort(needed)[math.ceil(recall * len(near)) - 1]
+        return int(last) + 1 if last < len(self.steps) else None
+
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
     """(vec_id, vector) of the rows that can be compared.
@@ -96,7 +110,8 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 8, pro
     ``rows`` has vec_id and embedding; ``is_query`` picks the queries by vec_id. A
     query is no neighbour of itself; equal scores are ranked by smaller vec_id; repeated
     rows count once. Equal vectors are searched once, with their k + 1 smallest ids,
-    which is all that can appear in a result.
+    which is all that can appear in a result. ``probes`` is the least number of cells
+    looked into per table. Queries with fewer than ``k`` hits look further, at last everywhere.
     """
     vectors = materialize(usable_vectors(rows).distinct())
     same = Window.partitionBy("vector").orderBy("vec_id")
@@ -117,43 +132,9 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 8, pro
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     # Lengths of finite doubles span about two thousand powers of two at the very most.
     bands = [r["band"] for r in entries.select(F.ceil(F.log2(length) - ROUNDING).alias("band")).distinct().collect()]
-    cuts = min(10, max(1, round(math.log2(max(2, entries.count() / CELL_ROWS)) / BITS_PER_CUT)))
-    cells = Cells(width, cuts, tables)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = _array(batch["vector"], width)
-            for table in range(tables if len(found) else 0):
-                keys = pa.array(cells.of_rows(found, table))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(found), table, np.int32)), keys, batch["ids"], batch["vector"]],
-                    ["table", "cell", "ids", "vector"],
-                )
-
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asked = _array(batch["vector"], width)
-            for table in range(tables if len(asked) else 0):
-                keys = cells.of_queries(asked, table, bands, probes)
-                each = pa.array(np.repeat(np.arange(len(asked)), keys.shape[1]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(keys.size, table, np.int32)), pa.array(keys.ravel()), batch["query"].take(each), batch["vector"].take(each)],
-                    ["table", "cell", "query", "vector"],
-                )
-
-    kept = materialize(
-        entries.select("ids", "vector").mapInArrow(index, "table int, cell long, ids array<long>, vector array<double>")
-    )
-    # A crowded cell is compared in blocks, each in a task of its own.
-    sizes = kept.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    n_entries = entries.count()
+    cuts = min(10, max(1, round(math.log2(max(2, n_entries / CELL_ROWS)) / BITS_PER_CUT)))
     places = ["table", "cell", "block"]
-    blocks = kept.join(sizes, ["table", "cell"]).withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks"))).drop("blocks")
-    asked = (
-        searched.mapInArrow(probe, "table int, cell long, query long, vector array<double>")
-        .join(sizes, ["table", "cell"])
-        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .drop("blocks")
-    )
 
     def compare(own: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, int, float]] = []
@@ -173,17 +154,83 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 8, pro
                     out += [(query, i, -s) for s, i in heapq.nsmallest(k + 1, found)]
         return pd.DataFrame(out, columns=["query", "vec_id", "score"])
 
-    found = (
-        asked.groupBy(places).cogroup(blocks.groupBy(places)).applyInPandas(compare, "query long, vec_id long, score double")
-    )
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    best = (
-        found.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
-        .withColumn("nth", F.row_number().over(order))
-        .where(F.col("nth") <= k + 1)
-        .groupBy("query")
-        .agg(F.sort_array(F.collect_list(F.struct("nth", "vec_id", "score"))).alias("found"))
+    def search(there: DataFrame, asked: DataFrame) -> DataFrame:
+        """(query, found): the best k + 1 entries of the cells that each query looks into."""
+        # A crowded cell is compared in blocks, each in a task of its own.
+        sizes = there.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+        blocks = there.join(sizes, ["table", "cell"]).withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks"))).drop("blocks")
+        asked = (
+            asked.join(sizes, ["table", "cell"])
+            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .drop("blocks")
+        )
+        found = (
+            asked.groupBy(places).cogroup(blocks.groupBy(places)).applyInPandas(compare, "query long, vec_id long, score double")
+        )
+        order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+        return materialize(
+            found.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("nth", F.row_number().over(order))
+            .where(F.col("nth") <= k + 1)
+            .groupBy("query")
+            .agg(F.sort_array(F.collect_list(F.struct("nth", "vec_id", "score"))).alias("found"))
+        )
+
+    def search_everywhere(some: DataFrame) -> DataFrame:
+        parts = math.ceil(n_entries / BLOCK_ROWS)
+        part = F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("long")
+        everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+        return search(
+            entries.select(F.lit(0).alias("table"), part.alias("cell"), "ids", F.col("vector").alias("vector")),
+            some.select(F.lit(0).alias("table"), everywhere.alias("cell"), "query", "vector"),
+        )
+
+    sample = materialize(searched.orderBy(F.xxhash64("query")).limit(SAMPLE_QUERIES))
+    exact = search_everywhere(sample).select("query", F.explode("found.vec_id").alias("vec_id")).where("query <> vec_id")
+    pairs = exact.join(vectors, "vec_id").select("query", F.col("vector").alias("near")).join(sample, "query").toArrow()
+    cells = Cells(width, cuts, tables)
+    if pairs.num_rows:
+        _, at, owner = np.unique(pairs["query"].to_numpy(), return_index=True, return_inverse=True)
+        asked, near = _array(pairs["vector"].combine_chunks(), width)[at], _array(pairs["near"].combine_chunks(), width)
+        while (needed := cells.probes_for(asked, owner, near, WANTED_RECALL)) is None and cuts > 1:
+            cuts -= 1
+            cells = Cells(width, cuts, tables)
+        probes = max(probes, needed or len(cells.steps))
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = _array(batch["vector"], width)
+            for table in range(tables if len(found) else 0):
+                keys = pa.array(cells.of_rows(found, table))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), table, np.int32)), keys, batch["ids"], batch["vector"]],
+                    ["table", "cell", "ids", "vector"],
+                )
+
+    def probing(some: DataFrame, probes: int) -> DataFrame:
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                asked = _array(batch["vector"], width)
+                for table in range(tables if len(asked) else 0):
+                    keys = cells.of_queries(asked, table, bands, probes)
+                    each = pa.array(np.repeat(np.arange(len(asked)), keys.shape[1]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(keys.size, table, np.int32)), pa.array(keys.ravel()), batch["query"].take(each), batch["vector"].take(each)],
+                        ["table", "cell", "query", "vector"],
+                    )
+
+        return some.mapInArrow(probe, "table int, cell long, query long, vector array<double>")
+
+    kept = materialize(
+        entries.select("ids", "vector").mapInArrow(index, "table int, cell long, ids array<long>, vector array<double>")
     )
+    best = search(kept, probing(searched, probes))
+    for wider in (8 * probes, None):
+        full = best.where(F.size("found") > k)
+        short = materialize(searched.join(full, "query", "left_anti"))
+        if not short.head(1):
+            break
+        best = full.unionByName(search(kept, probing(short, wider)) if wider else search_everywhere(short))
     answers = queries.join(searched, "vector").select(F.col("vec_id").alias("query_id"), "query").join(best, "query")
     others = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
     return answers.select("query_id", F.posexplode(others).alias("place", "f")).select(

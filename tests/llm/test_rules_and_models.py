@@ -122,6 +122,19 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 75 and hits >= 68
 
 
+def test_neighbours_are_found_among_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 2)  # as many cuts as millions of vectors have
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((2000, 24))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(docs, F.col("vec_id") % 20 == 0, k=20).collect()
+    scores = vectors @ vectors.T
+    best = {i: set(np.argsort(-scores[i])[1:21].tolist()) for i in range(0, 2000, 20)}
+    assert len(got) == 2000
+    assert sum(r["vec_id"] in best[r["query_id"]] for r in got) >= 0.9 * 2000
+
+
 def test_language_without_examples(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string")
     docs = spark.createDataFrame([(1, "abc"), (2, None)], "doc_id long, text string")
