@@ -148,14 +148,18 @@ class CharacterModels:
 
     def judge(self, text: str | None) -> tuple[str, float, bool]:
         """Language, confidence from 0 to 1, and whether the document is rejected."""
-        if not text or not any(map(str.isalpha, text)) or not self.languages:
+        if not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
+        if not self.languages:
+            return UNKNOWN, 0.0, False  # nothing to compare with
         surprise, n = self.cross_entropies(text)
         best = int(np.argmin(surprise))
         odds = np.exp(-(surprise - surprise[best]) * min(n, 50))
         return self.languages[best], float(1 / odds.sum()), bool(surprise[best] > self.limits[best] + SHORT_TEXT_SLACK / n)
 
 
+#: Texts with fewer letters and blanks don't calibrate the limits.
+CALIBRATING_CHARS = 200
 #: Short texts vary more, so their limit is higher by this many nats over their length.
 SHORT_TEXT_SLACK = 60.0
 
@@ -167,12 +171,23 @@ def _sampled(labelled: DataFrame, per_language: int) -> DataFrame:
     return labelled.join(F.broadcast(sizes), "lang").where(share * F.col("count") < per_language).drop("count")
 
 
+def rejection_limits(known: dict[str, float], strange: dict[str, float], margin: float) -> dict[str, float]:
+    """For each language the surprise per character above which a text is rejected.
+
+    ``known`` says what hardly any text of a language exceeds, ``strange`` what hardly any text of a
+    left-out language taken for it stays below. The limit lies halfway (as a ratio);
+    where no other text comes close, languages share the lowest ratio found, or ``margin``.
+    """
+    ratios = {lang: max(strange[lang] / high, 1.0) ** 0.5 for lang, high in known.items() if lang in strange}
+    usual = min([margin, *ratios.values()])
+    return {lang: high * ratios.get(lang, usual) for lang, high in known.items()}
+
+
 def fit(labelled: DataFrame, per_language: int = 2000, margin: float = 2.0) -> CharacterModels:
     """Models learned from (doc_id, text, lang), using about ``per_language`` texts of each language.
 
-    Four fifths of them are counted. The others calibrate the rejection: a
-    language's limit is ``margin`` times the 99th percentile of the surprise
-    per character at its own held-back texts.
+    Four fifths of them are counted. The others calibrate the rejection: each is judged by its own
+    language's model, and by the other models as if its own language had been left out.
     """
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sample = materialize(_sampled(usable, per_language).withColumn("part", F.pmod(F.xxhash64("text"), F.lit(5))))
@@ -198,18 +213,27 @@ def fit(labelled: DataFrame, per_language: int = 2000, margin: float = 2.0) -> C
 
     def surprises(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch["lang"].to_pylist()
-            own = [
-                float(models.cross_entropies(text.as_py())[0][models.languages.index(lang)]) if lang in models.languages else None
-                for lang, text in zip(langs, batch["text"])
-            ]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(own, pa.float64())], ["lang", "surprise"])
-
-    held_back = sample.where("part = 0").select("lang", "text").mapInArrow(surprises, "lang string, surprise double")
-    usual = held_back.groupBy("lang").agg(F.percentile_approx("surprise", 0.99).alias("high")).collect()
-    for row in usual:
-        if row["high"] is not None:
-            models.limits[models.languages.index(row["lang"])] = margin * row["high"]
+            rows = []
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                surprise, n = models.cross_entropies(text.as_py())
+                if lang not in models.languages or n < CALIBRATING_CHARS:
+                    continue
+                own = models.languages.index(lang)
+                rows.append((lang, True, float(surprise[own])))
+                if len(surprise) > 1:
+                    others = np.where(np.arange(len(surprise)) == own, np.inf, surprise)
+                    rows.append((models.languages[int(np.argmin(others))], False, float(others.min())))
+            columns = list(zip(*rows)) or [(), (), ()]
+            kinds = [pa.string(), pa.bool_(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["lang", "own", "surprise"])
+
+    held_back = sample.where("part = 0").select("lang", "text").mapInArrow(surprises, "lang string, own boolean, surprise double")
+    ends = F.percentile_approx("surprise", [0.02, 0.99]).alias("ends")
+    found = {(r["lang"], r["own"]): r["ends"] for r in held_back.groupBy("lang", "own").agg(ends).collect()}
+    known = {lang: high for (lang, own), (_, high) in found.items() if own}
+    strange = {lang: low for (lang, own), (low, _) in found.items() if not own}
+    for lang, limit in rejection_limits(known, strange, margin).items():
+        models.limits[models.languages.index(lang)] = limit
     return models
 
 

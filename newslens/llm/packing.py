@@ -27,7 +27,7 @@ from newslens.sources.tables import read_dataset
 
 END_ID = 1
 SIZE_GROUPS = 256
-RANK_SLICES = 32
+SLICE_PIECES = 1000
 
 
 class Run(NamedTuple):
@@ -212,11 +212,17 @@ def token_pieces(
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Adds ``rank``, numbering the pieces of each length from 0.
 
-    Each length is ranked in slices, so a length that a third of all documents
-    have is spread over tasks; slice offsets come from the slice sizes.
+    Each length is ranked in slices of about ``SLICE_PIECES``, so a length that a third
+    of all documents have is spread over tasks; slice offsets come from the slice sizes.
     """
     key = ["doc_id", "piece", "ids_crc32"]
-    sliced = pieces.withColumn("slice", F.pmod(F.xxhash64(*key), F.lit(RANK_SLICES)))
+    # One row per length, so never more than a sequence has tokens.
+    slices = pieces.groupBy("length").agg(F.ceil(F.count(F.lit(1)) / SLICE_PIECES).alias("slices"))
+    sliced = (
+        pieces.join(F.broadcast(slices), "length")
+        .withColumn("slice", F.pmod(F.xxhash64(*key), F.col("slices")))
+        .drop("slices")
+    )
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy("length", "slice")

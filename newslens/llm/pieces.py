@@ -101,15 +101,23 @@ class PieceEncoder(dict):
         if text[0] != " " and "  " not in text and SPACE not in text:
             return ",".join(map(self.__getitem__, text.split(" ")))
         marked = SPACE + text.replace(" ", SPACE)
-        return ",".join(self._word(stretch) for stretch in re.findall(f"{SPACE}+[^{SPACE}]*", marked))
+        return ",".join(self[stretch[1:]] for stretch in re.findall(f"{SPACE}+[^{SPACE}]*", marked))
 
-    def check(self) -> None:
-        """Compares the words met since the last check with the library's own encoding."""
+    def encode_all(self, texts: list[str]) -> list[str]:
+        """The ids of each text, after comparing all words not met before with the library's own encoding."""
+        encoded = list(map(self.encode, texts))
+        return encoded if self.check() else list(map(self.encode, texts))
+
+    def check(self) -> bool:
+        """Whether the library encodes the words met since the last check alike; where not, its ids are taken."""
         words = [w for w in self.unchecked if w]
-        for word, ids in zip(words, self.library.encode(words, num_threads=1)):
-            if ",".join(map(str, ids)) != self[word]:
-                raise ValueError(f"encoding differs from the sentencepiece library for {word!r}")
+        right = {w: ",".join(map(str, ids)) for w, ids in zip(words, self.library.encode(words, num_threads=1))}
+        same = all(self[w] == ids for w, ids in right.items())
+        self.update(right)
         self.unchecked.clear()
+        return same
+
+    def forget(self) -> None:
         for memory in (self, self.parts):
             if len(memory) > MEMORY_ENTRIES:
                 memory.clear()
@@ -140,13 +148,12 @@ def encode_texts(docs: DataFrame, model_file: str | None = None, digests: bool =
         encoder = piece_encoder(path)
         for batch in batches:
             sizes, encoded, decoded = [], [], []
-            for text in batch["text"]:
-                ids = encoder.encode(text.as_py() or "")
+            for ids in encoder.encode_all([text or "" for text in batch["text"].to_pylist()]):
                 back = encoder.decode(ids)
                 sizes.append(ids.count(",") + 1 if ids else 0)
                 encoded.append(sha(ids) if digests else [*map(int, ids.split(","))] if ids else [])
                 decoded.append(sha(back) if digests else back)
-            encoder.check()
+            encoder.forget()
             kind = pa.string() if digests else pa.list_(pa.int32())
             columns = [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(encoded, kind), pa.array(decoded, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names)

@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.session import broadcast_if_small, materialize
+from newslens.session import broadcast_if_small, fresh_path, materialize
 from newslens.sources.tables import read_dataset
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -193,7 +193,9 @@ def judge(
     language are the measure, then all; only if these are too few as well is nothing
     rejected by distance (distance null). Null languages and sources are values of their own.
     """
-    stats = materialize(text_statistics(docs, keep))
+    stored = fresh_path(docs.sparkSession, "text_statistics")
+    text_statistics(docs, keep).write.parquet(stored)  # by column, as most steps read a few numbers only
+    stats = docs.sparkSession.read.parquet(stored)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     named = features(stats.withColumn("base_failed", failed)).withColumns(
         {

@@ -24,8 +24,18 @@ def test_stages_on_made_up_documents(spark, tmp_path):
         assert left.columns == docs.columns
         assert set(range(clean)) - {r["doc_id"] for r in left.collect()} == set(), name
     assert sorted(r["doc_id"] for r in left.collect()) == list(range(clean))
-    pieces = run(spark, str(tmp_path))
-    assert {r["doc_id"] for r in pieces.collect()} == set(range(clean))
+    pieces = run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in pieces} == set(range(clean))
+    assert all(len(r["ids"]) == 4 * r["length"] for r in pieces)
+
+
+def test_documents_without_language_labels(spark, tmp_path):
+    rng = random.Random(4)
+    words = "the of and house river with from stone bread old trees near our town people".split()
+    texts = [" ".join(rng.choices([a + b for a in words for b in words], k=rng.randint(60, 300))) for _ in range(60)]
+    rows = [(i, t, None, "s", 1.0) for i, t in enumerate([*texts, texts[5] * 400, "12 34 " * 80, None])]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, length double").write.parquet(f"{tmp_path}/documents.parquet")
+    assert set(range(60)) <= {r["doc_id"] for r in run(spark, str(tmp_path)).collect()} <= set(range(61))
 
 
 def test_empty_table(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -76,6 +77,14 @@ def test_ids_are_those_of_the_whole_text():
         assert np.frombuffer(tokens.ids(text.encode()), "<u4").tolist() == expected, text
 
 
+def test_marks_after_every_letter():
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    tokens = WordTokens(VOCABULARY)
+    words = [chr(c) + mark for c in range(sys.maxunicode + 1) if chr(c).isalpha() for mark in (",", ".?")]
+    for word, expected in zip(words, tokenizer.encode_batch(words, add_special_tokens=False)):
+        assert np.frombuffer(tokens.ids(word.encode()), "<u4").tolist() == expected.ids, word
+
+
 def test_documents_round_trip(spark):
     rng = random.Random(3)
     texts = [None, "", "word", "long text, " * 3000] + [" ".join(["pack", "it"] * rng.randint(1, 60)) for _ in range(200)]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -141,6 +142,50 @@ def test_language_without_examples(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, language_id.fit(none)).collect()} == {"und"}
 
 
+def test_probabilities_are_those_of_kneser_ney():
+    # Plain interpolation for one made-up text, character by character.
+    text = " the cat and the hat sat then "
+    grams = Counter(text[i : i + 3] for i in range(len(text) - 2))
+    pairs, singles = Counter(g[1:] for g in grams), Counter(g[1:] for g in {g[1:] for g in grams})
+    levels = {1: singles, 2: pairs, 3: grams}
+
+    def probability(gram):
+        if not gram:
+            return 1 / (len(singles) + 1)
+        level = {g: n for g, n in levels[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not level:
+            return probability(gram[1:])
+        total = sum(level.values())
+        return max(level.get(gram, 0) - 0.75, 0) / total + 0.75 * len(level) / total * probability(gram[1:])
+
+    models = language_id.CharacterModels({"en": dict(grams)})
+    for new in ("the hats", "xat the", "cat", "q"):
+        codes = language_id.letters(new)
+        chars = "".join(map(chr, codes.tolist()))
+        expected = [np.log(probability(chars[i : i + 3])) for i in range(len(chars) - 2)]
+        assert np.allclose(models.log_probabilities(codes)[:, 0], expected, atol=1e-5)
+
+
+def test_left_out_languages_are_rejected(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "CHUNK_CHARS", 50)
+    rng = random.Random(9)
+    syllables = {"a": "tha the ing ion and her ere ent", "b": "sch ein und der ich gen ber ung", "c": "que les ait ent eux ous our ell"}
+    rows = []
+    for i in range(600):
+        lang = "abc"[i % 3]
+        parts = syllables[lang].split()
+        rows.append((i, " ".join("".join(rng.choices(parts, k=rng.randint(1, 3))) for _ in range(rng.randint(60, 150))), lang, "x"))
+    rows += rows[:5] + [(1000, rows[0][1] * 300, "a", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
+    for left in "abc":
+        found = language_id.identify(docs, language_id.fit(docs.where(F.col("lang") != left))).collect()
+        assert len(found) == len(rows)
+        lang = {r[0]: r[2] for r in rows}
+        rejected = [r["rejected"] for r in found if lang[r["doc_id"]] == left]
+        kept = [not r["rejected"] for r in found if lang[r["doc_id"]] != left]
+        assert np.mean(rejected) > 0.95 and np.mean(kept) > 0.98
+
+
 def test_languages_reject_what_none_of_them_reads_like(spark):
     # Made-up sentences of two languages, then random letters and a script that no model has seen.
     rng = random.Random(5)
