@@ -14,7 +14,7 @@ from newslens.llm import language_id, packing, quality, simhash
 from newslens.session import fresh_path
 from newslens.sources.tables import read_dataset
 
-KEY = "_document_key"
+KEY, ROW = "_document_key", "_document"
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
@@ -22,15 +22,18 @@ def _with_key(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and those that read like none of the corpus's languages."""
+    """Drops documents without letters and those that read like none of the corpus's languages.
+
+    Where no document has a language label, there is nothing to compare with and all with letters stay.
+    """
     return language_id.accepted(docs, language_id.fit(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that fail the quality limits or lie far from their language and source."""
-    keyed = _with_key(docs)
-    kept = quality.judge(keyed, keep=[KEY]).where("kept").select(KEY)
-    return keyed.join(kept, KEY, "left_semi").select(*docs.columns)
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(ROW)
+    judged = quality.judge(docs.select("doc_id", "text", "lang", "source", whole), keep=[ROW])
+    return judged.where("kept").select(f"{ROW}.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +46,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs what is left into sequences of at most 4096 tokens."""
-    return packing.pack_documents(docs)
+    """Packs what is left into sequences of at most 4096 tokens; ``ids`` holds each piece's tokens."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
