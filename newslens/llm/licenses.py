@@ -33,7 +33,7 @@ PUBLISHED = "(?: as published by the free software foundation(?: either)?)?"
 LICENSES = [
     ("0bsd", "bsd", "0bsd|zero clause bsd"),
     ("afl-3", "academic", "academic free(?: license)?(?: version| v)?(?: v?3)?"),
-    ("agpl-3", "gpl|affero", f"(?:gnu )?(?:agpl|affero general public license){PUBLISHED}(?: version| v)?(?: v?3)?(?: 0)?"),
+    ("agpl-3", "gpl|affero", f"(?:gnu )?(?:agpl|affero general public license){PUBLISHED}(?: version| v)?(?: ?v?3)?(?: 0)?"),
     ("apache-2", "apache", "apache(?: software)?(?: license)?(?: version| v)? v?2(?: 0)?"),
     ("artistic-2", "artistic", "artistic(?: license)?(?: version| v)?(?: 2)?(?: 0)?"),
     ("blueoak-1", "blue oak", "blue oak model(?: license)?"),
@@ -57,15 +57,15 @@ LICENSES = [
     ("eupl-1.2", "eupl|european union", "(?:eupl|european union public licen[cs]e)(?: version| v)?(?: 1 2)?"),
     ("gfdl-1.3", "documentation|gfdl", "(?:gfdl|gnu free documentation license)(?: version| v)?(?: 1 3)?"),
     ("gpl", "gpl|general public", "(?:gnu )?(?:gpl|general public license)"),
-    ("gpl-2", "gpl|general public", f"(?:(?:gnu )?gpl|gnu general public license{PUBLISHED})(?: version| v)? v?2(?: 0)?|version 2(?: 0)? of the gnu general public license"),
-    ("gpl-3", "gpl|general public", f"(?:(?:gnu )?gpl|gnu general public license{PUBLISHED})(?: version| v)? v?3(?: 0)?|version 3(?: 0)? of the gnu general public license"),
+    ("gpl-2", "gpl|general public", f"(?:(?:gnu )?gpl|gnu general public license{PUBLISHED})(?: version| v)? ?v?2(?: 0)?|version 2(?: 0)? of the gnu general public license"),
+    ("gpl-3", "gpl|general public", f"(?:(?:gnu )?gpl|gnu general public license{PUBLISHED})(?: version| v)? ?v?3(?: 0)?|version 3(?: 0)? of the gnu general public license"),
     ("isc", "isc", "isc"),
     ("lgpl", "lgpl|lesser|library general", "(?:gnu )?(?:lgpl|(?:lesser|library) general public license)"),
-    ("lgpl-2.1", "lgpl|lesser", f"(?:(?:gnu )?lgpl|gnu lesser general public license{PUBLISHED})(?: version| v)? v?2 1|version 2 1 of the gnu lesser general public license"),
-    ("lgpl-3", "lgpl|lesser", f"(?:(?:gnu )?lgpl|gnu lesser general public license{PUBLISHED})(?: version| v)? v?3(?: 0)?|version 3(?: 0)? of the gnu lesser general public license"),
+    ("lgpl-2.1", "lgpl|lesser", f"(?:(?:gnu )?lgpl|gnu lesser general public license{PUBLISHED})(?: version| v)? ?v?2 1|version 2 1 of the gnu lesser general public license"),
+    ("lgpl-3", "lgpl|lesser", f"(?:(?:gnu )?lgpl|gnu lesser general public license{PUBLISHED})(?: version| v)? ?v?3(?: 0)?|version 3(?: 0)? of the gnu lesser general public license"),
     ("lppl-1.3", "latex|lppl", "(?:lppl|latex project public license)(?: version| v)?(?: 1 3c?)?"),
     ("mit", "mit|expat", "(?:mit|expat)"),
-    ("mpl-2", "mozilla|mpl", "(?:mpl|mozilla public license)(?: version| v)? v?2(?: 0)?"),
+    ("mpl-2", "mozilla|mpl", "(?:mpl|mozilla public license)(?: version| v)? ?v?2(?: 0)?"),
     ("ms-pl", "microsoft", "microsoft public"),
     ("ms-rl", "microsoft", "microsoft reciprocal"),
     ("ncsa", "illinois|ncsa", "(?:ncsa|university of illinois ncsa)(?: open source)?"),
@@ -83,16 +83,18 @@ LICENSES = [
 
 TERMS = "(?:the |an? )?(?:(?:terms|conditions|terms and conditions) of (?:the |an? )?)?"
 
-#: How notices name a license, with how sure each wording is from 0 to 100.
+#: How notices name a license: the wording, a sign that every such notice holds, and how sure it is from 0 to 100.
+#: The last one is a further license of a list, as in "licensed under MIT or Apache 2".
 WORDINGS = [
-    ("spdx license identifier {}", 95),
-    ("licen[cs]ed (?:to you )?under " + TERMS + "{}(?: licen[cs]e)?", 90),
-    ("(?:released|distributed|available|published|provided) under " + TERMS + "{}(?: licen[cs]e)?", 85),
-    ("subject to " + TERMS + "{}(?: licen[cs]e)?", 75),
-    ("under (?:the )?(?:terms|conditions|terms and conditions) of (?:the |an? )?{}(?: licen[cs]e)?", 80),
-    ("governed by (?:the |an? )?{}(?: licen[cs]e)?", 75),
-    ("licen[cs]e {}", 65),
-    ("{} licen[cs]e", 60),
+    ("spdx license identifier {}", "spdx", 95),
+    ("licen[cs]ed (?:to you )?under " + TERMS + "{}(?: licen[cs]e)?", "licen[cs]ed", 90),
+    ("(?:released|distributed|available|published|provided) under " + TERMS + "{}(?: licen[cs]e)?", " under ", 85),
+    ("subject to " + TERMS + "{}(?: licen[cs]e)?", "subject to ", 75),
+    ("under (?:the )?(?:terms|conditions|terms and conditions) of (?:the |an? )?{}(?: licen[cs]e)?", "under ", 80),
+    ("governed by (?:the |an? )?{}(?: licen[cs]e)?", "governed by ", 75),
+    ("licen[cs]e {}", "licen[cs]e ", 65),
+    ("{} licen[cs]e", " licen[cs]e", 60),
+    ("(?<= or | and | or the | and the ){}(?: licen[cs]e)?(?<= (?:licen[cs]ed|released|available|distributed) under [a-z0-9 ]{{1,90}})", " under ", 80),
 ]
 
 GRANTED = "permission is hereby granted free of charge to any person obtaining a copy"
@@ -143,8 +145,10 @@ OTHER_NOTICES = [
     ("public-domain", "domain", "(?:dedicated to|released into|placed in|in) the public domain", 50),
 ]
 
-#: A text without any of these has no notice.
-GATE = r"(?i)licen[cs]|spdx| under | subject to |reserved|public domain|cc by nc|hereby granted|redistributions of|held liable|unencumbered"
+#: A text without a sign of any rule has no notice.
+GATE = "(?i)" + "|".join(
+    dict.fromkeys([sign for _, sign, _ in WORDINGS] + [k for _, keys, _, _ in LICENSE_TEXTS + OTHER_NOTICES for k in keys.split("|")] + [*BASE_PHRASES])
+)
 
 RULE_TYPE = "array<struct<label:string,keywords:array<string>,pattern:string,sure:int,base:boolean>>"
 
@@ -156,7 +160,7 @@ def signature_rules() -> list[dict]:
     }
     return [
         *[rule(label, phrase, phrase, 100, True) for phrase, label in BASE_PHRASES.items()],
-        *[rule(label, key, w.format(f"(?:{names})"), sure) for label, key, names in LICENSES for w, sure in WORDINGS],
+        *[rule(label, key, w.format(f"(?:{names})"), sure) for label, key, names in LICENSES for w, _, sure in WORDINGS],
         *[rule(*notice) for notice in LICENSE_TEXTS + OTHER_NOTICES],
     ]
 

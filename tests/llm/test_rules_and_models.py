@@ -74,11 +74,41 @@ def test_standard_license_notices(spark):
         ("made available under the terms of the Eclipse Public License 2.0 which is available at", "epl-2"),
         ("This is free and unencumbered software released into the public domain.", "unlicense"),
         ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", "bsd"),
+        ("This program is licensed under GPLv3", "gpl-3"),
+        ("licensed under the GPLv2+ by its authors", "gpl-2"),
+        ("The library is released under LGPLv3.", "lgpl-3"),
+        ("Use is governed by the MPL 2.0", "mpl-2"),
+        ("See http://creativecommons.org/publicdomain/zero/1.0/", "cc0"),
+        ("Dual licensed under MIT or Apache-2.0, as you like", "mit apache-2"),
+        ("licensed under the Apache License, Version 2.0 or the MIT license", "apache-2 mit"),
         ("They were granted a permission to build under the old bridge, subject to a fee.", None),
     ]
     docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(notices)], "doc_id long, text string")
     found = {notices[r["doc_id"]][0]: r["outer"]["labels"] if r["outer"] else [] for r in licenses.scan_licenses(docs).collect()}
-    assert found == {text: [label] if label else [] for text, label in notices}
+    assert found == {text: label.split() if label else [] for text, label in notices}
+
+
+def test_license_columns_match_plain_python(spark, tmp_path):
+    rng = random.Random(11)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    parts = ["under", "the", "MIT", "License", "apache", "VERSION", "2", "cc", "by", "nc", "é", "x_y", "under the MIT license", "Apache-License, version 2", "CC BY-NC"]
+    texts = [None, "", "..."] + [rng.choice([" ", ", ", "-", "\n"]).join(rng.choices(parts, k=rng.randint(1, 60))) for _ in range(200)]
+    texts.append("cc by nc " * 5000 + "word " * 50000)
+    rows = [(i, t, "x") for i, t in enumerate(texts)] + [(5, texts[5], None), (None, "cc by nc", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, words string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = licenses.document_licenses(spark, str(tmp_path)).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), "cc by nc" if r["doc_id"] is None else texts[r["doc_id"]] or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
+        places = [(i, label) for p, label in phrases.items() for i in range(len(words)) if words[i : i + len(p.split())] == p.split()]
+        starts, labels = [i for i, _ in places], {label for _, label in places}
+        assert (r["n_words"], r["n_base"]) == (len(words), len(places))
+        assert (r["first_word"], r["last_word"]) == (min(starts, default=None), max(starts, default=None))
+        assert r["base_labels"] == ",".join(sorted(labels)) and labels <= set(r["labels"].split(","))
+        assert r["labels"] == ",".join(sorted(set(r["labels"].split(",")))) and 0 <= r["score"] <= 1
+    documents = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert licenses.scan_licenses(documents.limit(0)).count() == 0
 
 
 def test_url_rules(spark):
