@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.session import materialize
+from newslens.session import fresh_path, materialize
 from newslens.sources.tables import read_dataset
 
 #: Words with at least this share of all tokens are frequent; there can't be more than its inverse.
@@ -36,7 +36,7 @@ PAIR_WEIGHT = 0.8
 LEVELS_PER_DOUBLING = 2
 PROBES, BITS_PER_ENTRY = 8, 12
 #: About how many pairs each filter holds, and each of the slots that it is built from.
-FILTER_PAIRS, SLOT_PAIRS = 10_000_000, 50_000
+FILTER_PAIRS, SLOT_PAIRS = 20_000_000, 50_000
 BLOCK_TOKENS = 500_000
 
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word holds a line break
@@ -186,6 +186,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("digest"))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written once, by column."""
+    path = fresh_path(rows.sparkSession, "word_model")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _arrays(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Keys in order and counts, of a table whose size has a fixed bound."""
     table = rows.select("key", "n").toArrow()
@@ -213,7 +220,7 @@ def fit(docs: DataFrame) -> tuple[WordModel, DataFrame]:
             totals = pa.array(words.exact[at] if len(words.exact) else at, mask=at < 0)
             yield pa.RecordBatch.from_arrays([*batch.columns, totals], ["key", "first", "n", "total"])
 
-    pairs = materialize(_pair_counts(docs).mapInArrow(with_total, "key long, first long, n long, total long"))
+    pairs = _stored(_pair_counts(docs).mapInArrow(with_total, "key long, first long, n long, total long"))
     led = pairs.where("total is not null").groupBy(F.col("first").alias("key")).agg(F.sum("n").alias("n"))
     leading, sums = _arrays(led)
     followed = np.zeros(len(frequent), dtype=np.int64)
@@ -303,7 +310,7 @@ def _scored_part(docs: DataFrame, model: WordModel, part: int) -> DataFrame:
                 )
 
     kinds = "n_tokens long, n_known long, base double, score double, rare array<struct<key: long, known: double, left: double>>"
-    return materialize(_texts(docs).mapInArrow(run, f"doc_id long, digest long, {kinds}").withColumn("part", F.lit(part)))
+    return _stored(_texts(docs).mapInArrow(run, f"doc_id long, digest long, {kinds}").withColumn("part", F.lit(part)))
 
 
 def score(docs: DataFrame, model: WordModel, counts: DataFrame) -> DataFrame:
