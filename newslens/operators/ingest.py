@@ -174,6 +174,52 @@ def further_pages(
     )
 
 
+def settled_responses(responses: DataFrame) -> DataFrame:
+    """One response per request: a successful one if there is any, otherwise the last."""
+    request = ["run_id", "endpoint", "batch_id", "page"]
+    best = Window.partitionBy(*request).orderBy(F.desc(_is_ok(F.col("status"))), F.desc("requested_at"), F.desc("response_id"))
+    return responses.withColumn("place", F.row_number().over(best)).where("place = 1").drop("place")
+
+
+def retry_plan(responses: DataFrame, quota: int = DAILY_QUOTA) -> DataFrame:
+    """Article requests without a successful response, in the order to send them.
+
+    Wanted are page one of every listed batch, the further pages its total asks for, and any page
+    requested before. The open ones of a day's runs are numbered by page, run and batch;
+    ``allowed`` are those that the day's quota has room for after all requests made that day.
+    """
+    request = ["run_id", "batch_id", "page"]
+    batches = source_batches(source_listing(responses))
+    made = (
+        responses.where((F.col("endpoint") == "everything") & F.col("page").isNotNull())
+        .groupBy(*request)
+        .agg(F.max(_is_ok(F.col("status"))).alias("answered"))
+    )
+    wanted = batches.select("run_id", "batch_id", F.lit(1).alias("page")).union(further_pages(responses)).union(made.select(*request))
+    still_open = (
+        wanted.distinct()
+        .join(batches, ["run_id", "batch_id"])
+        .join(made, request, "left")
+        .where(~F.coalesce("answered", F.lit(False)))
+    )
+    run_days = responses.groupBy("run_id").agg(utc_date(F.min("requested_at")).alias("plan_date"))
+    sent = responses.groupBy(utc_date("requested_at").alias("plan_date")).agg(F.count(F.lit(1)).alias("sent"))
+    in_order = Window.partitionBy("plan_date").orderBy("page", "run_id", "batch_id")
+    return (
+        still_open.join(run_days, "run_id")
+        .join(sent, "plan_date", "left")
+        .withColumn("position", F.row_number().over(in_order).cast("bigint"))
+        .select(
+            *request,
+            "sources",
+            F.when(F.col("answered").isNull(), "missing").otherwise("failed").alias("reason"),
+            "plan_date",
+            "position",
+            (F.col("position") <= quota - F.coalesce("sent", F.lit(0))).alias("allowed"),
+        )
+    )
+
+
 def pagination_gap(responses: DataFrame) -> DataFrame:
     """Per batch with article responses: reported total against articles received."""
     ev = responses.where(F.col("endpoint") == "everything").select(

@@ -17,7 +17,7 @@ from newslens.operators.categories import category_counts, order_category_report
 from newslens.operators.feed import current_snapshot, latest_articles
 from newslens.operators.ingest import flatten_articles, ingest_status
 from newslens.operators.words import headline_token_rows, titled_rows
-from newslens.plans.headlines import HEADLINE_TOKENS_SQL
+from newslens.plans.headlines import HEADLINE_TOKENS_SQL, tokens_folder
 from newslens.plans.ingest import FLATTEN_RESPONSES_SQL, INGEST_STATUS_SQL
 from newslens.session import dataset_key, materialize, output_path
 from newslens.sinks.files import write_csv, write_json, write_single_file
@@ -258,7 +258,7 @@ def refresh_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = headline_token_rows(titled_rows(archive, snapshot, ag.ARCHIVE_PUBLISHER)).observe(
         observed, F.count(F.lit(1)).alias("rows")
     )
-    write_csv(tokens, output_path(spark, "headline_tokens_csv"))
+    write_csv(tokens, tokens_folder(spark, data_dir))
     token_rows = observed.get["rows"]
 
     return spark.createDataFrame(

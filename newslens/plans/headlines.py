@@ -15,8 +15,8 @@ from newslens.functions.text import ENGLISH_STOP_WORDS, STRIPPED_CHARACTERS
 from newslens.operators import words as w
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
 from newslens.operators.feed import current_snapshot, latest_articles
-from newslens.session import dataset_key, materialize, output_path
-from newslens.sinks.files import write_csv, write_csv_with_manifest, write_single_file
+from newslens.session import dataset_key, output_path
+from newslens.sinks.files import read_csv, write_csv, write_csv_with_manifest, write_single_file
 from newslens.sources.csv_manifest import read_csv_manifest
 from newslens.sources.tables import SENTIMENT_WORDS, read_archive, read_dataset, read_feed
 
@@ -150,14 +150,20 @@ def token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.headline_token_rows(titled(spark, data_dir))
 
 
+def tokens_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the token rows of an input are stored."""
+    return output_path(spark, "headline_tokens_csv", dataset_key(data_dir))
+
+
 def headline_tokens(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """Cleaned headline tokens with their publisher, one row per occurrence.
 
-    Writes the rows as CSV (parallel files; one sorted file only on request)
-    and returns them. They are checkpointed, so the text work runs once.
+    Writes the rows as CSV (parallel files; one sorted file only on request) to a
+    folder of this input and returns what is stored there.
     """
-    tokens = materialize(token_rows(spark, data_dir))
-    write_csv(tokens, output_path(spark, "headline_tokens_csv"))
+    folder = tokens_folder(spark, data_dir)
+    write_csv(token_rows(spark, data_dir), folder)
+    tokens = read_csv(spark, folder, TOKEN_SCHEMA)
     if single_file:
         write_single_file(
             tokens,

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
+from newslens.functions.dates import utc_date
 from newslens.operators import ingest as ing
 from newslens.session import materialize, output_path
 from newslens.sinks.snapshot import publish_snapshot, read_snapshot
-from newslens.sources.newsapi import replay_responses
-from newslens.sources.schemas import FEED_FIELDS
+from newslens.sources.newsapi import fetch_listing, fetch_pages, replay_responses
+from newslens.sources.schemas import FEED_FIELDS, RESPONSE_SCHEMA
 from newslens.sources.tables import read_responses, read_sources
 
 # DuckDB form of the publisher listing of each run.
@@ -276,37 +280,92 @@ def fetch_article_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_responses(article_requests(responses), responses)
 
 
-#: Response ids set aside for the pages of one batch.
-PAGE_IDS = 1_000
-
-
-def _as_responses(fetched: DataFrame, endpoint: str, run_id: int) -> DataFrame:
-    """Fetched rows in the recorded-response shape with deterministic response ids."""
-    base = F.lit(run_id).cast("bigint") * 1_000_000
-    if endpoint == "sources":
-        return fetched.select(
-            base.alias("response_id"),
-            F.col("run_id").cast("bigint"),
-            "requested_at",
-            F.lit("sources").alias("endpoint"),
-            F.lit(None).cast("int").alias("batch_id"),
-            F.lit(None).cast("int").alias("page"),
-            "status",
-            "body",
-            "error",
+RETRY_PLAN_SQL = _BATCHES_CTE + r"""
+, made AS (
+  SELECT run_id, batch_id, page, bool_or(status IS NOT NULL AND status = 200) AS answered FROM api_responses
+  WHERE endpoint = 'everything' AND page IS NOT NULL GROUP BY ALL),
+wanted AS (
+  SELECT run_id, batch_id, 1 AS page FROM batches
+  UNION SELECT run_id, batch_id, page FROM (""" + PAGES_TO_FETCH_SQL + r""")
+  UNION SELECT run_id, batch_id, page FROM made),
+run_days AS (SELECT run_id, CAST(timezone('UTC', min(requested_at)) AS DATE) AS plan_date FROM api_responses GROUP BY run_id),
+sent AS (SELECT CAST(timezone('UTC', requested_at) AS DATE) AS plan_date, COUNT(*) AS n FROM api_responses GROUP BY ALL),
+numbered AS (
+  SELECT w.run_id, CAST(w.batch_id AS INTEGER) AS batch_id, CAST(w.page AS INTEGER) AS page, b.sources,
+         CASE WHEN m.answered IS NULL THEN 'missing' ELSE 'failed' END AS reason, d.plan_date,
+         row_number() OVER (PARTITION BY d.plan_date ORDER BY w.page, w.run_id, w.batch_id) AS position
+  FROM wanted w JOIN batches b USING (run_id, batch_id) JOIN run_days d USING (run_id)
+  LEFT JOIN made m USING (run_id, batch_id, page)
+  WHERE NOT coalesce(m.answered, false))
+SELECT n.*, n.position <= 100 - coalesce(s.n, 0) AS allowed FROM numbered n LEFT JOIN sent s USING (plan_date)
+"""
+
+
+def retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests to repeat or still to make after each day's runs, and which ones the quota allows."""
+    return ing.retry_plan(read_responses(spark, data_dir))
+
+
+#: Response ids set aside for the pages of one batch, for one round of requests and for a run.
+PAGE_IDS, ROUND_IDS, RUN_IDS = 1_000, 1_000_000, 1_000_000_000
+
+RECORD_SCHEMA = StructType([*RESPONSE_SCHEMA.fields, StructField("request_date", DateType())])
+
+
+class IngestRecord:
+    """All responses of live runs, stored by day and run, and each run's outcome beside them.
+
+    A run reads its own partition and the outcomes; the quota looks at one day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder, self.outcomes_folder = spark, folder.rstrip("/"), f"{folder.rstrip('/')}-outcomes"
+
+    def _read(self, folder: str, schema: StructType | str) -> DataFrame:
+        try:
+            return self.spark.read.schema(schema).parquet(folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)  # nothing recorded yet
+
+    def responses(self) -> DataFrame:
+        return self._read(self.folder, RECORD_SCHEMA)
+
+    def of_run(self, run_id: int) -> DataFrame:
+        return self.responses().where(F.col("run_id") == run_id).drop("request_date")
+
+    def append(self, fetched: DataFrame, endpoint: str, earlier: DataFrame | None = None) -> None:
+        """Adds fetched responses; ``earlier`` counts the ``rounds`` in which a request was sent before."""
+        rows = fetched.withColumn("rounds", F.lit(0)) if earlier is None else fetched.join(earlier, ["run_id", "batch_id", "page"], "left")
+        place = F.lit(0)
+        if endpoint == "everything":
+            place = 1 + F.coalesce("rounds", F.lit(0)) * ROUND_IDS + F.col("batch_id").cast("bigint") * PAGE_IDS + F.col("page") - 1
+        else:
+            rows = rows.withColumns({"batch_id": F.lit(None).cast("int"), "page": F.lit(None).cast("int")})
+        named = rows.select(
+            (F.col("run_id") * RUN_IDS + place).alias("response_id"), "run_id", "requested_at", F.lit(endpoint).alias("endpoint"),
+            "batch_id", "page", "status", "body", "error", utc_date("requested_at").alias("request_date"),
         )
-    rid = base + 1 + F.col("batch_id").cast("bigint") * PAGE_IDS + (F.col("page") - 1)
-    return fetched.select(
-        rid.alias("response_id"),
-        F.col("run_id").cast("bigint"),
-        "requested_at",
-        F.lit("everything").alias("endpoint"),
-        "batch_id",
-        "page",
-        "status",
-        "body",
-        "error",
-    )
+        named.write.mode("append").partitionBy("request_date", "run_id").parquet(self.folder)
+
+    def requests_left(self, quota: int) -> int:
+        """How many requests today's quota still allows."""
+        today = datetime.now(timezone.utc).date()
+        return max(0, quota - self.responses().where(F.col("request_date") == today).count())
+
+    def settle(self, run_id: int, store: str) -> DataFrame:
+        """Notes a run's outcome, publishes its articles if no newer run has any, and returns its status row."""
+        responses = ing.settled_responses(self.of_run(run_id))
+        status = materialize(ing.ingest_status(responses))
+        listed = responses.where(F.col("endpoint") == "sources").agg(F.max("requested_at").alias("listed_at"))
+        outcome = status.select("run_id", "status_code").join(listed)
+        outcome.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(self.outcomes_folder)
+        usable = self._read(self.outcomes_folder, "status_code int, listed_at timestamp, run_id long").where(F.col("status_code").isin(200, 201))
+        newest = usable.orderBy(F.desc("listed_at"), F.desc("run_id")).first()
+        if newest is not None and newest["run_id"] == run_id:
+            publish_snapshot(ing.flatten_articles(responses).select(*FEED_FIELDS), store, version=f"run-{run_id}")
+        return status
 
 
 def run_ingest(
@@ -320,58 +379,64 @@ def run_ingest(
     max_pages: int = 1,
     page_size: int = ing.PAGE_SIZE,
     concurrency: int = 4,
+    quota: int = ing.DAILY_QUOTA,
 ) -> DataFrame:
     """One live ingest run: list publishers, fetch article pages, record, report, publish.
 
     Every response is appended to the record once; each later step reads the
-    record, never the network, so rerunning a recorded run repeats no request.
-    Page one is fetched for every batch of twenty ids; with ``max_pages`` above
-    one, the further pages that page one's total asks for follow. A run whose
+    record, never the network, so rerunning a recorded run repeats no request
+    (``resend_open_requests`` does). Page one is fetched for every batch of twenty ids; with ``max_pages``
+    above one, the further pages that page one's total asks for follow. Requests beyond
+    the day's ``quota`` are not sent; without room for the listing nothing starts. A run whose
     status is 200 or 201 replaces the feed snapshot (staged, then switched),
     unless a newer such run is recorded; a 500 run leaves it as it was. Returns the run's status row.
     """
-    from newslens.sources.newsapi import fetch_listing, fetch_pages
-    from newslens.sources.schemas import RESPONSE_SCHEMA
-
-    record_dir = record_dir or output_path(spark, "api_responses")
-    store = store or output_path(spark, "feed_snapshot")
-
-    def all_recorded() -> DataFrame:
-        try:
-            rows = spark.read.schema(RESPONSE_SCHEMA).parquet(record_dir)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return spark.createDataFrame([], RESPONSE_SCHEMA)  # nothing recorded yet
-        return rows
-
-    def recorded() -> DataFrame:
-        return all_recorded().where(F.col("run_id") == run_id)
-
-    def append(responses: DataFrame) -> None:
-        responses.write.mode("append").parquet(record_dir)
+    record = IngestRecord(spark, record_dir or output_path(spark, "api_responses"))
 
     def fetch_missing(requests: DataFrame) -> None:
         # Only requests with no recorded response go out, so a run stopped
         # part-way resumes where it stopped and never repeats a request.
-        done = recorded().where(F.col("endpoint") == "everything").select("batch_id", "page")
-        todo = materialize(requests.join(done, ["batch_id", "page"], "left_anti"))
-        if todo.limit(1).count() > 0:
-            append(_as_responses(fetch_pages(todo, article_transport, concurrency), "everything", run_id))
-
-    if recorded().where(F.col("endpoint") == "sources").limit(1).count() == 0:
-        append(_as_responses(fetch_listing(spark, run_id, listing_transport, country), "sources", run_id))
-    batches = ing.source_batches(ing.source_listing(recorded()))
+        done = record.of_run(run_id).where(F.col("endpoint") == "everything").select("batch_id", "page")
+        missing = requests.join(done, ["batch_id", "page"], "left_anti").orderBy("page", "batch_id")
+        todo = materialize(missing.limit(record.requests_left(quota)))
+        if todo.count():
+            record.append(fetch_pages(todo, article_transport, concurrency), "everything")
+
+    if record.of_run(run_id).where(F.col("endpoint") == "sources").limit(1).count() == 0:
+        if not record.requests_left(quota):
+            raise RuntimeError(f"the quota of {quota} requests a day is used up")
+        record.append(fetch_listing(spark, run_id, listing_transport, country), "sources")
+    batches = materialize(ing.source_batches(ing.source_listing(record.of_run(run_id))))
     fetch_missing(batches.select("run_id", "batch_id", "sources", F.lit(1).alias("page")))
     if max_pages > 1:
-        more = ing.further_pages(recorded(), page_size, max_pages).join(batches, ["run_id", "batch_id"])
+        more = ing.further_pages(record.of_run(run_id), page_size, max_pages).join(batches, ["run_id", "batch_id"])
         fetch_missing(more.select("run_id", "batch_id", "sources", "page"))
-    responses = recorded()
-    status = materialize(ing.ingest_status(responses))
-    code = status.first()["status_code"]
-    if code in (200, 201) and ing.latest_usable_run(all_recorded()) == run_id:
-        publish_snapshot(ing.flatten_articles(responses).select(*FEED_FIELDS), store, version=f"run-{run_id}")
-    return status
+    return record.settle(run_id, store or output_path(spark, "feed_snapshot"))
+
+
+def resend_open_requests(
+    spark: SparkSession,
+    article_transport,
+    record_dir: str | None = None,
+    store: str | None = None,
+    concurrency: int = 4,
+    quota: int = ing.DAILY_QUOTA,
+) -> DataFrame:
+    """Sends today's failed and missing requests again, as far as the quota allows.
+
+    Follows ``retry_plan`` over the runs of today. The runs concerned get a new outcome, and the
+    newest usable one is published. Returns the requests sent, as planned.
+    """
+    record = IngestRecord(spark, record_dir or output_path(spark, "api_responses"))
+    today = record.responses().where(F.col("request_date") == datetime.now(timezone.utc).date()).drop("request_date")
+    plan = materialize(ing.retry_plan(today, quota).where("allowed"))
+    run_ids = [r["run_id"] for r in plan.select("run_id").distinct().orderBy("run_id").collect()]
+    if run_ids:
+        earlier = today.where(F.col("endpoint") == "everything").groupBy("run_id", "batch_id", "page").agg(F.count(F.lit(1)).alias("rounds"))
+        record.append(fetch_pages(plan, article_transport, concurrency), "everything", materialize(earlier))
+    for run_id in run_ids:
+        record.settle(run_id, store or output_path(spark, "feed_snapshot"))
+    return plan
 
 
 def publisher_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:

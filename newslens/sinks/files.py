@@ -54,6 +54,11 @@ def write_csv(df: DataFrame, path: str, append: bool = False) -> None:
     df.write.mode(_mode(append)).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows that ``write_csv`` left in a folder, nulls and empty strings as they were."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+
+
 def write_single_file(df: DataFrame, path: str, order_by: list, fmt: str = "json") -> None:
     """One output file in the given order: collapse at the sink, then sort inside it."""
     single = df.repartition(1).sortWithinPartitions(*order_by)

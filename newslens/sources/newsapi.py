@@ -8,7 +8,7 @@ the request table is cut into. The API key is read from the environment on the
 worker, so it never enters a query plan.
 
 Fetching inside a lazy plan repeats requests on every action or task retry, so
-callers write the responses once (``record``) and derive everything else from
+callers write the responses once and derive everything else from
 the recorded table. ``replay_responses`` answers a request table from such a
 record instead of the network.
 """
@@ -184,9 +184,3 @@ def replay_responses(requests: DataFrame, recorded: DataFrame) -> DataFrame:
         "body",
         F.when(missing, F.lit("no recorded response")).otherwise(F.col("error")).alias("error"),
     )
-
-
-def record(responses: DataFrame, path: str) -> DataFrame:
-    """Write fetched responses once and return the stored copy for all later use."""
-    responses.write.mode("append").parquet(path)
-    return responses.sparkSession.read.parquet(path)

@@ -48,6 +48,7 @@ CASES = [
     (ingest.source_directory_changes, ingest.SOURCE_DIRECTORY_CHANGES_SQL),
     (ingest.flatten_responses, ingest.FLATTEN_RESPONSES_SQL),
     (ingest.publisher_failed_requests, ingest.PUBLISHER_FAILED_REQUESTS_SQL),
+    (ingest.retry_plan, ingest.RETRY_PLAN_SQL),
     (feed.publisher_activity_gaps, feed.PUBLISHER_ACTIVITY_GAPS_SQL),
     (feed.article_fetch_lifetime, feed.ARTICLE_FETCH_LIFETIME_SQL),
     (feed.feed_title_edits, feed.FEED_TITLE_EDITS_SQL),

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from newslens.plans import ingest
+from newslens.sinks.snapshot import read_snapshot
 from newslens.sources.newsapi import fetch_pages
 from tests.conftest import bag
 
@@ -217,6 +218,44 @@ def test_old_run_never_replaces_a_newer_snapshot(spark, tmp_path):
     assert [r.url for r in read_snapshot(spark, store).collect()] == ["new"]
 
 
+def test_failed_requests_are_sent_again_within_the_quota(spark, tmp_path):
+    # Made-up publishers and answers for the test: five batches, of which two fail at first.
+    ids = [f"pub-{i:02d}" for i in range(100)]
+    record, store = str(tmp_path / "record"), str(tmp_path / "snapshot")
+
+    def listing(country):
+        return 200, json.dumps({"status": "ok", "sources": [{"id": i} for i in ids]}), None
+
+    def answer(failing):
+        def articles(sources, page):
+            first = sources[:6]
+            if first in failing:
+                return 500, "<html>", None
+            body = {"status": "ok", "totalResults": 1, "articles": [{"source": {"id": first}, "title": "t", "url": first}]}
+            return 200, json.dumps(body), None
+
+        return articles
+
+    def sent():
+        return ingest.IngestRecord(spark, record).responses().count()
+
+    # The listing and three of five batches are all that the quota allows.
+    status = ingest.run_ingest(spark, 5, listing, answer({"pub-20", "pub-40"}), record, store, quota=4).first()
+    assert (status.status_code, status.ok_batches, status.failed_batches) == (201, 1, 4) and sent() == 4
+    with pytest.raises(RuntimeError):
+        ingest.run_ingest(spark, 6, listing, answer(()), record, store, quota=4)
+    assert ingest.resend_open_requests(spark, answer(()), record, store, quota=4).count() == 0 and sent() == 4
+
+    plan = ingest.resend_open_requests(spark, answer({"pub-40"}), record, store, quota=7).collect()
+    assert sorted((r.batch_id, r.reason) for r in plan) == [(1, "failed"), (2, "failed"), (3, "missing")] and sent() == 7
+    ingest.resend_open_requests(spark, answer(()), record, store)
+    assert sent() == 9
+    assert ingest.run_ingest(spark, 5, None, None, record, store).first().status_code == 200
+    assert sorted(r.url for r in read_snapshot(spark, store).collect()) == ["pub-00", "pub-20", "pub-40", "pub-60", "pub-80"]
+    rows = ingest.IngestRecord(spark, record).responses().collect()
+    assert len({r.response_id for r in rows}) == len(rows) == 9
+
+
 def _batches(r: pd.DataFrame):
     out = {}
     for run, g in r[r.endpoint == "sources"].groupby("run_id"):
