@@ -50,29 +50,34 @@ def current_snapshot(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("fetched_at") == F.timestamp_micros(F.lit(latest)))
 
 
-def latest_articles(feed: DataFrame) -> DataFrame:
-    """One row per url: its newest version plus first/last fetch and fetch count.
+def article_versions(feed: DataFrame) -> DataFrame:
+    """Per url its newest version ``v`` and the times it was fetched at.
 
     One aggregate and one shuffle on ``url``: the greatest struct of fetch time
     and version fields is the newest version (null lowest), and it is combined on
     every map task first. The set of fetch times a url carries is bounded by the
     number of fetch runs.
     """
-    rows = feed.where(F.col("url").isNotNull())
-    agg = rows.groupBy("url").agg(
-        F.max(F.struct("fetched_at", *VERSION_ORDER)).alias("v"),
-        F.min("fetched_at").alias("first_fetched_at"),
-        F.collect_set("fetched_at").alias("fetches"),
+    return feed.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.max(F.struct("fetched_at", *VERSION_ORDER)).alias("v"), F.collect_set("fetched_at").alias("fetches")
     )
-    return agg.select(
+
+
+def articles_from_versions(versions: DataFrame) -> DataFrame:
+    return versions.select(
         "url",
         *[F.col("v")[c].alias(c) for c in ARTICLE_FIELDS if c != "url"],
-        "first_fetched_at",
+        F.array_min("fetches").alias("first_fetched_at"),
         F.col("v.fetched_at").alias("last_fetched_at"),
         F.size("fetches").cast("bigint").alias("fetch_count"),
     )
 
 
+def latest_articles(feed: DataFrame) -> DataFrame:
+    """One row per url: its newest version plus first/last fetch and fetch count."""
+    return articles_from_versions(article_versions(feed))
+
+
 def first_fetches(feed: DataFrame) -> DataFrame:
     """Per url, the row with the least fetched_at (ties: greatest publishedAt,
     then greatest source_id, so the choice never depends on row order).

@@ -1,151 +1,71 @@
 """The article table: feed snapshots upserted into one row per url.
 
-Rows are laid out by period: the 30-day span holding the article's first
-fetch. Each period lives in its own immutable Parquet folder, and a small state
-file maps every period to its live folder and lists the fetches already applied.
-
-A merge reads only the feed rows of fetches not applied yet (a literal predicate
-the Parquet scan can use to skip row groups) and aggregates them per url. One scan
-of the live table's ``url`` and ``first_fetched_at`` columns finds the period
-each incoming url already lives in; only those periods, plus the periods of
-new urls, are read in full, full-outer joined with the incoming rows and
-written as new folders. Re-fetches are days old, so a daily merge rewrites the
-newest periods, not the whole history. Only after the write commits is the
-state file switched. So:
-
-* applying snapshots one at a time, in any order, or all at once gives the same table,
-* a fetch that arrives late is merged by its fetch time: it never replaces a newer
-  version, and an article whose first fetch it turns out to be moves to that period,
-* rerunning an applied snapshot changes nothing,
-* a merge stopped part-way leaves the old state, and the next run resumes from it.
+An ordinary Parquet table, partitioned by the 30-day span in which an article came
+in. A merge takes the fetches not merged yet, finds the spans that their articles
+are stored in, and rewrites those partitions only. Re-fetches are days old, so a daily merge
+rewrites the newest spans, not the whole history.
+
+Each row keeps the times at which its article was fetched, so merging a fetch twice changes
+nothing: snapshots may come one at a time, in any order or all at once, and a merge that was
+stopped is simply run again.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newslens.operators.feed import ARTICLE_FIELDS, latest_articles
+from newslens.operators.feed import VERSION_ORDER, articles_from_versions, article_versions
 from newslens.session import materialize
-from newslens.sinks.files import read_text_file, write_text_file
 
-STATE = "_STATE"
 PERIOD_DAYS = 30
 _PERIOD_MICROS = PERIOD_DAYS * 86_400 * 1_000_000
 
 TABLE_SCHEMA = (
-    "url STRING, source_id STRING, source_name STRING, author STRING, title STRING, "
-    "description STRING, urlToImage STRING, publishedAt STRING, content STRING, "
-    "first_fetched_at TIMESTAMP, last_fetched_at TIMESTAMP, fetch_count BIGINT"
+    "url STRING, v STRUCT<fetched_at: TIMESTAMP, " + ", ".join(f"{c}: STRING" for c in VERSION_ORDER) + ">, "
+    "fetches ARRAY<TIMESTAMP>, period BIGINT"
 )
 
-_FIELDS = [c for c in ARTICLE_FIELDS if c != "url"]
-
-
-def _hadoop(spark: SparkSession):
-    return spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-
-
-def _exists(spark: SparkSession, folder: str) -> bool:
-    jvm, conf = _hadoop(spark)
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(conf).exists(path)
-
-
-def read_state(spark: SparkSession, store: str) -> dict | None:
-    if not _exists(spark, f"{store.rstrip('/')}/{STATE}"):
-        return None
-    return json.loads(read_text_file(spark, f"{store.rstrip('/')}/{STATE}"))
-
 
-def _switch_state(spark: SparkSession, store: str, state: dict) -> None:
-    jvm, conf = _hadoop(spark)
-    tmp = f"{store.rstrip('/')}/_state-{uuid.uuid4().hex}"
-    write_text_file(spark, tmp, json.dumps(state))
-    src = jvm.org.apache.hadoop.fs.Path(tmp)
-    dst = jvm.org.apache.hadoop.fs.Path(f"{store.rstrip('/')}/{STATE}")
-    fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), conf)
-    opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(src, dst, opts)
-
-
-def period_of(first_fetched_at: F.Column) -> F.Column:
-    """The storage period of an article: whole 30-day spans since the epoch, in UTC."""
-    return F.floor(F.unix_micros(first_fetched_at) / F.lit(_PERIOD_MICROS)).cast("bigint")
-
-
-def _read_folders(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(*folders)
+def _stored(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # nothing stored yet
 
 
 def read_article_table(spark: SparkSession, store: str) -> DataFrame:
-    state = read_state(spark, store)
-    folders = [] if state is None else sorted(state["periods"].values())
-    return _read_folders(spark, folders)
-
-
-def merge_articles(table: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert per-url aggregates of further fetches into the table.
-
-    No fetch is in both inputs, so fetch counts add up and the side with the
-    later last fetch holds the newest version.
-    """
-    t = table.alias("t")
-    n = incoming.alias("n")
-    merged = t.join(n, F.col("t.url") == F.col("n.url"), "full_outer")
-    newer = F.col("t.url").isNull() | (F.col("n.last_fetched_at") > F.col("t.last_fetched_at"))
-    count = F.coalesce("t.fetch_count", F.lit(0)) + F.coalesce("n.fetch_count", F.lit(0))
-    return merged.select(
-        F.coalesce("n.url", "t.url").alias("url"),
-        *[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in _FIELDS],
-        F.least("t.first_fetched_at", "n.first_fetched_at").alias("first_fetched_at"),
-        F.greatest("t.last_fetched_at", "n.last_fetched_at").alias("last_fetched_at"),
-        count.cast("bigint").alias("fetch_count"),
-    )
+    """Every article's newest version with its first and last fetch and fetch count."""
+    return articles_from_versions(_stored(spark, store, TABLE_SCHEMA))
 
 
 def merge_feed_into(feed: DataFrame, store: str, upto_micros: int | None = None) -> DataFrame:
-    """Apply every fetch not applied yet (up to ``upto_micros``) and return the table."""
-    spark = feed.sparkSession
-    state = read_state(spark, store) or {"periods": {}, "applied": []}
+    """Merge every fetch not merged yet (up to ``upto_micros``) and return the table."""
+    spark, store = feed.sparkSession, store.rstrip("/")
     # One value per fetch run: bounded by the fetch calendar.
-    fetches = {r[0] for r in feed.select(F.unix_micros("fetched_at")).distinct().collect()}
-    missing = sorted(
-        f for f in fetches.difference(state["applied"]) if f is not None and (upto_micros is None or f <= upto_micros)
-    )
+    merged_before = {r[0] for r in _stored(spark, f"{store}-fetches", "fetch BIGINT").collect()}
+    fetches = {r[0] for r in feed.select(F.unix_micros("fetched_at")).distinct().collect()} - merged_before - {None}
+    missing = sorted(f for f in fetches if upto_micros is None or f <= upto_micros)
     if not missing:
         return read_article_table(spark, store)
     pending = feed.where(
         F.col("fetched_at").between(F.timestamp_micros(F.lit(missing[0])), F.timestamp_micros(F.lit(missing[-1])))
         & F.unix_micros("fetched_at").isin(missing)
     )
-    periods: dict[str, str] = dict(state["periods"])
-    live = _read_folders(spark, sorted(periods.values()))
-    # Where each incoming url is stored now (one narrow scan) and where it belongs
-    # after the merge. Checkpointed: it is read twice below.
-    stored = live.select("url", F.col("first_fetched_at").alias("_stored"))
-    located = materialize(latest_articles(pending).join(stored, "url", "left"))
-    belongs = period_of(F.least("first_fetched_at", "_stored"))
-    # One value per 30-day span the update reaches: bounded by the calendar.
-    spans = located.select(F.explode(F.array(period_of(F.col("_stored")), belongs)).alias("period"))
-    touched = sorted(r[0] for r in spans.where("period IS NOT NULL").distinct().collect())
-    old = _read_folders(spark, [periods[str(p)] for p in touched if str(p) in periods])
-    merged = merge_articles(old, located.drop("_stored")).withColumn(
-        "period", period_of(F.col("first_fetched_at"))
+    table = _stored(spark, store, TABLE_SCHEMA)
+    came_in = F.floor(F.unix_micros(F.array_min("fetches")) / F.lit(_PERIOD_MICROS)).cast("bigint")
+    places = table.select("url", "period")
+    incoming = materialize(article_versions(pending).join(places, "url", "left").withColumn("period", F.coalesce("period", came_in)))
+    # One value per 30-day span that the fetches reach: bounded by the calendar.
+    touched = [r[0] for r in incoming.select("period").distinct().collect()]
+    both = table.where(F.col("period").isin(touched)).unionByName(incoming)
+    merged = both.groupBy("url").agg(
+        F.max("v").alias("v"), F.array_distinct(F.flatten(F.collect_list("fetches"))).alias("fetches"), F.min("period").alias("period")
     )
-    version = f"{store.rstrip('/')}/version={missing[-1]}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").partitionBy("period").parquet(version)
-    for p in touched:
-        folder = f"{version}/period={p}"
-        if _exists(spark, folder):
-            periods[str(p)] = folder
-        else:  # all of its articles moved to earlier periods, or none had a url
-            periods.pop(str(p), None)
-    _switch_state(spark, store, {"periods": periods, "applied": sorted({*state["applied"], *missing})})
+    # Checkpointed first, as the partitions read are the ones replaced.
+    materialize(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(store)
+    spark.createDataFrame([(f,) for f in missing], "fetch BIGINT").coalesce(1).write.mode("append").parquet(f"{store}-fetches")
     return read_article_table(spark, store)

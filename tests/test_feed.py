@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from newslens.operators.feed import latest_articles
 from newslens.plans import agencies, feed
-from newslens.sinks.article_table import merge_feed_into, read_state
+from newslens.sinks.article_table import merge_feed_into
 from newslens.sources.tables import read_feed
 from tests.conftest import bag
 
@@ -41,15 +41,17 @@ def test_incremental_merge_equals_all_at_once(spark, sf001, tmp_path):
     fetches = sorted(r[0] for r in rows.select(F.unix_micros("fetched_at")).distinct().collect())
     store = str(tmp_path / "articles")
     merge_feed_into(rows, store, upto_micros=fetches[len(fetches) // 3])
+    first_files = set(spark.read.parquet(store).inputFiles())
     merge_feed_into(rows, store, upto_micros=fetches[2 * len(fetches) // 3])
     merge_feed_into(rows, store)
     again = merge_feed_into(rows, store)  # rerun: nothing new to apply
     want = latest_articles(rows)
     assert bag(again.collect()) == bag(want.collect())
-    # Later merges rewrite only the periods they touch: older periods keep the
-    # folders written by the first merge.
-    versions = {folder.split("/period=")[0] for folder in read_state(spark, store)["periods"].values()}
-    assert len(versions) >= 2
+    # Later merges rewrite only the partitions they touch: older ones keep their files.
+    assert first_files & set(spark.read.parquet(store).inputFiles())
+    # A merge that stopped before it was noted down is run again.
+    spark.createDataFrame([(f,) for f in fetches[:5]], "fetch BIGINT").write.mode("overwrite").parquet(f"{store}-fetches")
+    assert bag(merge_feed_into(rows, store).collect()) == bag(want.collect())
 
 
 def test_late_fetches_are_merged_by_their_time(spark, sf001, tmp_path):
