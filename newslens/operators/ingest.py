@@ -28,13 +28,13 @@ def _is_ok(status: Column) -> Column:
     return status.eqNullSafe(200)
 
 
-def listing_bodies(responses: DataFrame) -> DataFrame:
-    """Successful listings: (run_id, requested_at, sources array)."""
+def listing_bodies(responses: DataFrame, *keep: str) -> DataFrame:
+    """Successful listings: (run_id, requested_at, sources array) and the columns ``keep``."""
     parsed = responses.where(
         (F.col("endpoint") == "sources") & _is_ok(F.col("status"))
-    ).select("run_id", "requested_at", F.from_json("body", SOURCES_BODY).alias("b"))
+    ).select("run_id", "requested_at", *keep, F.from_json("body", SOURCES_BODY).alias("b"))
     return parsed.where(F.col("b.sources").isNotNull()).select(
-        "run_id", "requested_at", F.col("b.sources").alias("sources")
+        "run_id", "requested_at", *keep, F.col("b.sources").alias("sources")
     )
 
 

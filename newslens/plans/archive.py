@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslens.functions.dates import parse_instant, year_as_written
-from newslens.functions.text import UNICODE_WHITESPACE, is_blank, normalize_label, strip_whitespace
+from newslens.functions.dates import leading_date, parse_instant, year_as_written
+from newslens.functions.text import UNICODE_WHITESPACE, is_blank, non_empty_tokens, normalize_label, strip_whitespace
+from newslens.operators import series
+from newslens.operators.names import byline_names, one_slip_apart
 from newslens.plans.feed import PUBLISHED_INSTANT_CTE
-from newslens.session import broadcast_if_small, dataset_key, output_path
+from newslens.session import broadcast_if_small, dataset_key, materialize, output_path
 from newslens.sources.tables import read_archive, read_feed, read_sources
 
 # Runs of characters other than space, tab, line feed, vertical tab, form feed, carriage return.
@@ -248,3 +250,33 @@ def archive_to_partitioned_table(spark: SparkSession, data_dir: str) -> DataFram
     return stored.groupBy(F.col("publication_year").cast("int").alias("publication_year")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a headline word was unusually frequent in the archive."""
+    date = leading_date("date")
+    headlines = read_archive(spark, data_dir).where(date.isNotNull() & F.col("headline").isNotNull())
+    dated = headlines.select(F.trunc(date, "month").alias("month"), "headline")
+    # One row per calendar month.
+    by_month = dated.groupBy("month").count().orderBy("month").collect()
+    place = broadcast_if_small(spark.createDataFrame([(r["month"], i) for i, r in enumerate(by_month)], "month date, place int"))
+    words = dated.select("month", F.explode(F.array_distinct(non_empty_tokens("headline"))).alias("word"))
+    hits = words.groupBy("word", "month").agg(F.count(F.lit(1)).alias("hits")).join(place, "month")
+    return series.word_bursts(
+        hits.select("word", F.col("place").alias("month"), "hits"), [r["month"] for r in by_month], [r["count"] for r in by_month]
+    )
+
+
+def byline_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Author names that are probably misspellings of one another, the more frequent one first."""
+    archive = read_archive(spark, data_dir).where(F.col("link").isNotNull())
+    named = archive.select("link", F.explode(byline_names(F.col("authors"))).alias("name"))
+    names = materialize(named.groupBy("name").agg(F.count_distinct("link").alias("articles")))
+    a, b = (names.select(F.col("name").alias(side), F.col("articles").alias(f"{side}_articles")) for side in "ab")
+    pairs = one_slip_apart(names).join(a, "a").join(b, "b")
+    # The names of a pair are in order, so the first one leads unless the other has more articles.
+    ahead = F.col("a_articles") >= F.col("b_articles")
+    pick = lambda left, right, name: F.when(ahead, F.col(left)).otherwise(F.col(right)).alias(name)
+    return pairs.select(
+        pick("a", "b", "name"), pick("b", "a", "variant"), pick("a_articles", "b_articles", "name_articles"), pick("b_articles", "a_articles", "variant_articles")
+    )

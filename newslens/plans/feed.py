@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from newslens.functions.dates import month_as_written, parse_instant, utc_date, utc_hour, year_as_written
 from newslens.operators.feed import first_fetches, latest_articles
+from newslens.operators.ingest import listing_bodies
+from newslens.operators.series import lasting_shifts
 from newslens.session import broadcast_if_small, dataset_key, materialize, output_path
 from newslens.sinks.article_table import merge_feed_into
-from newslens.sources.tables import read_feed, read_sources
+from newslens.sources.tables import read_feed, read_responses, read_sources
 
 HOURS = 3600.0
 
@@ -368,8 +370,8 @@ def articles_per_publisher_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("source_id", "pub_date").agg(F.count_distinct("url").alias("articles"))
 
 
-def publisher_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven-day trailing mean of daily articles per listed publisher, gaps as zero."""
+def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per listed publisher and day from its first to its last day, gaps as zero."""
     daily = articles_per_publisher_day(spark, data_dir).where(F.col("source_id").isNotNull())
     spans = daily.groupBy("source_id").agg(
         F.min("pub_date").alias("lo"), F.max("pub_date").alias("hi")
@@ -377,9 +379,14 @@ def publisher_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = spans.select(
         "source_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("pub_date")
     )
-    filled = calendar.join(daily, ["source_id", "pub_date"], "left").select(
+    return calendar.join(daily, ["source_id", "pub_date"], "left").select(
         "source_id", "pub_date", F.coalesce(F.col("articles"), F.lit(0)).cast("bigint").alias("articles")
     )
+
+
+def publisher_rolling_7day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing mean of daily articles per listed publisher, gaps as zero."""
+    filled = daily_series(spark, data_dir)
     w = Window.partitionBy("source_id").orderBy("pub_date").rowsBetween(-6, Window.currentRow)
     return filled.withColumn("avg_7d", F.sum("articles").over(w) / 7.0)
 
@@ -595,3 +602,52 @@ def article_fetch_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count_if(F.col("fetch_count") == 1) / F.count(F.lit(1))).alias("fetched_once_share"),
         F.avg(span_days).alias("mean_span_days"),
     )
+
+
+def volume_shifts(spark: SparkSession, data_dir: str, least_days: int = 28) -> DataFrame:
+    """Dates on which a publisher's daily output changed lastingly, for four weeks at least."""
+    return lasting_shifts(daily_series(spark, data_dir), least_days)
+
+
+PUBLISHER_DETAILS_AT_FETCH_SQL = r"""
+WITH listings AS (
+  SELECT response_id, requested_at, CAST(json_extract(body, '$.sources') AS JSON[]) AS sources FROM api_responses
+  WHERE endpoint = 'sources' AND status = 200 AND json_valid(body) AND json_type(json_extract(body, '$.sources')) = 'ARRAY'),
+valid AS (
+  SELECT f.fetched_at, (SELECT arg_max(l.response_id, (l.requested_at, l.response_id)) FROM listings l WHERE l.requested_at <= f.fetched_at) AS listing_id
+  FROM (SELECT DISTINCT fetched_at FROM feed_articles) f),
+entries AS (
+  SELECT response_id AS listing_id, json_extract_string(s, '$.id') AS id, arg_min(s, pos) AS s FROM (
+    SELECT response_id, unnest(sources) AS s, generate_subscripts(sources, 1) AS pos FROM listings)
+  WHERE json_extract_string(s, '$.id') IS NOT NULL GROUP BY ALL)
+SELECT f.url, f.source_id, f.fetched_at, v.listing_id, CASE WHEN v.listing_id IS NOT NULL THEN e.id IS NOT NULL END AS listed,
+       json_extract_string(e.s, '$.name') AS name, json_extract_string(e.s, '$.category') AS category,
+       json_extract_string(e.s, '$.language') AS language, json_extract_string(e.s, '$.country') AS country
+FROM feed_articles f JOIN valid v USING (fetched_at) LEFT JOIN entries e ON e.listing_id = v.listing_id AND e.id = f.source_id
+"""
+
+
+def publisher_details_at_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed row with its publisher's details from the listing that was valid when it was fetched.
+
+    Later listing changes don't rewrite history. A publisher missing from the valid listing has no details.
+    """
+    feed = read_feed(spark, data_dir).select("url", "source_id", "fetched_at")
+    listings = listing_bodies(read_responses(spark, data_dir), "response_id")
+    # One row per fetch run and per listing, both daily, so the window stays small.
+    times = feed.select(F.col("fetched_at").alias("at"), F.lit(None).cast("bigint").alias("listing")).distinct().unionByName(
+        listings.select(F.col("requested_at").alias("at"), F.col("response_id").alias("listing"))
+    )
+    so_far = Window.orderBy("at", F.asc_nulls_last("listing")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    valid = times.withColumn("listing_id", F.last("listing", ignorenulls=True).over(so_far)).where("listing is null")
+    entries = (
+        listings.select(F.col("response_id").alias("listing_id"), F.posexplode("sources").alias("pos", "s"))
+        .groupBy("listing_id", F.col("s.id").alias("source_id"))
+        .agg(F.min_by("s", "pos").alias("s"), F.lit(True).alias("found"))
+    )
+    dated = feed.join(broadcast_if_small(valid.select(F.col("at").alias("fetched_at"), "listing_id")), "fetched_at")
+    return dated.join(broadcast_if_small(entries), ["listing_id", "source_id"], "left").select(
+        "url", "source_id", "fetched_at", "listing_id",
+        F.when(F.col("listing_id").isNotNull(), F.coalesce("found", F.lit(False))).alias("listed"),
+        *[F.col(f"s.{c}").alias(c) for c in ("name", "category", "language", "country")],
+    )

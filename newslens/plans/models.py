@@ -8,8 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newslens.functions.dates import parse_instant, utc_date
 from newslens.functions.text import non_empty_tokens
 from newslens.operators import models as m
+from newslens.operators import stories
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
 from newslens.operators.feed import latest_articles
 from newslens.operators.related import related_articles
@@ -108,29 +110,44 @@ def near_duplicate_headlines(spark: SparkSession, data_dir: str, threshold: floa
     return near_duplicate_groups(per_link, threshold)
 
 
-def syndicated_stories(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Feed articles of stories that several publishers carry.
+def story_articles(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """The latest version of every article of a story that several publishers carry, with its ``story_id``.
 
     Articles whose headlines are near copies, without the publisher's name at the
-    end, form one story, chains included. Reports can count each ``story_id`` once.
+    end, form one story, chains included.
     """
     rows = read_feed(spark, data_dir).unionByName(read_dataset(spark, data_dir, WIRE))
-    articles = materialize(latest_articles(rows).select("url", "source_name", "title"))
+    articles = materialize(latest_articles(rows).select("url", "source_name", "title", "publishedAt", "first_fetched_at"))
     ending = F.concat(F.lit(" - "), "source_name")
     headline = F.when(
         F.endswith("title", ending), F.expr("substring(title, 1, length(title) - length(source_name) - 3)")
     ).otherwise(F.col("title"))
     tokens = articles.select(F.col("url").alias("link"), F.array_distinct(non_empty_tokens(headline)).alias("tokens"))
     groups = near_duplicate_groups(tokens, threshold).withColumnRenamed("link", "url")
-    members = materialize(groups.join(articles.select("url", "source_name"), "url"))
+    members = materialize(groups.join(articles, "url"))
     shared = (
         members.groupBy("group_id")
         .agg(F.count_distinct("source_name").alias("publishers"))
         .where(F.col("publishers") >= 2)
     )
-    return members.join(shared, "group_id").select(
-        "url", "source_name", F.col("group_id").alias("story_id"), F.col("group_size").alias("articles"), "publishers"
-    )
+    return members.join(shared, "group_id").withColumnsRenamed({"group_id": "story_id", "group_size": "articles"})
+
+
+def syndicated_stories(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Feed articles of stories that several publishers carry; reports can count each ``story_id`` once."""
+    return story_articles(spark, data_dir, threshold).select("url", "source_name", "story_id", "articles", "publishers")
+
+
+def story_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much others follow each publisher on shared stories; followers that lead themselves count for more."""
+    carried = story_articles(spark, data_dir).select("story_id", "source_name", parse_instant("publishedAt").alias("published_at"))
+    return stories.story_leaders(materialize(carried.where("source_name is not null and published_at is not null")))
+
+
+def daily_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fetch day the ten stories that most publishers newly carried, with their first article."""
+    articles = story_articles(spark, data_dir).drop("articles", "publishers")
+    return stories.daily_briefing(materialize(articles.withColumn("day", utc_date("first_fetched_at"))))
 
 
 def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

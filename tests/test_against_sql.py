@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from newslens.plans import agencies, archive, categories, feed, headlines, ingest
+from newslens.plans import agencies, archive, categories, feed, headlines, ingest, search
 from tests.conftest import bag, duck
 
 CASES = [
@@ -49,6 +49,8 @@ CASES = [
     (ingest.flatten_responses, ingest.FLATTEN_RESPONSES_SQL),
     (ingest.publisher_failed_requests, ingest.PUBLISHER_FAILED_REQUESTS_SQL),
     (ingest.retry_plan, ingest.RETRY_PLAN_SQL),
+    (feed.publisher_details_at_fetch, feed.PUBLISHER_DETAILS_AT_FETCH_SQL),
+    (search.headline_search, search.HEADLINE_SEARCH_SQL),
     (feed.publisher_activity_gaps, feed.PUBLISHER_ACTIVITY_GAPS_SQL),
     (feed.article_fetch_lifetime, feed.ARTICLE_FETCH_LIFETIME_SQL),
     (feed.feed_title_edits, feed.FEED_TITLE_EDITS_SQL),
