@@ -50,6 +50,13 @@ def current_snapshot(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("fetched_at") == F.timestamp_micros(F.lit(latest)))
 
 
+def headline_without_publisher() -> F.Column:
+    """``title`` without " - " and the row's own ``source_name`` at its end."""
+    ending = F.concat(F.lit(" - "), "source_name")
+    bare = F.expr("substring(title, 1, length(title) - length(source_name) - 3)")
+    return F.when(F.endswith("title", ending), bare).otherwise(F.col("title"))
+
+
 def article_versions(feed: DataFrame) -> DataFrame:
     """Per url its newest version ``v`` and the times it was fetched at.
 

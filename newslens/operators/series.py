@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newslens.session import materialize
+
 #: Costs closer than this share count as equal.
 TIE = 1e-10
 
@@ -132,8 +134,50 @@ def lasting_shifts(daily: DataFrame, least_days: int = 28) -> DataFrame:
         values, days = pdf["articles"].to_numpy(), pdf["pub_date"].to_numpy()
         cuts = level_shifts(values, least_days)
         means = [float(part.mean()) for part in np.split(values, cuts)]
-        return pd.DataFrame(
-            {"source_id": pdf["source_id"].iloc[0], "shift_date": [days[c] for c in cuts], "mean_before": means[:-1], "mean_after": means[1:]}
-        )
+        found = {"source_id": pdf["source_id"].iloc[0], "shift_date": [days[c] for c in cuts], "mean_before": means[:-1], "mean_after": means[1:]}
+        return pd.DataFrame(found, index=range(len(cuts)), dtype=object)
 
     return daily.groupBy("source_id").applyInPandas(shifts, "source_id string, shift_date date, mean_before double, mean_after double")
+
+
+def _mean(values: F.Column, last: F.Column, n: int) -> F.Column:
+    """The mean of up to ``n`` entries that end at place ``last`` (from 1), 0 without any."""
+    part = F.slice(values, F.greatest(last - n + 1, F.lit(1)), F.least(F.greatest(last, F.lit(0)), F.lit(n)))
+    return F.coalesce(F.aggregate(part, F.lit(0.0), lambda a, b: a + b) / F.nullif(F.size(part), F.lit(0)), F.lit(0.0))
+
+
+def _monthly_guesses(counts: F.Column, known: F.Column, ahead: F.Column) -> dict[str, F.Column]:
+    """Simple forecasts for ``ahead`` (1 to 12) months after the first ``known`` ones."""
+    same_month = F.coalesce(F.try_element_at(counts, F.nullif(F.greatest(known + ahead - 12, F.lit(0)), F.lit(0))), F.lit(0)).cast("double")
+    year, two_years = _mean(counts, known, 12), _mean(counts, known, 24)
+    return {
+        "same month": same_month, "last year": year, "last two years": two_years,
+        "same month and last year": (same_month + year) / 2, "falling": F.greatest(F.lit(0.0), 2 * year - two_years),
+    }
+
+
+def monthly_forecast(counts: DataFrame, months: int) -> tuple[DataFrame, DataFrame]:
+    """Forecasts for the last twelve months and the next twelve, and how good each way of forecasting was.
+
+    ``counts`` holds (category, counts array<long>) with one entry for each of ``months`` months.
+    Forecasts for a year use earlier months only, in the way that had the least squared error over
+    all categories the year before. Returns (category, place, forecast, actual), places from 1, and
+    (first_place, way, squared_error).
+    """
+    years = [months - 24, months - 12, months]
+    cases = counts.withColumn("known", F.explode(F.array(*map(F.lit, years)))).withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    ways = _monthly_guesses(F.col("counts"), F.col("known"), F.col("ahead"))
+    place = F.col("known") + F.col("ahead")
+    actual = F.when((place >= 1) & (place <= months), F.try_element_at("counts", F.greatest(place, F.lit(1))))
+    guessed = materialize(cases.select("category", "known", place.alias("place"), actual.alias("actual"), *[g.alias(w) for w, g in ways.items()]))
+    errors = guessed.groupBy("known").agg(*[F.sum((F.col(w) - F.col("actual")) ** 2).alias(w) for w in ways]).collect()
+    error = {r["known"]: {w: r[w] for w in ways if r[w] is not None} for r in errors}
+
+    def best(known: int) -> str:
+        of_year = error.get(known)
+        return min(of_year, key=of_year.get) if of_year else "last year"
+
+    chosen = F.when(F.col("known") == months, F.col(best(months - 12))).otherwise(F.col(best(months - 24)))
+    forecasts = guessed.where(F.col("known") >= months - 12).select("category", "place", chosen.alias("forecast"), "actual")
+    report = [(known + 1, w, float(e)) for known, of_year in error.items() for w, e in of_year.items()]
+    return forecasts, counts.sparkSession.createDataFrame(report, "first_place int, way string, squared_error double")

@@ -8,11 +8,15 @@ stores its result as CSV, as the saved yearly-category query does.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from newslens.functions.dates import leading_date
+from newslens.functions.text import normalize_label
 from newslens.operators import categories as cat
+from newslens.operators.series import monthly_forecast
 from newslens.plans.archive import WHITESPACE_SQL
-from newslens.session import materialize, output_path
-from newslens.sinks.files import write_csv
+from newslens.session import dataset_key, materialize, output_path
+from newslens.sinks.files import write_csv, write_json
 from newslens.sources.catalog import read_catalog_table, register_inputs, table_name_for
 from newslens.sources.tables import ARCHIVE, read_archive
 
@@ -160,3 +164,25 @@ def category_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.groupBy("category", "publication_year", "publication_month").agg(
         F.count(F.lit(1)).alias("article_count")
     )
+
+
+def category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's forecast article count for the last twelve months and the coming twelve.
+
+    The last twelve months are forecast from earlier ones only, to show how good the forecasts are; the squared
+    errors of all ways tried are stored as JSON. Spellings of a category that differ in case or blanks count together.
+    """
+    month = F.trunc(leading_date("date"), "month")
+    rows = read_archive(spark, data_dir).select(normalize_label("category").alias("category"), month.alias("month"))
+    monthly = materialize(rows.where("month is not null and category <> ''").groupBy("category", "month").count())
+    first, last = monthly.agg(F.min("month"), F.max("month")).first()
+    if first is None:
+        return spark.createDataFrame([], "category string, month date, forecast double, actual long")
+    months = 12 * (last.year - first.year) + last.month - first.month + 1
+    place = (F.months_between("month", F.lit(first)) + 1).cast("int")
+    by_place = monthly.groupBy("category").agg(F.map_from_entries(F.collect_list(F.struct(place, "count"))).alias("held"), F.min(place).alias("start"))
+    counts = F.transform(F.sequence(F.lit(1), F.lit(months)), lambda i: F.coalesce(F.try_element_at("held", i), F.lit(0).cast("long")))
+    known = by_place.where(F.col("start") <= months - 12).select("category", counts.alias("counts"))
+    forecasts, errors = monthly_forecast(known, months)
+    write_json(errors.coalesce(1), output_path(spark, "category_forecast_errors", dataset_key(data_dir)))
+    return forecasts.select("category", F.add_months(F.lit(first), F.col("place") - 1).alias("month"), "forecast", "actual")

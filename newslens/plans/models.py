@@ -13,7 +13,7 @@ from newslens.functions.text import non_empty_tokens
 from newslens.operators import models as m
 from newslens.operators import stories
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
-from newslens.operators.feed import latest_articles
+from newslens.operators.feed import headline_without_publisher, latest_articles
 from newslens.operators.related import related_articles
 from newslens.operators.similarity import near_duplicate_groups
 from newslens.plans.ingest import feed_snapshot_from_responses
@@ -118,11 +118,8 @@ def story_articles(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
     """
     rows = read_feed(spark, data_dir).unionByName(read_dataset(spark, data_dir, WIRE))
     articles = materialize(latest_articles(rows).select("url", "source_name", "title", "publishedAt", "first_fetched_at"))
-    ending = F.concat(F.lit(" - "), "source_name")
-    headline = F.when(
-        F.endswith("title", ending), F.expr("substring(title, 1, length(title) - length(source_name) - 3)")
-    ).otherwise(F.col("title"))
-    tokens = articles.select(F.col("url").alias("link"), F.array_distinct(non_empty_tokens(headline)).alias("tokens"))
+    words = F.array_distinct(non_empty_tokens(headline_without_publisher()))
+    tokens = articles.select(F.col("url").alias("link"), words.alias("tokens"))
     groups = near_duplicate_groups(tokens, threshold).withColumnRenamed("link", "url")
     members = materialize(groups.join(articles, "url"))
     shared = (

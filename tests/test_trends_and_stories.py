@@ -15,7 +15,7 @@ import pytest
 
 from newslens.operators import names, series, stories
 from newslens.operators.search_index import HeadlineIndex
-from newslens.plans import archive, models
+from newslens.plans import archive, categories, models
 
 
 def test_bursts_have_the_least_cost():
@@ -175,3 +175,24 @@ def test_index_follows_its_documents(spark, tmp_path):
     found = sorted(tuple(r) for r in index.search(searches).collect())
     assert found == sorted(tuple(r) for r in fresh.search(searches).collect())
     assert [(s, rank, url) for s, rank, _, url, *_ in found] == [("quiet", 1, "c"), ("storm coast", 1, "a"), ("storm coast", 2, "d")]
+
+
+def test_forecasts_use_earlier_months_only(spark, sf001, tmp_path):
+    rows = spark.read.parquet(f"{sf001.replace('sf0.01', 'sf0.1')}/news_archive.parquet")
+    got = {(r["category"], r["month"]): r for r in categories.category_forecast(spark, sf001.replace("sf0.01", "sf0.1")).collect()}
+    months = sorted({month for _, month in got})
+    names = {category for category, _ in got}
+    assert len(months) == 24 and len(got) == 24 * len(names) and all(n == n.strip().upper() for n in names)
+    counts = {(r["c"], r["m"]): r["count"] for r in rows.selectExpr("upper(trim(category)) c", "trunc(try_cast(substr(date, 1, 10) as date), 'month') m").groupBy("c", "m").count().collect()}
+    error = naive = 0
+    for (category, month), r in got.items():
+        assert r["forecast"] >= 0 and (r["actual"] is None) == (month in months[12:])
+        if r["actual"] is not None:
+            assert r["actual"] == counts.get((category, month), 0)
+            error += (r["forecast"] - r["actual"]) ** 2
+            naive += (counts.get((category, month.replace(year=month.year - 1)), 0) - r["actual"]) ** 2
+    assert error <= naive
+    # What happens in the held-out months doesn't change their forecasts.
+    rows.where(f"not (try_cast(substr(date, 1, 10) as date) >= '{months[0]}' and crc32(link) % 2 = 0)").write.parquet(f"{tmp_path}/news_archive.parquet")
+    for r in categories.category_forecast(spark, str(tmp_path)).where(f"month < '{months[12]}'").collect():
+        assert r["forecast"] == got[r["category"], r["month"]]["forecast"]
