@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from newslens.session import broadcast_if_small, materialize
 
 
+#: Over how many places the nodes with one label are spread.
+LABEL_SLICES = 32
+
+
 def _ratio(threshold: float) -> tuple[int, int]:
     frac = Fraction(threshold).limit_denominator(10_000)
     return frac.numerator, frac.denominator
@@ -150,9 +154,14 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             F.least("label", F.coalesce("offer", "label")).alias("label"),
             F.col("label").alias("before"),
         )
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        # A label that many nodes share is met in several places.
+        heads = stepped.select(F.col("label").alias("node")).distinct()
+        hop = stepped.join(heads, "node", "left_semi").select(
+            F.col("node").alias("label"), F.col("label").alias("hop"), F.explode(F.sequence(F.lit(0), F.lit(LABEL_SLICES - 1))).alias("slice")
+        )
+        sliced = stepped.withColumn("slice", F.pmod(F.xxhash64("node"), F.lit(LABEL_SLICES)).cast("int"))
         updated = materialize(
-            stepped.join(hop, "label", "left").select(
+            sliced.join(hop, ["label", "slice"], "left").select(
                 "node",
                 F.least("label", F.coalesce("hop", "label")).alias("label"),
                 (F.least("label", F.coalesce("hop", "label")) < F.col("before")).alias("changed"),

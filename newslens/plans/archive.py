@@ -241,7 +241,8 @@ def archive_to_partitioned_table(spark: SparkSession, data_dir: str) -> DataFram
         "publication_year", year_as_written("date")
     )
     (
-        archive.write.mode("overwrite")
+        archive.hint("rebalance", "publication_year")  # a few files of even size per year
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("publication_year")
         .parquet(path)

@@ -226,40 +226,25 @@ def latest_feed_articles_all_at_once(spark: SparkSession, data_dir: str) -> Data
 
 def feed_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fetch: articles, new, kept and dropped against the previous fetch."""
-    snaps = read_feed(spark, data_dir).where(F.col("url").isNotNull()).select(
-        "fetched_at", "url"
-    ).distinct()
-    # One row per fetch run (daily), ordered to find each run's predecessor; the
-    # chain is small, so joining it to the (possibly huge) snapshots needs no shuffle.
-    runs = read_feed(spark, data_dir).select("fetched_at").distinct()
-    chain = materialize(
-        runs.select(
-            "fetched_at", F.lag("fetched_at").over(Window.orderBy("fetched_at")).alias("prev_fetch")
-        )
-    )
-    chain = broadcast_if_small(chain)
-    sizes = snaps.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("articles"))
-    prev_side = snaps.select(F.col("fetched_at").alias("prev_fetch"), "url")
-    kept = (
-        snaps.join(chain, "fetched_at")
-        .join(prev_side, ["prev_fetch", "url"])
-        .groupBy("fetched_at")
-        .agg(F.count(F.lit(1)).alias("kept_articles"))
+    feed = read_feed(spark, data_dir).select("fetched_at", "url")
+    # One row per fetch run (daily), so the window and the broadcast stay small.
+    in_order = Window.orderBy("fetched_at")
+    runs = materialize(feed.select("fetched_at").distinct().withColumn("run_before", F.lag("fetched_at").over(in_order)))
+    fetches = feed.where(F.col("url").isNotNull()).distinct()
+    fetched_before = F.lag("fetched_at").over(Window.partitionBy("url").orderBy("fetched_at"))
+    seen = fetches.withColumn("fetched_before", fetched_before).join(broadcast_if_small(runs), "fetched_at")
+    per_run = seen.groupBy("fetched_at").agg(
+        F.count(F.lit(1)).alias("articles"), F.count_if(F.col("fetched_before") == F.col("run_before")).alias("kept")
     )
-    prev_sizes = sizes.select(F.col("fetched_at").alias("prev_fetch"), F.col("articles").alias("prev_articles"))
-    out = (
-        chain.join(sizes, "fetched_at", "left")
-        .join(kept, "fetched_at", "left")
-        .join(prev_sizes, "prev_fetch", "left")
+    counted = runs.join(per_run, "fetched_at", "left").select(
+        "fetched_at", F.coalesce("articles", F.lit(0)).alias("articles"), F.coalesce("kept", F.lit(0)).alias("kept_articles")
     )
-    articles = F.coalesce(F.col("articles"), F.lit(0)).cast("bigint")
-    kept_n = F.coalesce(F.col("kept_articles"), F.lit(0)).cast("bigint")
-    return out.select(
+    return counted.select(
         "fetched_at",
-        articles.alias("articles"),
-        (articles - kept_n).alias("new_articles"),
-        kept_n.alias("kept_articles"),
-        (F.coalesce(F.col("prev_articles"), F.lit(0)) - kept_n).cast("bigint").alias("dropped_articles"),
+        "articles",
+        (F.col("articles") - F.col("kept_articles")).alias("new_articles"),
+        "kept_articles",
+        (F.lag("articles", 1, 0).over(in_order) - F.col("kept_articles")).alias("dropped_articles"),
     )
 
 

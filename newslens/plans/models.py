@@ -32,7 +32,7 @@ def headline_category_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
     Saves the fitted pipeline and writes the held-out accuracy next to it.
     """
-    units = m.labelled_headlines(read_archive(spark, data_dir)).cache()
+    units = materialize(m.labelled_headlines(read_archive(spark, data_dir)))
     train = units.where(~is_test_link(F.col("link")))
     test = units.where(is_test_link(F.col("link")))
     model = m.fit_category_model(train)
@@ -41,7 +41,7 @@ def headline_category_classifier(spark: SparkSession, data_dir: str) -> DataFram
     scored = m.predict_categories(model, test, "headline").select(
         "link", "category", "predicted_category"
     )
-    scored = scored.cache()
+    scored = materialize(scored)
     stats = scored.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("category") == F.col("predicted_category")).alias("hits"),

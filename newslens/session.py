@@ -47,16 +47,7 @@ def output_root(spark: SparkSession) -> str:
     """Root folder for every sink, catalog location and streaming checkpoint."""
     root = _conf(spark, OUTPUT_ROOT_CONF)
     if root is None:
-        base = _conf(spark, CHECKPOINT_CONF)
-        if base is None:
-            ensure_checkpoint_dir(spark)
-            base = _conf(spark, CHECKPOINT_CONF)
-        if base is None:
-            if not spark.sparkContext.master.startswith("local"):
-                raise RuntimeError(
-                    f"set {OUTPUT_ROOT_CONF} or {CHECKPOINT_CONF} to a shared folder"
-                )
-            base = tempfile.mkdtemp(prefix="newslens-")
+        base = _conf(spark, CHECKPOINT_CONF) or ensure_checkpoint_dir(spark)
         root = base.rstrip("/") + "/newslens"
         spark.conf.set(OUTPUT_ROOT_CONF, root)
     return root.rstrip("/")

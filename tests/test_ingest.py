@@ -316,3 +316,19 @@ def test_snapshot_is_empty_without_a_usable_run(spark, sf001, tmp_path):
     failed.write.parquet(str(tmp_path / "in" / "api_responses.parquet"))
     after = ingest.feed_snapshot_from_responses(spark, str(tmp_path / "in"), store)
     assert after.count() == 0 and after.columns == good.columns
+
+
+def test_requests_are_answered_from_the_record(spark, sf001):
+    r = _responses(sf001)
+    first = {(int(run), b): ids[20 * b : 20 * b + 20] for run, (_, ids) in _batches(r).items() for b in range(-(-len(ids) // 20))}
+    pages = {(int(p.run_id), int(p.batch_id), int(p.page)) for p in ingest.pages_to_fetch(spark, sf001).collect()}
+    recorded = {(int(x.run_id), int(x.batch_id), int(x.page)): x for x in r[r.endpoint == "everything"].itertuples()}
+    got = ingest.fetch_article_batches(spark, sf001).collect()
+    assert {(x.run_id, x.batch_id, x.page) for x in got} == {(*key, 1) for key in first} | pages and len(got) == len(first) + len(pages)
+    for x in got:
+        known = recorded.get((x.run_id, x.batch_id, x.page))
+        assert x.sources == ",".join(i or "" for i in first[x.run_id, x.batch_id])
+        if known is None:
+            assert (x.status, x.body, x.error) == (None, None, "no recorded response")
+        else:
+            assert (x.status, x.body) == (None if pd.isna(known.status) else int(known.status), known.body)

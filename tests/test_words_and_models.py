@@ -252,3 +252,16 @@ def test_topic_weights_and_words(spark, sf0001):
 def test_backfill_replaces_stored_runs(spark, sf0001):
     first = bag(agencies.agency_report_backfill(spark, sf0001).collect())
     assert bag(agencies.agency_report_backfill(spark, sf0001).collect()) == first
+
+
+def test_feed_articles_get_the_category_of_similar_headlines(spark, tmp_path):
+    # Made-up headlines of two sections with their own words.
+    words = {"SPORTS": "match goal team coach league final cup striker".split(), "POLITICS": "senate vote law minister party election budget treaty".split()}
+    title = lambda section, i: " ".join(words[section][(i * k + k) % 8] for k in (1, 3, 5, 7))
+    archive = [(s, title(s, i), f"l/{s}/{i}1") for s in words for i in range(60)]
+    spark.createDataFrame(archive, "category string, headline string, link string").write.parquet(f"{tmp_path}/news_archive.parquet")
+    feed = spark.createDataFrame([(f"u/{s}/{i}", title(s, i + 3), "Post") for s in words for i in range(20)] + [("u/none", None, "Post")], "url string, title string, source_name string")
+    missing = [F.lit(None).cast("string").alias(c) for c in ("source_id", "author", "description", "urlToImage", "publishedAt", "content")]
+    feed.select("*", *missing, F.timestamp_seconds(F.lit(0)).alias("fetched_at")).write.parquet(f"{tmp_path}/feed_articles.parquet")
+    tagged = models.feed_category_tagging(spark, str(tmp_path)).collect()
+    assert len(tagged) == 40 and all(r["predicted_category"] == r["url"].split("/")[1] and 0.5 < r["confidence"] <= 1 for r in tagged)
