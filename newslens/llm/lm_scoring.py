@@ -270,7 +270,7 @@ def _scored_part(docs: DataFrame, model: WordModel, part: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, pairs = sent.value
-        kinds = model.tokens + model.kinds + 1
+        kinds, end = model.tokens + model.kinds + 1, model.find(np.array([END]))[0]
         for batch in batches:
             for first, tokens, starts in _blocks(batch["text"]):
                 before = _previous(tokens, starts)
@@ -279,7 +279,10 @@ def _scored_part(docs: DataFrame, model: WordModel, part: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(starts)), np.diff([*starts, len(tokens)]))[here]
                 distinct, pair = np.unique(keys[here], return_inverse=True)
                 together = pairs.counts(distinct)[pair]
-                context, word = model.find(before[here]), model.find(tokens[here])
+                places = model.find(tokens)
+                contexts = np.roll(places, 1)
+                contexts[starts] = end
+                context, word = contexts[here], places[here]
                 common, total = word >= 0, np.zeros(len(here))
                 left, alone = np.full(len(here), 1 - PAIR_WEIGHT), np.ones(len(here))
                 if len(model.frequent):
