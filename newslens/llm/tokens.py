@@ -8,6 +8,7 @@ each worker process keeps the ids of those it has met.
 from __future__ import annotations
 
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 
@@ -29,9 +30,9 @@ class WordTokens(dict):
     def __missing__(self, part: bytes) -> bytes:
         word = part.decode("utf-8", "replace")
         bare = word.rstrip(CLOSING_MARKS)
-        if bare != word and bare.isascii() and bare.isalpha():
-            # Letters and closing marks are separate tokens, so the bare word's ids serve again. Other
-            # letters may turn into a letter and a mark, which would join the marks after it.
+        if bare != word and bare.isalpha() and len(normalize("NFC", bare[-1]).lower()) == 1:
+            # Letters and closing marks are separate tokens, so the bare word's ids serve again. Some
+            # letters turn into a letter and a mark, though, which joins the marks after it.
             ids = self[bare.encode()] + self[word[len(bare) :].encode()]
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
