@@ -13,26 +13,28 @@ group to the same length; the closest are then those with the largest product.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from newslens.session import materialize
+from newslens.session import broadcast_if_small, materialize
 from newslens.sources.tables import read_dataset
 
 CELL_WIDTH = 2.0
 #: Lengths this little (in powers of two) above a group's limit still belong to it.
 ROUNDING = 1e-4
 BITS_PER_CUT = 1.3
-#: Vectors wanted in a cell, and the most that one task compares at once.
-CELL_ROWS, BLOCK_ROWS = 2_000, 10_000
+#: Vectors wanted in a cell, and about the most vectors or queries of a cell that one task takes.
+CELL_ROWS, BLOCK_ROWS = 8_000, 20_000
+#: Inner products held at once, and pairs whose components are.
+PRODUCTS_AT_ONCE, PAIRS_AT_ONCE = 2_000_000, 50_000
 #: Share of the sample's neighbours that the probed cells must hold, and the queries in the sample.
 WANTED_RECALL, SAMPLE_QUERIES = 0.95, 200
 
@@ -91,7 +93,8 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     Null and zero vectors and those with null or non-finite components take no
     part, nor do those of another dimension than most.
     """
-    vector = F.col("embedding").cast("array<double>")
+    single = rows.schema["embedding"].dataType.simpleString() == "array<float>"
+    vector = F.col("embedding") if single else F.col("embedding").cast("array<double>")
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     sound = rows.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(
         F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
@@ -100,11 +103,58 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return sound.where(F.size("vector") == (usual[0]["n"] if usual else 0))
 
 
-def _array(column: pa.Array, width: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 8, probes: int = 16) -> DataFrame:
+def _array(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    whole = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    return whole.flatten().to_numpy(zero_copy_only=False).reshape(-1, width).astype(np.float64)
+
+
+class Hits(NamedTuple):
+    """Inner products found: the place of the asked vector, the id of the other one, the product."""
+
+    asked: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    def best(self, k: int) -> Hits:
+        """The ``k`` largest products of each asked vector, equal ones by smaller id."""
+        order = np.lexsort((self.vec_id, -self.score, self.asked))
+        asked = self.asked[order]
+        kept = order[np.arange(len(asked)) - np.searchsorted(asked, asked) < k]
+        return Hits(*(column[kept] for column in self))
+
+    @staticmethod
+    def joined(parts: list[Hits]) -> Hits:
+        none = Hits(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        return Hits(*map(np.concatenate, zip(none, *parts)))
+
+
+def largest_products(asked: np.ndarray, entries: pa.Table | pa.RecordBatch, k: int) -> Hits:
+    """The ``k`` largest inner products of each row of ``asked`` with ``entries`` (vector, ids)."""
+    if not len(asked) or not entries.num_rows:
+        return Hits.joined([])
+    vectors = _array(entries["vector"], asked.shape[1])
+    ids = entries["ids"].combine_chunks() if isinstance(entries, pa.Table) else entries["ids"]
+    copies = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    ids, first = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum(copies) - copies
+    # More than the matrix product can be off by.
+    slack = 1e-11 * np.linalg.norm(asked, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    rows, last = max(1, PRODUCTS_AT_ONCE // len(vectors)), max(0, len(vectors) - k)
+    found = []
+    for start in range(0, len(asked), rows):
+        products = asked[start : start + rows] @ vectors.T
+        least = np.partition(products, last, axis=1)[:, last] - slack[start : start + rows]
+        query, entry = np.nonzero(products >= least[:, None])
+        query += start
+        # Each product is taken again alone, so that it doesn't depend on what else is compared.
+        pieces = [slice(i, i + PAIRS_AT_ONCE) for i in range(0, len(query), PAIRS_AT_ONCE)]
+        exact = np.concatenate([(asked[query[p]] * vectors[entry[p]]).sum(axis=1) for p in pieces])
+        each = copies[entry]
+        nth = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+        found.append(Hits(np.repeat(query, each), ids[np.repeat(first[entry], each) + nth], np.repeat(exact, each)).best(k))
+    return Hits.joined(found)
+
+
+def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 2, probes: int = 2) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products found for each query.
 
     ``rows`` has vec_id and embedding; ``is_query`` picks the queries by vec_id. A
@@ -112,6 +162,9 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 8, pro
     rows count once. Equal vectors are searched once, with their k + 1 smallest ids,
     which is all that can appear in a result. ``probes`` is the least number of cells
     looked into per table. Queries with fewer than ``k`` hits look further, at last everywhere.
+
+    Every table holds all vectors, and each look into a cell costs a copy of the query and its best
+    hits there. Few tables with large cells therefore move far less data than many with small ones.
     """
     vectors = materialize(usable_vectors(rows).distinct())
     same = Window.partitionBy("vector").orderBy("vec_id")
@@ -120,82 +173,85 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 8, pro
         .where(F.col("nth") <= k + 1)
         .groupBy("vector")
         .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
-        .withColumn("entry", F.col("ids")[0])
     )
     queries = vectors.where(is_query)
     searched = materialize(queries.groupBy("vector").agg(F.min("vec_id").alias("query")))
-    schema = "query_id long, rank int, vec_id long, score double"
+    found_schema = "query long, vec_id long, score double"
     first = entries.select(F.size("vector").alias("n")).first()
     if first is None:
-        return rows.sparkSession.createDataFrame([], schema)
-    width = first["n"]
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    width, numbers = first["n"], entries.schema["vector"].dataType.simpleString()
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
     # Lengths of finite doubles span about two thousand powers of two at the very most.
     bands = [r["band"] for r in entries.select(F.ceil(F.log2(length) - ROUNDING).alias("band")).distinct().collect()]
     n_entries = entries.count()
     cuts = min(10, max(1, round(math.log2(max(2, n_entries / CELL_ROWS)) / BITS_PER_CUT)))
-    places = ["table", "cell", "block"]
-
-    def compare(own: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        out: list[tuple[int, int, float]] = []
-        if len(own) and len(there):
-            candidates, ids = np.stack(there["vector"]), there["ids"].tolist()
-            for start in range(0, len(own), 256):
-                part = own.iloc[start : start + 256]
-                asked = np.stack(part["vector"])
-                scores = asked @ candidates.T
-                last = max(0, len(candidates) - k - 1)
-                least = np.partition(scores, last, axis=1)[:, last]
-                for query, vector, row, limit in zip(part["query"], asked, scores, least):
-                    # The product is taken again alone, so equal vectors and tables agree to the last bit.
-                    near = np.flatnonzero(row >= limit - 1e-9 * abs(limit))
-                    exact = [float(np.dot(vector, candidates[i])) for i in near]
-                    found = ((-s, i) for s, at in zip(exact, near) for i in ids[at])
-                    out += [(query, i, -s) for s, i in heapq.nsmallest(k + 1, found)]
-        return pd.DataFrame(out, columns=["query", "vec_id", "score"])
 
-    def search(there: DataFrame, asked: DataFrame) -> DataFrame:
-        """(query, found): the best k + 1 entries of the cells that each query looks into."""
-        # A crowded cell is compared in blocks, each in a task of its own.
-        sizes = there.groupBy("table", "cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-        blocks = there.join(sizes, ["table", "cell"]).withColumn("block", F.pmod(F.xxhash64("ids"), F.col("blocks"))).drop("blocks")
-        asked = (
-            asked.join(sizes, ["table", "cell"])
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .drop("blocks")
-        )
-        found = (
-            asked.groupBy(places).cogroup(blocks.groupBy(places)).applyInPandas(compare, "query long, vec_id long, score double")
-        )
+    def hits(queries: pa.Array, found: Hits) -> list[pa.Array]:
+        return [queries.take(pa.array(found.asked)), pa.array(found.vec_id, pa.int64()), pa.array(found.score)]
+
+    def compare(asked: pa.Table, there: pa.Table) -> pa.Table:
+        found = largest_products(_array(asked["vector"], width), there, k + 1)
+        return pa.table(hits(asked["query"].combine_chunks(), found), ["query", "vec_id", "score"])
+
+    def best_hits(found: DataFrame) -> DataFrame:
+        """(query, found): each query's best k + 1 of all hits, those found several times counted once."""
         order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
         return materialize(
-            found.groupBy("query", "vec_id").agg(F.max("score").alias("score"))
+            found.repartition("query")
+            .groupBy("query", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("nth", F.row_number().over(order))
             .where(F.col("nth") <= k + 1)
             .groupBy("query")
             .agg(F.sort_array(F.collect_list(F.struct("nth", "vec_id", "score"))).alias("found"))
         )
 
+    def search(there: DataFrame, asked: DataFrame) -> DataFrame:
+        """The best hits in the cells that each query looks into."""
+        # A crowded cell is cut into blocks, and the queries that look into it into slices, before any of them meet.
+        cell = ["table", "cell"]
+        parts = lambda rows, name: rows.groupBy(cell).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+        sizes = broadcast_if_small(materialize(parts(there, "blocks").join(parts(asked, "slices"), cell)))
+        every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+        there = there.join(sizes, cell).select(
+            *cell, F.pmod(F.xxhash64("ids"), "blocks").alias("block"), every("slices").alias("slice"), "ids", "vector"
+        )
+        asked = asked.join(sizes, cell).select(
+            *cell, every("blocks").alias("block"), F.pmod(F.xxhash64("query"), "slices").alias("slice"), "query", "vector"
+        )
+        places = [*cell, "block", "slice"]
+        return best_hits(asked.groupBy(places).cogroup(there.groupBy(places)).applyInArrow(compare, found_schema))
+
     def search_everywhere(some: DataFrame) -> DataFrame:
         parts = math.ceil(n_entries / BLOCK_ROWS)
         part = F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("long")
         everywhere = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
         return search(
-            entries.select(F.lit(0).alias("table"), part.alias("cell"), "ids", F.col("vector").alias("vector")),
+            entries.select(F.lit(0).alias("table"), part.alias("cell"), "ids", "vector"),
             some.select(F.lit(0).alias("table"), everywhere.alias("cell"), "query", "vector"),
         )
 
-    sample = materialize(searched.orderBy(F.xxhash64("query")).limit(SAMPLE_QUERIES))
-    exact = search_everywhere(sample).select("query", F.explode("found.vec_id").alias("vec_id")).where("query <> vec_id")
-    pairs = exact.join(vectors, "vec_id").select("query", F.col("vector").alias("near")).join(sample, "query").toArrow()
+    sample = searched.orderBy(F.xxhash64("query")).limit(SAMPLE_QUERIES).toArrow()
     cells = Cells(width, cuts, tables)
-    if pairs.num_rows:
-        _, at, owner = np.unique(pairs["query"].to_numpy(), return_index=True, return_inverse=True)
-        asked, near = _array(pairs["vector"].combine_chunks(), width)[at], _array(pairs["near"].combine_chunks(), width)
-        while (needed := cells.probes_for(asked, owner, near, WANTED_RECALL)) is None and cuts > 1:
-            cuts -= 1
-            cells = Cells(width, cuts, tables)
-        probes = max(probes, needed or len(cells.steps))
+    if sample.num_rows:
+        asked, names = _array(sample["vector"], width), sample["query"].combine_chunks()
+
+        def compare_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            best = Hits.joined([])
+            for batch in batches:
+                best = Hits.joined([best, largest_products(asked, batch, k + 1)]).best(k + 1)
+            yield pa.RecordBatch.from_arrays(hits(names, best), ["query", "vec_id", "score"])
+
+        exact = best_hits(entries.mapInArrow(compare_sample, found_schema))
+        others = exact.select("query", F.explode("found.vec_id").alias("vec_id")).where("query <> vec_id")
+        near = others.join(vectors, "vec_id").select("query", "vector").toArrow()
+        if near.num_rows:
+            owner = pc.index_in(near["query"], value_set=names).to_numpy()
+            near = _array(near["vector"], width)
+            while (needed := cells.probes_for(asked, owner, near, WANTED_RECALL)) is None and cuts > 1:
+                cuts -= 1
+                cells = Cells(width, cuts, tables)
+            probes = max(probes, needed or len(cells.steps))
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,11 +275,9 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, tables: int = 8, pro
                         ["table", "cell", "query", "vector"],
                     )
 
-        return some.mapInArrow(probe, "table int, cell long, query long, vector array<double>")
+        return some.mapInArrow(probe, f"table int, cell long, query long, vector {numbers}")
 
-    kept = materialize(
-        entries.select("ids", "vector").mapInArrow(index, "table int, cell long, ids array<long>, vector array<double>")
-    )
+    kept = entries.select("ids", "vector").mapInArrow(index, f"table int, cell long, ids array<long>, vector {numbers}")
     best = search(kept, probing(searched, probes))
     for wider in (8 * probes, None):
         full = best.where(F.size("found") > k)

@@ -150,9 +150,25 @@ def test_neighbours_match_brute_force(spark):
         scores = vectors @ vectors[r["query_id"]]
         best = sorted((i for i in range(300) if i != r["query_id"]), key=lambda i: (-round(scores[i], 9), i))[:5]
         hits += best[r["rank"] - 1] == r["vec_id"]
+        assert abs(r["score"] - scores[r["vec_id"]]) < 1e-9
     assert len(got) == 75 and hits >= 68
 
 
+def test_neighbours_of_repeated_rows_and_crowded_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 7)
+    rng = np.random.default_rng(5)
+    vectors = np.float32(rng.standard_normal(6) + 0.01 * rng.standard_normal((90, 6)))
+    # Columns with names that the search uses itself, and every row twice.
+    rows = [(i, v.tolist(), "x", 1.5, 3) for i, v in enumerate(vectors)] * 2
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<float>, vector string, score double, cell int")
+    got = neighbours.nearest(docs, F.col("vec_id") % 3 == 0, k=4, probes=100).collect()
+    exact = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    expected = {(i, rank + 1, int(j)) for i in range(0, 90, 3) for rank, j in enumerate(np.argsort(-exact[i])[:4])}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == expected and len(got) == 120
+    assert neighbours.nearest(docs.limit(0), F.col("vec_id") % 3 == 0).count() == 0
+
+
 def test_neighbours_are_found_among_many_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 2)  # as many cuts as millions of vectors have
     rng = np.random.default_rng(7)
