@@ -9,12 +9,12 @@ No link is missed and no pair of a group is ever written out:
 
 * Each fingerprint is looked at through ``2 ** (max_distance + 1) - 1`` bit masks
   built so that any ``max_distance`` changed bits leave at least one mask
-  untouched (covering hashing). Fingerprints alone in all their buckets have
-  no partner and are done.
-* The others are written to every value within half the distance of them. Two
-  fingerprints meet in such a value exactly if they are close enough, and one
-  value can be reached by no more fingerprints than the ball around it holds,
-  however large the group of copies is.
+  untouched (covering hashing), so close fingerprints share a bucket of that mask.
+  Fingerprints alone in a bucket are done with it.
+* The others of a bucket are written to every value of the same bucket within half the
+  distance of them. Two fingerprints meet in such a value exactly if they are close
+  enough, and one value can be reached by no more fingerprints than the ball around
+  it holds, however large the group of copies is.
 """
 
 from __future__ import annotations
@@ -95,25 +95,27 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     a third one they are also linked with; components are exactly those of all close pairs.
     """
     masks = F.array(*[F.lit(m) for m in covering_masks(max_distance)])
-    seen = prints.select("fingerprint", F.posexplode(masks).alias("table", "mask")).select(
-        "fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key")
+    seen = prints.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
+        "bucket", F.col("fingerprint").bitwiseAND(F.col("mask"))
     )
     shared = (
-        seen.groupBy("table", "key")
+        seen.groupBy("mask", "bucket")
         .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
         .where("low < high")
-        .select("table", "key")
+        .select("mask", "bucket")
     )
-    partnered = seen.join(shared, ["table", "key"]).select("fingerprint").distinct()
+    partnered = seen.join(shared, ["mask", "bucket"]).select("mask", "fingerprint")
 
     # Balls of radius r and r' around two values meet exactly if the values are at
     # most r + r' bits apart; for an odd distance one of the two balls is larger.
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << bit)) for bit in range(BITS)])
+    # Within a bucket only the bits outside its mask can differ. A value thus names its bucket, too.
+    bits = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << bit)) for bit in range(BITS)])
+    flips = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
     reached = partnered.withColumn("meeting", F.col("fingerprint"))
     inner = reached
     for radius in range(1, max_distance - max_distance // 2 + 1):
-        reached = reached.select("fingerprint", "meeting", F.explode(flips).alias("flip")).select(
-            "fingerprint", F.col("meeting").bitwiseXOR(F.col("flip")).alias("meeting")
+        reached = reached.select("*", F.explode(flips).alias("flip")).select(
+            "mask", "fingerprint", F.col("meeting").bitwiseXOR(F.col("flip")).alias("meeting")
         )
         reached = reached.distinct() if radius > 1 else reached
         inner = reached if radius == max_distance // 2 else inner
@@ -121,7 +123,7 @@ def close_links(prints: DataFrame, max_distance: int) -> DataFrame:
     if max_distance % 2:
         reached = reached.unionByName(inner.withColumn("inner", F.lit(True)))
     met = (
-        reached.groupBy("meeting")
+        reached.groupBy("mask", "meeting")
         .agg(
             F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("b"),
             F.collect_set("fingerprint").alias("members"),
