@@ -3,12 +3,11 @@
 Candidate pairs come from prefix filtering, which is exact for a Jaccard
 threshold ``t``: order every token set by (document frequency, token), keep
 the first ``|s| - ceil(t * |s|) + 1`` tokens; any two sets with Jaccard at
-least ``t`` share a token in those prefixes. Prefixes hold each set's rarest
-tokens, so the self-join on prefix tokens stays small. A token (or token
-pair) found in very many prefixes is joined only together with a further
-prefix token (see :func:`similar_set_pairs`), which keeps the join exact
-without pairing its whole posting list. A length filter in the join drops pairs whose sizes alone
-rule the threshold out, and every candidate is verified exactly. Links whose token sets are identical are collapsed to one
+least ``t`` share a token in those prefixes. Common vocabulary still fills posting lists
+as headlines grow in number, so sets are joined on several prefix tokens at once (see
+:func:`candidate_pairs`), which keeps the join exact. A length filter in the join
+drops pairs whose sizes alone rule the threshold out, and every candidate is
+verified exactly. Links whose token sets are identical are collapsed to one
 node first (they are trivially joined), so copies never produce pairs.
 
 Components are found by iterative minimum-label propagation with label
@@ -27,6 +26,8 @@ from newslens.session import broadcast_if_small, materialize
 
 #: Over how many places the nodes with one label are spread.
 LABEL_SLICES = 32
+#: Up to this many tokens a set has few enough keys of three tokens (35 at a threshold of 0.8).
+SHORT_SET = 24
 
 
 def _ratio(threshold: float) -> tuple[int, int]:
@@ -40,81 +41,72 @@ def prefix_length(size: F.Column, threshold: float) -> F.Column:
     return size - F.floor((size * num + (den - 1)) / den) + 1
 
 
-def similar_set_pairs(
-    sets: DataFrame, threshold: float, hot_postings: int = 5000, max_key_tokens: int = 3
+def _extended(level: DataFrame, more: int) -> DataFrame:
+    """Adds to each key one later token of its set's prefix made ``more`` tokens longer."""
+    end = F.least(F.col("p1") + more, "n")
+    later = level.where(F.col("last") < end).withColumn("next", F.explode(F.sequence(F.col("last") + 1, end)))
+    key = F.xxhash64("key", F.element_at("o", F.col("next")))
+    return later.select("node", "n", "p1", "o", key.alias("key"), F.col("next").alias("last"))
+
+
+def candidate_pairs(
+    sets: DataFrame, threshold: float, hot_postings: int = 5000, max_key_tokens: int = 3, short: int = SHORT_SET
 ) -> DataFrame:
-    """Pairs (a, b), a < b, of node ids whose token sets have Jaccard >= ``threshold``.
+    """Pairs (a, b), a < b, of node ids among which are all those with Jaccard >= ``threshold``.
 
-    ``sets`` holds (node, tokens) with distinct tokens per node. The result is
-    exact when any two similar sets share at least ``max_key_tokens`` tokens;
+    ``sets`` holds (node, tokens) with distinct tokens per node. No pair is missed
+    when any two similar sets share at least ``max_key_tokens`` tokens;
     :func:`near_duplicate_groups` derives that bound from its smallest set size.
 
-    Candidates share a key: a short list of tokens taken in the global order.
-    A prefix token held by at most ``hot_postings`` prefixes is a key on its
-    own. A hotter key would pair every set in its posting list, so it is
-    extended by one later token of the set's prefix made one token longer,
-    and so on up to ``max_key_tokens`` tokens. This stays exact: if two sets
-    share at least k tokens, their first k common tokens all lie in both
-    prefixes extended by k - 1 tokens, so two similar sets always meet on the
-    key made of their first common tokens, however hot its shorter forms are.
+    Candidates share a key: the hash of a few tokens taken in the global order.
+    If two sets share at least k tokens, their first k common tokens all lie in
+    both prefixes extended by k - 1 tokens, so two similar sets always meet on the
+    key made of their first common tokens.
+
+    Sets of at most ``short`` tokens have few such keys and use ``max_key_tokens``
+    tokens in each: a vocabulary grows much more slowly than the number of
+    headlines, so sets that share only one or two rare words become ever more.
+    Longer sets would have too many keys. Theirs start with one token, and only
+    keys held by more than ``hot_postings`` prefixes are extended, token by token. Sets
+    that may be similar to a longer one have keys of both sorts.
     """
+    num, den = _ratio(threshold)
     exploded = sets.select("node", F.explode("tokens").alias("token"))
     freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ranked = exploded.join(freq, "token")
-    ordered = ranked.groupBy("node").agg(
-        F.array_sort(F.collect_list(F.struct("df", "token"))).alias("o")
+    ordered = exploded.join(broadcast_if_small(materialize(freq)), "token").groupBy("node").agg(
+        F.array_sort(F.collect_list(F.struct("df", F.xxhash64("token").alias("token")))).alias("o")
     )
-    size = F.size("o")
-    entries = ordered.select(
-        "node",
-        size.alias("n"),
-        prefix_length(size, threshold).cast("int").alias("p1"),
-        F.posexplode(
-            F.slice(F.col("o"), 1, F.least(prefix_length(size, threshold) + max_key_tokens - 1, size).cast("int"))
-        ).alias("i", "e"),
-    ).select("node", "n", "p1", (F.col("i") + 1).alias("pos"), F.col("e.token").alias("token"))
-    # Every key level reads the prefix entries again: cut the lineage once.
-    entries = materialize(entries)
-
-    level = entries.where(F.col("pos") <= F.col("p1")).select(
-        "node", "n", "p1", F.array("token").alias("key"), F.col("pos").alias("last")
+    first = prefix_length(F.size("o"), threshold).cast("int")
+    prefixes = materialize(
+        ordered.select(
+            "node", F.size("o").alias("n"), first.alias("p1"), F.slice("o.token", F.lit(1), first + max_key_tokens - 1).alias("o")
+        )
     )
-    final = []
-    for extra in range(max_key_tokens):
-        if extra == max_key_tokens - 1:
-            final.append(level)
-            break
+    start = prefixes.withColumns({"key": F.lit(0).cast("long"), "last": F.lit(0)})
+
+    keys = start.where(F.col("n") <= short)
+    for more in range(max_key_tokens):
+        keys = _extended(keys, more)
+    keys = keys.select("node", "n", "key")
+
+    level = _extended(start.where(F.col("n") * den > short * num), 0)
+    for more in range(1, max_key_tokens):
         postings = level.groupBy("key").agg(F.count(F.lit(1)).alias("c"))
         hot_keys = materialize(postings.where(F.col("c") > hot_postings).select("key"))
-        if hot_keys.limit(1).count() == 0:
-            final.append(level)
+        if hot_keys.isEmpty():
             break
         hot = broadcast_if_small(hot_keys.withColumn("hot", F.lit(True)))
         tagged = materialize(level.join(hot, "key", "left"))
-        final.append(tagged.where(F.col("hot").isNull()).drop("hot"))
-        later = entries.select("node", F.col("pos").alias("next_pos"), F.col("token").alias("next"))
-        level = (
-            tagged.where(F.col("hot"))
-            .join(later, "node")
-            .where(
-                (F.col("next_pos") > F.col("last"))
-                & (F.col("next_pos") <= F.least(F.col("p1") + extra + 1, F.col("n")))
-            )
-            .select(
-                "node", "n", "p1", F.concat("key", F.array("next")).alias("key"), F.col("next_pos").alias("last")
-            )
-        )
-    keys = final[0].select("node", "n", "key")
-    for more in final[1:]:
-        keys = keys.unionByName(more.select("node", "n", "key"))
+        keys = keys.unionByName(tagged.where(F.col("hot").isNull()).select("node", "n", "key"))
+        level = _extended(tagged.where("hot"), more)
+    keys = keys.unionByName(level.select("node", "n", "key"))
 
-    num, den = _ratio(threshold)
     left = keys.alias("l")
     right = keys.alias("r")
     # Length filter: Jaccard(a, b) <= min(|a|, |b|) / max(|a|, |b|), so sets
     # of very different sizes sharing a key are never paired.
     sizes_fit = F.least("l.n", "r.n") * den >= F.greatest("l.n", "r.n") * num
-    candidates = (
+    return (
         left.join(
             right,
             (F.col("l.key") == F.col("r.key")) & (F.col("l.node") < F.col("r.node")) & sizes_fit,
@@ -122,6 +114,12 @@ def similar_set_pairs(
         .select(F.col("l.node").alias("a"), F.col("r.node").alias("b"))
         .distinct()
     )
+
+
+def similar_set_pairs(sets: DataFrame, threshold: float, hot_postings: int = 5000, max_key_tokens: int = 3) -> DataFrame:
+    """Pairs (a, b), a < b, of node ids whose token sets have Jaccard >= ``threshold``; see :func:`candidate_pairs`."""
+    num, den = _ratio(threshold)
+    candidates = candidate_pairs(sets, threshold, hot_postings, max_key_tokens)
     sa = sets.select(F.col("node").alias("a"), F.col("tokens").alias("ta"))
     sb = sets.select(F.col("node").alias("b"), F.col("tokens").alias("tb"))
     verified = candidates.join(sa, "a").join(sb, "b")
@@ -143,7 +141,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = materialize(both)
-    labels = materialize(nodes.select("node", F.col("node").alias("label")))
+    # Nodes without an edge keep their own label and stay out of the rounds.
+    linked = both.select(F.col("a").alias("node")).distinct().join(nodes, "node", "left_semi")
+    labels = materialize(linked.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "b"), "b").select(
             F.col("a").alias("node"), F.col("label").alias("offer")
@@ -155,11 +155,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             F.col("label").alias("before"),
         )
         # A label that many nodes share is met in several places.
-        heads = stepped.select(F.col("label").alias("node")).distinct()
-        hop = stepped.join(heads, "node", "left_semi").select(
-            F.col("node").alias("label"), F.col("label").alias("hop"), F.explode(F.sequence(F.lit(0), F.lit(LABEL_SLICES - 1))).alias("slice")
-        )
         sliced = stepped.withColumn("slice", F.pmod(F.xxhash64("node"), F.lit(LABEL_SLICES)).cast("int"))
+        heads = stepped.where("label < node").select(F.col("node").alias("label"), F.col("label").alias("hop"))
+        hop = sliced.select("label", "slice").distinct().join(heads, "label")
         updated = materialize(
             sliced.join(hop, ["label", "slice"], "left").select(
                 "node",
@@ -168,7 +166,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             )
         )
         if updated.where("changed").limit(1).count() == 0:
-            return updated.select("node", F.col("label").alias("component"))
+            settled = nodes.join(updated.select("node", "label"), "node", "left")
+            return settled.select("node", F.coalesce("label", "node").alias("component"))
         labels = updated.select("node", "label")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
@@ -180,28 +179,21 @@ def near_duplicate_groups(
 
     ``link_tokens`` holds (link, tokens) with one row per distinct link.
     """
-    kept = link_tokens.where(F.size("tokens") >= min_tokens).select(
-        "link", F.array_sort(F.array_distinct("tokens")).alias("tokens")
-    )
-    # Identical sets collapse into one node named by their smallest link.
-    nodes = materialize(
-        kept.groupBy("tokens").agg(F.min("link").alias("node"), F.count(F.lit(1)).alias("members"))
+    kept = materialize(
+        link_tokens.where(F.size("tokens") >= min_tokens).select("link", F.array_sort(F.array_distinct("tokens")).alias("tokens"))
     )
-    member_of = kept.join(nodes.select("tokens", "node"), "tokens").select("link", "node")
+    # Identical sets collapse into one node. Its number is short, which links are not, and fixed by storing it.
+    nodes = materialize(kept.select("tokens").distinct().withColumn("node", F.monotonically_increasing_id()))
     # Similar sets of at least min_tokens tokens share at least ceil(t * min_tokens).
     num, den = _ratio(threshold)
     overlap = -((-min_tokens * num) // den)
-    edges = similar_set_pairs(
-        nodes.select("node", "tokens"), threshold, hot_postings, max(1, min(3, overlap))
-    )
+    edges = similar_set_pairs(nodes, threshold, hot_postings, max(1, min(3, overlap)))
     comps = connected_components(edges, nodes.select("node"))
-    labelled = member_of.join(comps, "node")
+    labelled = materialize(kept.join(nodes, "tokens").select("link", "node").join(comps, "node").select("link", "component"))
     sizes = labelled.groupBy("component").agg(
         F.count(F.lit(1)).alias("group_size"), F.min("link").alias("group_id")
     )
     return (
-        labelled.join(sizes, "component")
-        .where(F.col("group_size") >= 2)
+        labelled.join(sizes.where(F.col("group_size") >= 2), "component")
         .select("link", "group_id", "group_size")
     )
-

@@ -105,8 +105,7 @@ def headline_topic_words(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def near_duplicate_headlines(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Groups of archive links whose headline token sets are near copies (chains joined)."""
     archive = read_archive(spark, data_dir).where(F.col("link").isNotNull())
-    tokens = archive.select("link", F.explode(non_empty_tokens("headline")).alias("t"))
-    per_link = tokens.groupBy("link").agg(F.collect_set("t").alias("tokens"))
+    per_link = archive.groupBy("link").agg(F.flatten(F.collect_set(non_empty_tokens("headline"))).alias("tokens"))
     return near_duplicate_groups(per_link, threshold)
 
 

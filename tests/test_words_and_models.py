@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from newslens.functions.text import non_empty_tokens
 from newslens.operators.feed import latest_articles
-from newslens.operators.similarity import near_duplicate_groups
+from newslens.operators.similarity import candidate_pairs, near_duplicate_groups, similar_set_pairs
 from newslens.operators.words import bigram_counts, cooccurring_pairs
 from newslens.plans import agencies, headlines, models
 from newslens.sources.tables import WIRE, read_archive, read_dataset, read_feed
@@ -105,6 +106,35 @@ def test_near_duplicates_brute_force(spark, scale):
     assert bag(got) == bag(_near_duplicates_by_brute_force(spark, folder))
 
 
+def test_sets_sharing_few_rare_words_are_not_compared(spark):
+    # Made-up headlines: all have the same two rare words and six others from a common vocabulary.
+    rng = random.Random(5)
+    common = [f"w{i}" for i in range(60)]
+    sets = [(i, ["rare1", "rare2", *rng.sample(common, 6)]) for i in range(400)]
+    sets += [(1000 + i, [*rng.sample(common, 8)]) for i in range(4000)]
+    sets += [(9000, [f"x{i}" for i in range(8)]), (9001, [f"x{i}" for i in range(9)])]
+    df = spark.createDataFrame(sets, "node long, tokens array<string>")
+    pairs = {(r.a, r.b) for r in candidate_pairs(df, 0.8).collect()}
+    assert (9000, 9001) in pairs
+    assert sum(b < 1000 for _, b in pairs) < 400 * 399 / 2 / 4
+
+
+@pytest.mark.parametrize("hot_postings", [0, 3, 5000])
+def test_similar_sets_of_all_lengths_meet(spark, hot_postings):
+    # Made-up sets around and beyond the length from which keys grow token by token.
+    rng = random.Random(6)
+    sets = {}
+    for size in [3, 4, 5, 8, 18, 19, 20, 23, 24, 25, 26, 29, 30, 31, 40, 60] * 4:
+        first = rng.sample(range(90), size)
+        for change in range(4):
+            kept = first[change * size // 12 :] + [100 + change] * (change % 2)
+            if len(kept) >= 3:
+                sets[len(sets)] = {f"w{t}" for t in kept}
+    df = spark.createDataFrame([(n, sorted(t)) for n, t in sets.items()], "node long, tokens array<string>")
+    want = {(a, b) for a, b in itertools.combinations(sets, 2) if len(sets[a] & sets[b]) * 5 >= 4 * len(sets[a] | sets[b])}
+    assert {(r.a, r.b) for r in similar_set_pairs(df, 0.8, hot_postings).collect()} == want
+
+
 def test_near_duplicate_chains(spark):
     # Made-up headlines: a-b and b-c are similar, a-c is not; a chain joins all three.
     rows = [
