@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from newslens.sources.tables import read_dataset
 END_ID = 1
 SIZE_GROUPS = 256
 SLICE_PIECES = 1000
+#: So many documents' tokens are handed back at once.
+DOCS_AT_ONCE = 1000
 
 
 class Run(NamedTuple):
@@ -194,7 +197,7 @@ def token_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer_file)
-        for batch in batches:
+        for batch in (b.slice(at, DOCS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = tokens.ids(text.as_py() or b"") + end
@@ -248,21 +251,17 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     runs = sorted(plan_packing(counts, capacity)[0])
     length, first_rank, sequence, per_sequence, offset = np.array(runs, dtype=np.int64).reshape(-1, 5).T
     keys = (length << 48) + first_rank
-    columns = [c for c in pieces.columns]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            size, rank = (batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("length", "rank"))
-            at = np.searchsorted(keys, (size << 48) + rank, side="right") - 1
-            nth = rank - first_rank[at]
-            places = [sequence[at] + nth // per_sequence[at], offset[at] + nth % per_sequence[at] * size]
-            yield pa.RecordBatch.from_arrays(
-                [batch[c] for c in columns] + [pa.array(p) for p in places], [*columns, "sequence_id", "offset"]
-            )
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    ranked = _ranked(pieces).select(*columns, "rank")
-    return ranked.mapInArrow(run, f"{fields}, sequence_id long, offset long")
+    # Only lengths and ranks go to Python; the token ids that pieces may carry stay where they are.
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(size: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        size, rank = size.to_numpy(np.int64), rank.to_numpy(np.int64)
+        at = np.searchsorted(keys, (size << 48) + rank, side="right") - 1
+        nth = rank - first_rank[at]
+        return pd.DataFrame({"sequence_id": sequence[at] + nth // per_sequence[at], "offset": offset[at] + nth % per_sequence[at] * size})
+
+    placed = _ranked(pieces).withColumn("place", place("length", "rank"))
+    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
 
 def pack_documents(

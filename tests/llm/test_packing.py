@@ -108,3 +108,12 @@ def test_documents_round_trip(spark):
 
 def test_empty_table(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_token_ids_stay_out_of_the_placing_step(spark, capsys):
+    pieces = spark.createDataFrame([(1, 0, 0, 3, 7, b"abc"), (2, 0, 0, 2, 8, b"de")], "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary")
+    placed = packing.pack_pieces(pieces, 5)
+    assert {(r["doc_id"], bytes(r["ids"]), r["sequence_id"]) for r in placed.collect()} == {(1, b"abc", 0), (2, b"de", 0)}
+    capsys.readouterr()
+    placed.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
