@@ -50,8 +50,8 @@ KINDS = (*BASE_KINDS, *(f"random-{name}" for name in ENCODINGS))
 
 #: Least lengths of the classes in which strings are compared with ordinary text.
 LENGTHS = (16, 20, 24, 32, 48, 64)
-#: One stretch in so many of a text's symbols serves as an example of ordinary text.
-ORDINARY_EVERY = 50
+#: So many symbols of ordinary text are tested at once.
+SYMBOLS_AT_ONCE = 1 << 18
 STEPS, TOP = 4, 999  # strangeness is counted in quarters up to this one
 
 
@@ -139,24 +139,25 @@ def _code(kind: int, length: int, step: np.ndarray | int) -> np.ndarray | int:
 
 
 def ordinary_text(texts: list[str]) -> np.ndarray:
-    """Coded kind, length class and step of stretches of the texts, unbroken strings left out."""
-    stretches = defaultdict(list)
-    for text in texts:
-        raw = UNBROKEN.sub("", text).encode("utf-8", "replace").title()  # as names made of words are written
-        for name, foreign in FOREIGN.items():
-            symbols = raw.translate(None, foreign)
-            for length, n in enumerate(LENGTHS):
-                stretches[name, length] += [symbols[i : i + n] for i in range(0, len(symbols) - n + 1, n * ORDINARY_EVERY)]
-    codes = [np.zeros(0, dtype=np.int64)]
-    for (name, length), found in stretches.items():
-        if found:
-            values = VALUES[name][np.frombuffer(b"".join(found), np.uint8)].reshape(-1, LENGTHS[length])
-            codes.append(_code(KINDS.index(f"random-{name}"), length, _step(strangeness(values, name))))
-    return np.concatenate(codes)
+    """How many stretches of the texts have each code of kind, length class and step, unbroken strings left out.
+
+    For every kind and length the texts are cut into stretches from end to end.
+    """
+    counts = np.zeros(_code(len(KINDS), 0, 0), dtype=np.int64)
+    raw = [UNBROKEN.sub("", text).encode("utf-8", "replace").title() for text in texts]  # as names made of words are written
+    for name, foreign in FOREIGN.items():
+        symbols = [text.translate(None, foreign) for text in raw]
+        for length, n in enumerate(LENGTHS):
+            whole = np.frombuffer(b"".join(text[: len(text) // n * n] for text in symbols), np.uint8).reshape(-1, n)
+            first = _code(KINDS.index(f"random-{name}"), length, 0)
+            for at in range(0, len(whole), SYMBOLS_AT_ONCE // n):
+                steps = _step(strangeness(VALUES[name][whole[at : at + SYMBOLS_AT_ONCE // n]], name))
+                counts[first : first + TOP + 1] += np.bincount(steps, minlength=TOP + 1)
+    return counts
 
 
 SPAN = "start: int, kind: int, end: int"
-FOUND = f"doc_id long, known array<struct<{SPAN}>>, unknown array<struct<{SPAN}, length: int, step: int>>, ordinary array<long>"
+FOUND = f"doc_id long, known array<struct<{SPAN}>>, unknown array<struct<{SPAN}, length: int, step: int>>, ordinary array<struct<code: long, count: long>>"
 
 
 def _scan(docs: DataFrame) -> DataFrame:
@@ -176,7 +177,9 @@ def _scan(docs: DataFrame) -> DataFrame:
                 pa.array([[dict(zip(name, span)) for span in spans] for spans in found], pa.list_(kind))
                 for found, kind, name in zip((known, unknown), kinds, names)
             ]
-            ordinary = pa.array([ordinary_text(texts), *[[]] * (len(texts) - 1)], pa.list_(pa.int64()))
+            counts = ordinary_text(texts)
+            examples = [{"code": code, "count": counts[code]} for code in np.flatnonzero(counts)]
+            ordinary = pa.array([examples, *[[]] * (len(texts) - 1)], pa.list_(pa.struct([("code", pa.int64()), ("count", pa.int64())])))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, ordinary], ["doc_id", "known", "unknown", "ordinary"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, FOUND)
@@ -220,8 +223,8 @@ def find_secrets(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
     """
     found = materialize(_scan(docs))
     coded = F.explode(F.transform("unknown", lambda s: _code(s["kind"], s["length"], s["step"]).cast("long"))).alias("code")
-    count = lambda codes: {r["code"]: r["count"] for r in codes.groupBy("code").count().collect()}
-    limits = random_limits(count(found.select(coded)), count(found.select(F.explode("ordinary").alias("code"))), false_share)
+    count = lambda codes: {r["code"]: r["n"] for r in codes.groupBy("code").agg(F.sum("count").alias("n")).collect()}
+    limits = random_limits(count(found.select(coded, F.lit(1).alias("count"))), count(found.select(F.inline("ordinary"))), false_share)
 
     def looks_random(s: Column) -> Column:
         within = [(s["kind"] == kind) & (s["length"] == length) & (s["step"] <= step) for (kind, length), step in limits.items()]

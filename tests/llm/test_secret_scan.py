@@ -79,3 +79,13 @@ def test_false_finds_are_limited_per_length():
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert secret_scan.find_secrets(docs).count() == 0
+
+
+def test_all_ordinary_text_is_compared():
+    # Made-up prose of 8,000 letters in two texts; a stretch never runs from one text into the next.
+    texts = ["some words " * 700, "more word " * 125]
+    letters = [sum(c.isalpha() for c in text) for text in texts]
+    counts = secret_scan.ordinary_text(texts)
+    for length, n in enumerate(secret_scan.LENGTHS):
+        first = secret_scan._code(secret_scan.KINDS.index("random-base64"), length, 0)
+        assert counts[first : first + secret_scan.TOP + 1].sum() == sum(k // n for k in letters)
