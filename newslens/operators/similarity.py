@@ -21,7 +21,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newslens.session import broadcast_if_small, materialize
+from newslens.session import broadcast_if_small, materialize, store
 
 
 #: Over how many places the nodes with one label are spread.
@@ -70,17 +70,26 @@ def candidate_pairs(
     keys held by more than ``hot_postings`` prefixes are extended, token by token. Sets
     that may be similar to a longer one have keys of both sorts.
     """
-    num, den = _ratio(threshold)
+    return _candidates(rarest_first(sets), threshold, hot_postings, max_key_tokens, short)
+
+
+def rarest_first(sets: DataFrame) -> DataFrame:
+    """(node, o): every token of (node, tokens) as a number, the rarest first.
+
+    Numbers take far less room than words wherever the sets are stored or sent, and their order is the global one.
+    """
     exploded = sets.select("node", F.explode("tokens").alias("token"))
-    freq = exploded.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    ordered = exploded.join(broadcast_if_small(materialize(freq)), "token").groupBy("node").agg(
-        F.array_sort(F.collect_list(F.struct("df", F.xxhash64("token").alias("token")))).alias("o")
-    )
+    by_rarity = exploded.groupBy("token").count().orderBy("count", "token")
+    numbers = store(by_rarity.select("token", F.monotonically_increasing_id().alias("number")))
+    numbered = exploded.join(broadcast_if_small(numbers), "token").groupBy("node").agg(F.array_sort(F.collect_list("number")).alias("o"))
+    return store(numbered)
+
+
+def _candidates(ordered: DataFrame, threshold: float, hot_postings: int, max_key_tokens: int, short: int = SHORT_SET) -> DataFrame:
+    num, den = _ratio(threshold)
     first = prefix_length(F.size("o"), threshold).cast("int")
-    prefixes = materialize(
-        ordered.select(
-            "node", F.size("o").alias("n"), first.alias("p1"), F.slice("o.token", F.lit(1), first + max_key_tokens - 1).alias("o")
-        )
+    prefixes = ordered.select(
+        "node", F.size("o").alias("n"), first.alias("p1"), F.slice("o", F.lit(1), first + max_key_tokens - 1).alias("o")
     )
     start = prefixes.withColumns({"key": F.lit(0).cast("long"), "last": F.lit(0)})
 
@@ -118,10 +127,14 @@ def candidate_pairs(
 
 def similar_set_pairs(sets: DataFrame, threshold: float, hot_postings: int = 5000, max_key_tokens: int = 3) -> DataFrame:
     """Pairs (a, b), a < b, of node ids whose token sets have Jaccard >= ``threshold``; see :func:`candidate_pairs`."""
+    return _similar(rarest_first(sets), threshold, hot_postings, max_key_tokens)
+
+
+def _similar(ordered: DataFrame, threshold: float, hot_postings: int, max_key_tokens: int) -> DataFrame:
     num, den = _ratio(threshold)
-    candidates = candidate_pairs(sets, threshold, hot_postings, max_key_tokens)
-    sa = sets.select(F.col("node").alias("a"), F.col("tokens").alias("ta"))
-    sb = sets.select(F.col("node").alias("b"), F.col("tokens").alias("tb"))
+    candidates = _candidates(ordered, threshold, hot_postings, max_key_tokens)
+    sa = ordered.select(F.col("node").alias("a"), F.col("o").alias("ta"))
+    sb = ordered.select(F.col("node").alias("b"), F.col("o").alias("tb"))
     verified = candidates.join(sa, "a").join(sb, "b")
     inter = F.size(F.array_intersect("ta", "tb"))
     union = F.size("ta") + F.size("tb") - inter
@@ -179,21 +192,23 @@ def near_duplicate_groups(
 
     ``link_tokens`` holds (link, tokens) with one row per distinct link.
     """
-    kept = materialize(
-        link_tokens.where(F.size("tokens") >= min_tokens).select("link", F.array_sort(F.array_distinct("tokens")).alias("tokens"))
+    kept = store(
+        link_tokens.where(F.size("tokens") >= min_tokens)
+        .select("link", F.array_distinct("tokens").alias("tokens"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    # Identical sets collapse into one node. Its number is short, which links are not, and fixed by storing it.
-    nodes = materialize(kept.select("tokens").distinct().withColumn("node", F.monotonically_increasing_id()))
+    ordered = rarest_first(kept)
+    # Identical sets collapse into one node, that of their smallest number.
+    nodes = store(ordered.groupBy("o").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("copies")))
     # Similar sets of at least min_tokens tokens share at least ceil(t * min_tokens).
     num, den = _ratio(threshold)
     overlap = -((-min_tokens * num) // den)
-    edges = similar_set_pairs(nodes, threshold, hot_postings, max(1, min(3, overlap)))
-    comps = connected_components(edges, nodes.select("node"))
-    labelled = materialize(kept.join(nodes, "tokens").select("link", "node").join(comps, "node").select("link", "component"))
-    sizes = labelled.groupBy("component").agg(
-        F.count(F.lit(1)).alias("group_size"), F.min("link").alias("group_id")
-    )
-    return (
-        labelled.join(sizes.where(F.col("group_size") >= 2), "component")
-        .select("link", "group_id", "group_size")
-    )
+    edges = _similar(nodes, threshold, hot_postings, max(1, min(3, overlap)))
+    comps = store(nodes.join(connected_components(edges, nodes.select("node")), "node"))
+    sizes = comps.groupBy("component").agg(F.sum("copies").alias("group_size")).where(F.col("group_size") >= 2)
+    # Only sets in groups are looked up again, and only their links are sent on.
+    grouped = store(comps.join(sizes, "component").select("o", "component", "group_size"))
+    members = store(ordered.join(broadcast_if_small(grouped), "o").select("node", "component", "group_size"))
+    labelled = store(kept.select("link", "node").join(broadcast_if_small(members), "node").drop("node"))
+    names = labelled.groupBy("component").agg(F.min("link").alias("group_id"))
+    return labelled.join(names, "component").select("link", "group_id", "group_size")

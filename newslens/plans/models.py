@@ -13,11 +13,11 @@ from newslens.functions.text import non_empty_tokens
 from newslens.operators import models as m
 from newslens.operators import stories
 from newslens.operators.agencies import ARCHIVE_PUBLISHER
-from newslens.operators.feed import headline_without_publisher, latest_articles
+from newslens.operators.feed import headline_without_publisher, latest_articles, latest_headlines
 from newslens.operators.related import related_articles
 from newslens.operators.similarity import near_duplicate_groups
 from newslens.plans.ingest import feed_snapshot_from_responses
-from newslens.session import materialize, output_path
+from newslens.session import broadcast_if_small, materialize, output_path, store
 from newslens.sinks.files import write_text_file
 from newslens.sources.tables import WIRE, read_archive, read_dataset, read_feed
 
@@ -116,17 +116,17 @@ def story_articles(spark: SparkSession, data_dir: str, threshold: float = 0.8) -
     end, form one story, chains included.
     """
     rows = read_feed(spark, data_dir).unionByName(read_dataset(spark, data_dir, WIRE))
-    articles = materialize(latest_articles(rows).select("url", "source_name", "title", "publishedAt", "first_fetched_at"))
+    articles = store(latest_headlines(rows).withColumn("article", F.monotonically_increasing_id()))
     words = F.array_distinct(non_empty_tokens(headline_without_publisher()))
-    tokens = articles.select(F.col("url").alias("link"), words.alias("tokens"))
-    groups = near_duplicate_groups(tokens, threshold).withColumnRenamed("link", "url")
-    members = materialize(groups.join(articles, "url"))
+    tokens = articles.select(F.col("article").alias("link"), words.alias("tokens"))
+    groups = store(near_duplicate_groups(tokens, threshold).withColumnsRenamed({"link": "article", "group_size": "articles"}))
+    members = store(articles.join(broadcast_if_small(groups), "article").drop("article"))
     shared = (
         members.groupBy("group_id")
-        .agg(F.count_distinct("source_name").alias("publishers"))
+        .agg(F.count_distinct("source_name").alias("publishers"), F.min("url").alias("story_id"))
         .where(F.col("publishers") >= 2)
     )
-    return members.join(shared, "group_id").withColumnsRenamed({"group_id": "story_id", "group_size": "articles"})
+    return members.join(shared, "group_id").drop("group_id")
 
 
 def syndicated_stories(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

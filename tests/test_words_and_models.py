@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import os
 import random
@@ -12,10 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from newslens.functions.text import non_empty_tokens
-from newslens.operators.feed import latest_articles
+from newslens.operators.feed import latest_articles, latest_headlines
 from newslens.operators.similarity import candidate_pairs, near_duplicate_groups, similar_set_pairs
 from newslens.operators.words import bigram_counts, cooccurring_pairs
 from newslens.plans import agencies, headlines, models
+from newslens.session import materialize, output_root
 from newslens.sources.tables import WIRE, read_archive, read_dataset, read_feed
 from tests.conftest import bag
 
@@ -295,3 +297,37 @@ def test_feed_articles_get_the_category_of_similar_headlines(spark, tmp_path):
     feed.select("*", *missing, F.timestamp_seconds(F.lit(0)).alias("fetched_at")).write.parquet(f"{tmp_path}/feed_articles.parquet")
     tagged = models.feed_category_tagging(spark, str(tmp_path)).collect()
     assert len(tagged) == 40 and all(r["predicted_category"] == r["url"].split("/")[1] and 0.5 < r["confidence"] <= 1 for r in tagged)
+
+
+def _bytes_below(folder):
+    return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+
+def test_grouping_headlines_stores_little(spark):
+    # Made-up headlines; every tenth repeats the one before it with another last word.
+    rng = random.Random(5)
+    heads = [[f"word{rng.randrange(600)}" for _ in range(12)] for _ in range(6000)]
+    for i in range(10, 6000, 10):
+        heads[i] = [*heads[i - 1][:-1], "again"]
+    df = materialize(spark.createDataFrame(list(enumerate(heads)), "link long, tokens array<string>"))
+    folders = [spark.sparkContext.getCheckpointDir().removeprefix("file:"), output_root(spark)]
+    before = sum(map(_bytes_below, folders))
+    found = near_duplicate_groups(df).count()
+    assert found >= 1100
+    assert sum(map(_bytes_below, folders)) - before < 1.5 * sum(len(" ".join(h)) for h in heads)
+
+
+def test_latest_headlines_follow_the_newest_version(spark):
+    # Made-up rows: at one fetch, only the long fields say which of two versions counts.
+    at = [dt.datetime(2024, 1, d, 12) for d in (1, 2)]
+    options = [("T", None), ("c", "d", None), ("x", None), ("a", "b"), ("p", "q", None), (None, "i")]
+    rng = random.Random(8)
+    rows = []
+    for _ in range(600):
+        title, content, description, author, name, image = (rng.choice(o) for o in options)
+        rows.append(("id", name, author, title, description, f"u{rng.randrange(150)}", image, rng.choice(["2024", None]), content, rng.choice(at)))
+    rows.append((*rows[0][:5], None, *rows[0][6:]))
+    schema = "source_id string, source_name string, author string, title string, description string, url string, urlToImage string, publishedAt string, content string, fetched_at timestamp"
+    feed = spark.createDataFrame(rows, schema)
+    columns = ["url", "source_name", "title", "publishedAt", "first_fetched_at"]
+    assert bag(latest_headlines(feed).select(columns).collect()) == bag(latest_articles(feed).select(columns).collect())
