@@ -143,7 +143,7 @@ def story_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fetch day the ten stories that most publishers newly carried, with their first article."""
     articles = story_articles(spark, data_dir).drop("articles", "publishers")
-    return stories.daily_briefing(materialize(articles.withColumn("day", utc_date("first_fetched_at"))))
+    return stories.daily_briefing(store(articles.withColumn("day", utc_date("first_fetched_at"))))
 
 
 def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
