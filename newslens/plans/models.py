@@ -137,7 +137,7 @@ def syndicated_stories(spark: SparkSession, data_dir: str, threshold: float = 0.
 def story_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much others follow each publisher on shared stories; followers that lead themselves count for more."""
     carried = story_articles(spark, data_dir).select("story_id", "source_name", parse_instant("publishedAt").alias("published_at"))
-    return stories.story_leaders(materialize(carried.where("source_name is not null and published_at is not null")))
+    return stories.story_leaders(store(carried.where("source_name is not null and published_at is not null")))
 
 
 def daily_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
