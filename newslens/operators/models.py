@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newslens.functions.text import is_blank, non_empty_tokens, normalize_label
-from newslens.session import materialize
+from newslens.operators.topics import fit_topics, topic_weights
+from newslens.session import materialize, store
 
 NUM_FEATURES = 1 << 16
 TOPIC_FEATURES = 1 << 14
@@ -68,15 +67,15 @@ def predict_categories(model: PipelineModel, rows: DataFrame, text_col: str) ->
 def with_topics(docs: DataFrame, k: int = 10, max_iter: int = 10, seed: int = 7) -> DataFrame:
     """Fits an LDA topic model on the ``tokens`` of ``docs`` and adds each row's ``topic_weights``.
 
-    Every token is hashed, so each row with a token has a vector, and every row
-    enters every pass of the fit. The hashed rows are checkpointed: the fit and the
-    scoring read them without repeating the text work.
+    Every token is hashed, so each row with a token has word numbers, and every row
+    enters every pass of the fit. The passes read only these numbers, dealt evenly
+    over the tasks; the text work is done once.
     """
-    hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TOPIC_FEATURES)
-    rows = materialize(hashed.transform(docs))
-    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="counts")
-    mixed = lda.fit(rows).transform(rows)
-    return mixed.withColumn("topic_weights", vector_to_array("topicDistribution")).drop("counts", "topicDistribution")
+    numbers = F.transform("tokens", lambda t: F.pmod(F.hash(t), F.lit(TOPIC_FEATURES)))
+    rows = store(docs.withColumn("word_numbers", numbers))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    model = fit_topics(store(rows.select("word_numbers").repartition(tasks)), "word_numbers", TOPIC_FEATURES, k, max_iter, seed)
+    return rows.withColumn("topic_weights", topic_weights(model, F.col("word_numbers"))).drop("word_numbers")
 
 
 def leading_topic_words(mixed: DataFrame, k: int, n: int = 10) -> DataFrame:

@@ -8,13 +8,18 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from newslens.functions.text import non_empty_tokens
 from newslens.operators.feed import latest_articles, latest_headlines
+from newslens.operators.models import with_topics
 from newslens.operators.similarity import candidate_pairs, near_duplicate_groups, similar_set_pairs
+from newslens.operators.topics import TopicModel, fit_topics, topic_weights
 from newslens.operators.words import bigram_counts, cooccurring_pairs
 from newslens.plans import agencies, headlines, models
 from newslens.session import materialize, output_root
@@ -281,6 +286,42 @@ def test_topic_weights_and_words(spark, sf0001):
     assert all(r.lift > 1 for r in words if r["rank"] == 1)
 
 
+def _made_up_texts(n):
+    """Word numbers of made-up texts of 6 to 8 words, most of them from one of three groups of twenty words."""
+    rng = random.Random(3)
+    return [[20 * (i % 3) + rng.randrange(20) for _ in range(6)] + [rng.randrange(60) for _ in range(i % 5 // 2)] for i in range(n)]
+
+
+def test_topics_are_fitted_by_many_tasks_even_if_rows_come_in_one_piece(spark):
+    rows = spark.createDataFrame([(i, [f"w{w}" for w in t]) for i, t in enumerate(_made_up_texts(900))], "i int, tokens array<string>")
+    sc, passes = spark.sparkContext, 3
+    sc.setJobGroup("topics", "fit of topics")
+    one = with_topics(rows.coalesce(1), k=3, max_iter=passes)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup("topics") for s in tracker.getJobInfo(job).stageIds}
+    assert sum(tracker.getStageInfo(s).numTasks > 1 for s in stages) >= passes
+    weights = [{r.i: r.topic_weights for r in found.collect()} for found in (one, with_topics(rows.repartition(5), k=3, max_iter=passes))]
+    assert len(weights[0]) == len(weights[1]) == 900
+    assert max(abs(a - b) for i in weights[0] for a, b in zip(weights[0][i], weights[1][i])) < 0.01
+
+
+def test_topic_weights_agree_with_the_estimator_of_spark(spark):
+    texts = [*_made_up_texts(900), [7] * 150 + [27] * 50]
+    vectors = [(i, Vectors.sparse(60, dict(Counter(t)))) for i, t in enumerate(texts)]
+    lda = LDA(k=3, maxIter=10, seed=7, optimizer="online", subsamplingRate=1.0)
+    theirs = lda.fit(spark.createDataFrame(vectors, ["i", "features"]))
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, words array<int>")
+    ours = fit_topics(rows, "words", 60, k=3, passes=10, seed=7)
+    assert np.allclose(ours.topics, theirs.estimatedDocConcentration(), rtol=0.05)
+    same = TopicModel(theirs.topicsMatrix().toArray(), np.array(theirs.estimatedDocConcentration()))
+    want = {r.i: r.topicDistribution.toArray() for r in theirs.transform(spark.createDataFrame(vectors, ["i", "features"])).collect()}
+    got = {r.i: r.t for r in rows.select("i", topic_weights(same, F.col("words")).alias("t")).collect()}
+    # A text between two topics may settle on either, so a few may differ.
+    assert len(got) == len(want) and sum(np.abs(want[i] - got[i]).max() > 0.01 for i in want) <= 9
+    assert np.abs(want[900] - got[900]).max() < 0.001
+
+
 def test_backfill_replaces_stored_runs(spark, sf0001):
     first = bag(agencies.agency_report_backfill(spark, sf0001).collect())
     assert bag(agencies.agency_report_backfill(spark, sf0001).collect()) == first
