@@ -71,8 +71,10 @@ def with_topics(docs: DataFrame, k: int = 10, max_iter: int = 10, seed: int = 7)
     enters every pass of the fit. The passes read only these numbers, dealt evenly
     over the tasks; the text work is done once.
     """
-    numbers = F.transform("tokens", lambda t: F.pmod(F.hash(t), F.lit(TOPIC_FEATURES)))
-    rows = store(docs.withColumn("word_numbers", numbers))
+    hashed = HashingTF(inputCol="tokens", outputCol="counts", numFeatures=TOPIC_FEATURES).transform(docs)
+    counts = F.unwrap_udt("counts")
+    repeated = F.zip_with(counts["indices"], counts["values"], lambda word, n: F.array_repeat(word, n.cast("int")))
+    rows = store(hashed.withColumn("word_numbers", F.flatten(repeated)).drop("counts"))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     model = fit_topics(store(rows.select("word_numbers").repartition(tasks)), "word_numbers", TOPIC_FEATURES, k, max_iter, seed)
     return rows.withColumn("topic_weights", topic_weights(model, F.col("word_numbers"))).drop("word_numbers")
