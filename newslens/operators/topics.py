@@ -36,13 +36,20 @@ class TopicModel(NamedTuple):
 
 
 def exp_digamma(x: np.ndarray) -> np.ndarray:
-    """The exponential of the digamma function, to six digits or more: its series at ``x + 4``, moved back by four steps."""
-    w = x + 3.5
-    r = 1 / (w * w)
-    outer = x * (x + 3)
-    inner = outer + 2
-    steps = (2 * x + 3) * (outer + inner) / (outer * inner)
-    return w * (1 + r * (1 / 24 - r * (37 / 5760 - r * (10313 / 2903040)))) * np.exp(-steps)
+    """The exponential of the digamma function, to six digits or more.
+
+    It is ``exp(-1 / x)`` times that of ``x + 1``, to which a quotient of two polynomials is fitted for all ``x`` from 0.
+    """
+    above, below = x + 3.82860085, x + 3.3286019
+    for c in (5.6115108, 3.67172341, 0.89908475):
+        above *= x
+        above += c
+    for c in (3.90551675, 1.60133503):
+        below *= x
+        below += c
+    above /= below
+    above *= np.exp(-1 / x)
+    return above
 
 
 def trigamma(x: np.ndarray) -> np.ndarray:
@@ -71,7 +78,7 @@ def topic_counts(chances: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """Expected count of each topic (row) in each text (column), prior included.
 
     ``chances`` holds, by word position, topic and text, the word's chance in the topic.
-    Texts take five steps at a time, about a thousand together, until they are settled.
+    Texts take five steps at a time, about two thousand together, until they are settled.
     """
     size, k, n = chances.shape
     prior = prior[:, None].astype(chances.dtype)
@@ -79,12 +86,15 @@ def topic_counts(chances: np.ndarray, prior: np.ndarray) -> np.ndarray:
     left = np.arange(n)
     while len(left):
         moving = []
-        for some in np.array_split(left, len(left) // 1000 + 1):
-            now, near = counts[:, some], chances.take(some, axis=2)
+        for some in np.array_split(left, len(left) // 2000 + 1):
+            # Numpy copies faster if it needn't check the positions first.
+            now, near = counts[:, some], chances.take(some, axis=2, mode="clip")
             for _ in range(5):
                 old, share = now, exp_digamma(now)
                 per_word = 1 / np.einsum("kn,lkn->ln", share, near)
-                now = prior + share * np.einsum("ln,lkn->kn", per_word, near)
+                now = np.einsum("ln,lkn->kn", per_word, near)
+                now *= share
+                now += prior
             counts[:, some] = now
             moving.append(some[np.abs(now - old).mean(0) >= TOLERANCE])
         left = np.concatenate(moving)

@@ -70,8 +70,12 @@ def feed_category_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _headlines_with_topics(spark: SparkSession, data_dir: str, k: int) -> DataFrame:
-    """Archive rows and feed articles that have a headline word, with their topic weights."""
+def _headlines_with_topics(spark: SparkSession, data_dir: str, k: int, *columns: str) -> DataFrame:
+    """``columns``, tokens and topic weights of archive rows and feed articles that have a headline word.
+
+    Headlines are dealt over all tasks before they are cut into words, as a table may come in few pieces.
+    Those without a word are dropped once words are stored; before that, each headline would be cut twice.
+    """
     archive = read_archive(spark, data_dir).select(
         F.lit("archive").alias("origin"),
         F.col("link").alias("article"),
@@ -81,14 +85,15 @@ def _headlines_with_topics(spark: SparkSession, data_dir: str, k: int) -> DataFr
     feed = latest_articles(read_feed(spark, data_dir)).select(
         F.lit("feed").alias("origin"), F.col("url").alias("article"), "source_name", "title"
     )
-    docs = m.with_tokens(archive.unionByName(feed), "title").where(F.size("tokens") > 0)
-    return m.with_topics(docs, k=k)
+    titled = archive.unionByName(feed).where(F.col("title").isNotNull())
+    docs = m.with_tokens(titled.repartition(spark.sparkContext.defaultParallelism), "title").select(*columns, "tokens")
+    return m.with_topics(docs, k=k).where(F.size("tokens") > 0)
 
 
 def headline_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Fit an LDA topic model on archive and feed headlines; give each its topic mix."""
     weights = F.col("topic_weights")
-    return _headlines_with_topics(spark, data_dir, k).select(
+    return _headlines_with_topics(spark, data_dir, k, "origin", "article", "title").select(
         "origin",
         "article",
         "title",
@@ -148,7 +153,7 @@ def daily_briefing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_topic_mix_by_source(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Average topic weights of each publisher's headlines (archive under its publisher)."""
-    mixed = _headlines_with_topics(spark, data_dir, k).select(
+    mixed = _headlines_with_topics(spark, data_dir, k, "source_name").select(
         "source_name", F.posexplode("topic_weights").alias("topic", "weight")
     )
     return mixed.groupBy("source_name", (F.col("topic") + 1).alias("topic")).agg(

@@ -19,7 +19,7 @@ from newslens.functions.text import non_empty_tokens
 from newslens.operators.feed import latest_articles, latest_headlines
 from newslens.operators.models import with_topics
 from newslens.operators.similarity import candidate_pairs, near_duplicate_groups, similar_set_pairs
-from newslens.operators.topics import TopicModel, fit_topics, topic_weights
+from newslens.operators.topics import TopicModel, exp_digamma, fit_topics, topic_weights
 from newslens.operators.words import bigram_counts, cooccurring_pairs
 from newslens.plans import agencies, headlines, models
 from newslens.session import materialize, output_root
@@ -306,6 +306,27 @@ def test_topics_are_fitted_by_many_tasks_even_if_rows_come_in_one_piece(spark):
     assert max(abs(a - b) for i in weights[0] for a, b in zip(weights[0][i], weights[1][i])) < 0.01
 
 
+def test_headlines_are_cut_into_words_by_many_tasks_even_if_a_table_is_one_piece(spark, tmp_path):
+    # Made-up headlines; a few have no word or are null.
+    archive = [(f"l/{i}", f"word{i % 7} other{i % 5} third{i % 3}") for i in range(800)] + [("l/none", None), ("l/digits", "12 - 7"), ("l/blank", "")]
+    spark.createDataFrame(archive, "link string, headline string").coalesce(1).write.parquet(f"{tmp_path}/news_archive.parquet")
+    names = ("url", "title", "source_id", "source_name", "author", "description", "urlToImage", "publishedAt", "content")
+    feed = spark.createDataFrame([("u/1", "word1 other1", *[None] * 7)], ", ".join(f"{n} string" for n in names))
+    feed.withColumn("fetched_at", F.timestamp_seconds(F.lit(0))).write.parquet(f"{tmp_path}/feed_articles.parquet")
+    topics = models.headline_topics(spark, str(tmp_path), k=3)
+    assert {r.article for r in topics.collect()} == {"u/1", *(f"l/{i}" for i in range(800))}
+    # Each task stores its headlines in a file of its own.
+    pieces = [r["count"] for r in topics.groupBy(F.input_file_name()).count().collect()]
+    assert sum(pieces) == 801 and max(pieces) < 400
+
+
+def test_exponential_of_digamma():
+    x = np.geomspace(0.01, 1e6, 2000)
+    assert np.isclose(exp_digamma(np.array([1.0])), np.exp(-np.euler_gamma), rtol=1e-6)
+    assert np.allclose(exp_digamma(x + 1), exp_digamma(x) * np.exp(1 / x), rtol=1e-6)
+    assert np.allclose(exp_digamma(x[x > 100]), x[x > 100] - 0.5, rtol=1e-5)
+
+
 def test_topic_weights_agree_with_the_estimator_of_spark(spark):
     texts = [*_made_up_texts(900), [7] * 150 + [27] * 50]
     vectors = [(i, Vectors.sparse(60, dict(Counter(t)))) for i, t in enumerate(texts)]
